@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from daycast.functions.money import from_cents, to_cents
 from daycast.operators.prepare import CAP_QUANTILE, capped, fill_gaps, with_cap
 
-REPORT_ORDER = F.struct(F.col("closed_at"), F.col("report_id"))
+REPORT_ORDER = ("closed_at", "report_id")
 
 
 def counting_reports(reports: DataFrame, partition: bool = True) -> DataFrame:
     """One row per ``(store_id, till_no, business_date)``: the counting report."""
     src = reports.repartition("store_id") if partition else reports
     latest = src.groupBy("store_id", "till_no", "business_date").agg(
-        F.max_by(F.struct("report_id", "net_sales", "txn_count", "closed_at"), REPORT_ORDER).alias("r")
+        F.max_by(F.struct("report_id", "net_sales", "txn_count", "closed_at"), F.struct(*REPORT_ORDER)).alias("r")
     )
     return latest.select(
         "store_id",
