@@ -6,9 +6,10 @@ from daycast.plans.sales_sql import FEATURE_COLUMNS, MONTH_NAMES, NOT_NULL_FEATU
 
 STORE_SERIES_CTE = """
 counting AS (
-  SELECT store_id, till_no, business_date,
-    arg_max(net_sales, (closed_at, report_id)) AS net_sales
-  FROM till_reports GROUP BY 1, 2, 3
+  SELECT store_id, till_no, business_date, net_sales FROM (
+    SELECT *, row_number() OVER (PARTITION BY store_id, till_no, business_date ORDER BY closed_at DESC, report_id DESC) AS pick
+    FROM till_reports
+  ) WHERE pick = 1
 ),
 store_daily AS (
   SELECT store_id, business_date AS ds,
