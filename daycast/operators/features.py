@@ -24,14 +24,18 @@ TEST_DAYS = 90
 HORIZON = 30
 
 
-def calendar_columns(ds: Column) -> list[Column]:
+def calendar_parts(ds: Column) -> dict[str, Column]:
     """Monday = 0 .. Sunday = 6, month, quarter and day of month, as integers."""
-    return [
-        F.weekday(ds).cast("int").alias("day_of_week"),
-        F.month(ds).cast("int").alias("month"),
-        F.quarter(ds).cast("int").alias("quarter"),
-        F.dayofmonth(ds).cast("int").alias("day_of_month"),
-    ]
+    return {
+        "day_of_week": F.weekday(ds).cast("int"),
+        "month": F.month(ds).cast("int"),
+        "quarter": F.quarter(ds).cast("int"),
+        "day_of_month": F.dayofmonth(ds).cast("int"),
+    }
+
+
+def calendar_columns(ds: Column) -> list[Column]:
+    return [c.alias(name) for name, c in calendar_parts(ds).items()]
 
 
 def lag_columns(keys: Sequence[str], lags: Sequence[int] = LAGS, value: str = "y") -> list[Column]:
