@@ -19,10 +19,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daycast.operators.features import CALENDAR, FEATURES, LAGS, calendar_parts
+from daycast.operators.features import CALENDAR, FEATURES, LAGS, WIDTHS, calendar_parts
 from daycast.session import checkpoint_dir
 
 N_TREES = 500
@@ -155,3 +155,80 @@ def linear_predictor(weights: dict[str, float], intercept: float = 0.0) -> Calla
         return state.withColumn("yhat", expr.cast("double"))
 
     return run
+
+
+
+def linear_expression(weights: dict[str, float], intercept: float = 0.0) -> Callable[[dict[str, Column]], Column]:
+    """The same fixed linear predictor over a mapping of feature expressions."""
+
+    def run(features: dict[str, Column]) -> Column:
+        expr = F.lit(float(intercept))
+        for name, w in weights.items():
+            expr = expr + F.lit(float(w)) * features[name].cast("double")
+        return expr
+
+    return run
+
+
+def _aligned_features(hist: Column, day: Column) -> dict[str, Column]:
+    """The twelve features of ``day`` from ``hist``, the 30 values before it
+    (oldest first): lag_k is the k-th latest value, rolling_n the mean of the n
+    latest, and the calendar is that of ``day`` itself."""
+    width = max(max(LAGS), max(WIDTHS))
+    cols: dict[str, Column] = {f"lag_{lag}": F.element_at(hist, width - lag + 1) for lag in LAGS}
+    for n in WIDTHS:
+        tail = F.slice(hist, width - n + 1, n)
+        cols[f"rolling_{n}"] = F.aggregate(tail, F.lit(0.0), lambda acc, v: acc + v) / F.lit(float(n))
+    cols.update(calendar_parts(day))
+    return cols
+
+
+def aligned_recursive_forecast(
+    series: DataFrame,
+    keys: Sequence[str],
+    predict: Callable[[dict[str, Column]], Column],
+    horizon: int = HORIZON,
+    floor: float | None = 0.0,
+) -> DataFrame:
+    """Multi-day forecast where step ``h`` rebuilds all twelve features for day
+    ``T + h`` from the extended series: actual values up to ``T``, then the
+    unfloored predictions of the earlier steps.
+
+    Each series is reduced to one row holding its latest 30 values; the whole
+    horizon is then one ``aggregate`` over the step numbers, so the recursion
+    runs inside a single JVM projection per series with no stage per step.
+    ``predict`` maps the twelve feature expressions to a prediction expression.
+    Series with 30 days or fewer get no rows.  ``series``: gap-free ``(K, ds, y)``.
+    """
+    if not 1 <= horizon <= 366:
+        raise ValueError("horizon must be between 1 and 366 days")
+    k = list(keys)
+    width = max(max(LAGS), max(WIDTHS))
+    w = (Window.partitionBy(*k) if k else Window.partitionBy(F.lit(0))).orderBy(F.col("ds").desc())
+    n_days = F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    tail = series.select(*k, "ds", F.col("y").cast("double").alias("y"), F.row_number().over(w).alias("_rd"), n_days.alias("_n"))
+    tail = tail.where((F.col("_rd") <= width) & (F.col("_n") > width))
+    state = tail.groupBy(*k).agg(
+        F.max("ds").alias("_t"),
+        F.transform(F.array_sort(F.collect_list(F.struct("ds", "y"))), lambda s: s["y"]).alias("_hist"),
+    )
+
+    def step(acc: Column, h: Column) -> Column:
+        feats = _aligned_features(acc["hist"], F.date_add(F.col("_t"), h))
+        p = predict({f: feats[f].cast("int" if f in CALENDAR else "double") for f in FEATURES}).cast("double")
+        return F.struct(
+            F.concat(F.slice(acc["hist"], 2, width - 1), F.array(p)).alias("hist"),
+            F.concat(acc["preds"], F.array(p)).alias("preds"),
+        )
+
+    start = F.struct(F.col("_hist").alias("hist"), F.array().cast("array<double>").alias("preds"))
+    run = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), start, step)
+    out = state.select(*k, "_t", F.posexplode(run["preds"]).alias("_i", "raw"))
+    yhat = F.col("raw") if floor is None else F.greatest(F.col("raw"), F.lit(float(floor)))
+    return out.select(
+        *k,
+        (F.col("_i") + 1).cast("int").alias("step"),
+        F.date_add(F.col("_t"), (F.col("_i") + 1).cast("int")).alias("ds"),
+        F.col("raw").cast("double").alias("raw"),
+        yhat.cast("double").alias("yhat"),
+    )

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daycast.session import ship_package
+
 PERIOD = 7
 BOUND = 0.999
 PARAM_NAMES = ("phi", "theta", "seasonal_phi", "seasonal_theta")
@@ -133,6 +135,7 @@ def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
 
 
 def _grouped(df: DataFrame, keys: Sequence[str], fn, schema: T.StructType) -> DataFrame:
+    ship_package(df.sparkSession)
     if keys:
         return df.groupBy(*keys).applyInPandas(fn, schema)
     # A single series: one group holds one row per day of it.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daycast.operators.prepare import series_window, whole_series
+from daycast.session import ship_package
 
 MAX_LAG = 40
 Z_95 = 1.96
@@ -234,6 +235,7 @@ def adf_test(series: DataFrame, keys: Sequence[str] = (), lags: int | None = Non
             row.update(statistic=stat, p_value=p, used_lag=used, n_obs=nobs, is_stationary=bool(p < 0.05))
         return pd.DataFrame([row], columns=[f.name for f in schema.fields])
 
+    ship_package(series.sparkSession)
     src = series.select(*k, "ds", value)
     if not k:
         src = src.withColumn("_all", F.lit(0))
