@@ -15,6 +15,7 @@ every few steps to keep the plan short.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import VectorAssembler
@@ -31,6 +32,7 @@ MAX_DEPTH = 4
 SEED = 42
 HORIZON = 30
 CHECKPOINT_EVERY = 10
+ROWS_PER_PARTITION = 1_000_000
 
 
 def assembled(df: DataFrame, features: Sequence[str] = FEATURES, out: str = "features") -> DataFrame:
@@ -60,7 +62,11 @@ def fit(train_rows: DataFrame, features: Sequence[str] = FEATURES, **params) ->
     to the session's shared checkpoint folder."""
     checkpoint_dir(train_rows.sparkSession)
     data = assembled(train_rows.select("y", *features), features).select("features", F.col("y").cast("double").alias("y"))
-    data = data.persist()
+    # Every boosting pass is a few small jobs over the rows; fewer, fuller
+    # partitions cut the per-task cost while each stays a bounded size.
+    n_rows = data.count()
+    parts = max(1, min(data.rdd.getNumPartitions(), math.ceil(n_rows / ROWS_PER_PARTITION)))
+    data = data.coalesce(parts).persist()
     try:
         return regressor(**params).fit(data)
     finally:

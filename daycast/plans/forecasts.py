@@ -213,7 +213,7 @@ def store_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def _kpis(series: DataFrame, keys, metrics: DataFrame, forecast: DataFrame) -> DataFrame:
     k = list(keys)
     totals = prof.sales_kpis(series, k).select(*k, "total_sales", "avg_daily")
-    peak = prof.peak_month(series, k).select(*k, "peak_month")
+    peak = prof.peak_month(series, k).select(*k, F.col("month").cast("int").alias("peak_month"))
     mae = metrics.where((F.col("model") == SARIMA) & (F.col("status") == "ok")).select(*k, F.col("mae").alias("sarima_mae"))
     fc = forecast.groupBy(*k).agg(F.sum("yhat").alias("forecast_total"))
     if k:
