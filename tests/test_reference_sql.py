@@ -11,7 +11,7 @@ import pytest
 
 from compare import assert_same
 from conftest import data_dir
-from daycast.plans import sales, sales_sql, stores, stores_sql
+from daycast.plans import feed, feed_sql, sales, sales_sql, stores, stores_sql
 
 CASES = [
     ("prepare_daily_sales", sales.prepare_daily_sales, sales_sql.DAILY_SALES_SQL),
@@ -64,6 +64,12 @@ CASES = [
     ("forecast_errors", stores.forecast_errors, stores_sql.FORECAST_ERRORS_SQL),
     ("model_comparison", stores.model_comparison, stores_sql.MODEL_COMPARISON_SQL),
     ("naive_baselines", stores.naive_baselines, stores_sql.NAIVE_BASELINES_SQL),
+    ("feed_latest_lines", feed.feed_latest_lines, feed_sql.CURRENT_LINES_SQL),
+    ("feed_quality_by_batch", feed.feed_quality_by_batch, feed_sql.FEED_BATCH_QUALITY_SQL),
+    ("merge_feed_into_series", feed.merge_feed_into_series, feed_sql.MERGED_SERIES_SQL),
+    ("feed_daily_region_totals", feed.feed_daily_region_totals, feed_sql.FEED_REGION_TOTALS_SQL),
+    ("feed_daily_product_totals", feed.feed_daily_product_totals, feed_sql.FEED_PRODUCT_TOTALS_SQL),
+    ("feed_watermarked_region_totals", feed.feed_watermarked_region_totals, feed_sql.WATERMARKED_REGION_TOTALS_SQL),
 ]
 
 
