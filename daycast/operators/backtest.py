@@ -25,6 +25,7 @@ from daycast.models import gbt, sarima
 from daycast.operators.evaluate import SARIMA, TREES, forecast_errors, winner_flags
 from daycast.operators.features import labelled_feature_matrix
 from daycast.operators.prepare import series_window, whole_series
+from daycast.session import write_table
 
 TEST_DAYS = 90
 MIN_DAYS = 121
@@ -48,6 +49,18 @@ def series_status(series: DataFrame, keys: Sequence[str] = (), test_days: int =
     return agg.select(*k, "n_days", status.alias("status"))
 
 
+def readiness_status(series: DataFrame, keys: Sequence[str] = (), min_days: int = MIN_DAYS) -> DataFrame:
+    """Per series: ``n_days`` and ``status``: 'too_short' below ``min_days`` days,
+    'constant' when ``y`` takes one value over all its days, else 'ok'."""
+    agg = series.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("n_days"), F.min("y").alias("_lo"), F.max("y").alias("_hi"))
+    status = (
+        F.when(F.col("n_days") < min_days, "too_short")
+        .when(F.col("_lo").isNull() | (F.col("_lo") == F.col("_hi")), "constant")
+        .otherwise("ok")
+    )
+    return agg.select(*keys, "n_days", status.alias("status"))
+
+
 def ok_series(series: DataFrame, status: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Rows of the series whose status is 'ok' (a semi join on the keys)."""
     k = list(keys)
@@ -123,8 +136,9 @@ def backtest(series: DataFrame, keys: Sequence[str] = (), test_days: int = TEST_
     k = list(keys)
     status = series_status(series, k, test_days, min_days)
     ready = ok_series(series.select(*k, "ds", "y"), status, k)
-    s_preds = sarima_predictions(ready, k, test_days)
-    features = labelled_feature_matrix(ready, k, test_days)
+    # Both are read more than once below; writing them keeps each fit to one run.
+    s_preds = write_table(sarima_predictions(ready, k, test_days), "sarima_predictions")
+    features = write_table(labelled_feature_matrix(ready, k, test_days), "backtest_features")
     model, tree_state, t_preds = None, "ok", None
     try:
         if features.where(F.col("split") == "train").limit(1).count() > 0:

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from daycast.models import gbt, sarima
 from daycast.operators import backtest as bt
+from daycast.operators import diagnostics as diag
 from daycast.operators import features as feat
 from daycast.operators import profiles as prof
 from daycast.operators.evaluate import SARIMA, TREES
@@ -274,3 +275,92 @@ def segment_region_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     model and one winner per series when both are 'ok'."""
     run = _run_backtest(spark, data_dir, "segment_region")
     return run.metrics.select("segment", "region", "model", "status", "mae", "rmse", "is_winner")
+
+
+# ---- pooled tree forecasts for catalogue and product series ---------------------------
+
+
+def _pooled_tree_forecast(series: DataFrame, keys, status: DataFrame, name: str, horizon: int = HORIZON):
+    """Fit one tree model on the train rows of every 'ok' series, score their
+    holdout rows and run the recursive forecast from each one's last day:
+    ``(model, holdout predictions, forecast)``; ``model`` is ``None`` without any
+    'ok' series."""
+    k = list(keys)
+    features = write_table(feat.labelled_feature_matrix(bt.ok_series(series, status, k), k), f"{name}_features")
+    if features.where(F.col("split") == "train").limit(1).count() == 0:
+        return None, None, None
+    model = bt.train_trees(features)
+    preds = bt.tree_predictions(model, features, k)
+    fc = gbt.recursive_forecast(_last_feature_rows(features, k), k, gbt.model_predictor(model), horizon)
+    return model, preds, fc
+
+
+def subcategory_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30-day recursive tree forecast per catalogue sub-category series that is
+    ready (at least 121 days, not constant), written as a table."""
+    keys = sales.CATALOGUE_GROUP
+    series = write_table(sales.catalogue_series(spark, data_dir), "catalogue_series")
+    status = bt.readiness_status(series, keys)
+    _, _, fc = _pooled_tree_forecast(series, keys, status, "catalogue")
+    if fc is None:
+        schema = "category STRING, sub_category STRING, step INT, ds DATE, yhat DOUBLE"
+        return spark.createDataFrame([], schema)
+    return write_table(fc.select(*keys, "step", "ds", "yhat"), "catalogue_forecast")
+
+
+def product_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout MAE and the 30-day recursive tree forecast of every product series
+    with enough history; other products get one row with their status.  Written
+    as a table."""
+    keys = sales.PRODUCT
+    series = write_table(sales.sales_series(spark, data_dir, keys), "product_series")
+    status = write_table(bt.readiness_status(series, keys), "product_status")
+    _, preds, fc = _pooled_tree_forecast(series, keys, status, "product")
+    if fc is None:
+        rows = status.select("product_id", "status")
+        out = rows.select(
+            "product_id", "status", F.lit(None).cast("int").alias("step"), F.lit(None).cast("date").alias("ds"),
+            F.lit(None).cast("double").alias("yhat"), F.lit(None).cast("double").alias("mae"),
+        )
+        return write_table(out, "product_forecast")
+    mae = preds.groupBy("product_id").agg(F.avg(F.abs(F.col("y") - F.col("yhat"))).alias("mae"))
+    ok_rows = fc.join(mae, "product_id", "left").select("product_id", F.lit("ok").alias("status"), "step", "ds", "yhat", "mae")
+    others = status.where(F.col("status") != "ok").select(
+        "product_id", "status", F.lit(None).cast("int").alias("step"), F.lit(None).cast("date").alias("ds"),
+        F.lit(None).cast("double").alias("yhat"), F.lit(None).cast("double").alias("mae"),
+    )
+    return write_table(ok_rows.unionByName(others), "product_forecast")
+
+
+# ---- diagnostics and sensitivity of the single sales series -------------------------
+
+
+def differenced_adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stationarity test of the prepared series as it is ('level') and after
+    first differencing ('diff_1')."""
+    series = sales.sales_series(spark, data_dir)
+    w = series_window(())
+    both = series.select(F.lit("level").alias("series"), "ds", "y").unionByName(
+        series.select(F.lit("diff_1").alias("series"), "ds", (F.col("y") - F.lag("y").over(w)).alias("y")).where(F.col("y").isNotNull())
+    )
+    return diag.adf_test(both, ("series",))
+
+
+HOLDOUTS = (30, 60, 90, 180)
+
+
+def holdout_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasonal model's holdout MAE and RMSE for holdouts of 30, 60, 90 and 180
+    days, each fitted on all days before its holdout."""
+    series = write_table(sales.sales_series(spark, data_dir), "daily_sales")
+    runs = [
+        sarima.sarima_backtest(series.select("ds", "y"), (), days).where(F.col("status") == "ok").withColumn("test_days", F.lit(days))
+        for days in HOLDOUTS
+    ]
+    preds = runs[0]
+    for r in runs[1:]:
+        preds = preds.unionByName(r)
+    err = F.col("y") - F.col("yhat")
+    return preds.groupBy("test_days").agg(
+        F.count(F.lit(1)).cast("int").alias("n_test"), F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse")
+    ).select(F.col("test_days").cast("int").alias("test_days"), "n_test", "mae", "rmse")
