@@ -364,3 +364,8 @@ def holdout_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return preds.groupBy("test_days").agg(
         F.count(F.lit(1)).cast("int").alias("n_test"), F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse")
     ).select(F.col("test_days").cast("int").alias("test_days"), "n_test", "mae", "rmse")
+
+
+def sales_tree_model(spark: SparkSession, data_dir: str) -> GBTRegressionModel | None:
+    """The tree model of the sales backtest (fitted on train days only)."""
+    return _run_backtest(spark, data_dir, "sales").model
