@@ -6,10 +6,11 @@ for a day (later ``closed_at``, new ``report_id``).  The report that counts for
 ties to the larger ``report_id``; resends are identical rows, so a ``max_by``
 over that ordering drops both at once, inside one partial-and-final aggregate.
 
-The rows are hash-partitioned by ``store_id`` once.  Every later aggregate and
-window is keyed by the store (or by the store plus more columns), so the whole
-series build runs on that one shuffle.  A store holds at most its tills times
-its calendar days, so no partition grows with the size of the chain.
+Raw rows are never partitioned by the store alone: one store may hold a large
+share of all reports.  The first aggregate is keyed by store, till and day (or
+report), combined map-side before its shuffle, so a busy store spreads over many
+tasks.  Only the reduced rows, one per till and day, reach the later steps keyed
+by the store, and a store holds at most its tills times its calendar days.
 """
 
 from __future__ import annotations
@@ -23,10 +24,9 @@ from daycast.operators.prepare import CAP_QUANTILE, capped, fill_gaps, with_cap
 REPORT_ORDER = ("closed_at", "report_id")
 
 
-def counting_reports(reports: DataFrame, partition: bool = True) -> DataFrame:
+def counting_reports(reports: DataFrame) -> DataFrame:
     """One row per ``(store_id, till_no, business_date)``: the counting report."""
-    src = reports.repartition("store_id") if partition else reports
-    latest = src.groupBy("store_id", "till_no", "business_date").agg(
+    latest = reports.groupBy("store_id", "till_no", "business_date").agg(
         F.max_by(F.struct("report_id", "net_sales", "txn_count", "closed_at"), F.struct(*REPORT_ORDER)).alias("r")
     )
     return latest.select(
@@ -64,8 +64,7 @@ def store_series(reports: DataFrame, q: float | None = CAP_QUANTILE) -> DataFram
 def till_report_audit(reports: DataFrame) -> DataFrame:
     """Per store: input rows, resends, superseded re-issues, failed totals, late
     submissions (on or after business day + 2 at 00:00) and the reported span."""
-    src = reports.repartition("store_id")
-    per_report = src.groupBy("store_id", "till_no", "business_date", "report_id").agg(
+    per_report = reports.groupBy("store_id", "till_no", "business_date", "report_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.max("closed_at").alias("closed_at"),
         F.max(F.col("net_sales").isNull().cast("int")).alias("is_null"),

@@ -23,7 +23,7 @@ def feed_latest_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Current state of every live order line, written as a table keyed by line_key;
     cancelled lines are left out."""
     lines = fd.live_lines(order_feed(spark, data_dir))
-    return write_table(lines.repartition("line_key"), "current_lines", out_dir)
+    return write_table(lines, "current_lines", out_dir)
 
 
 def feed_quality_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
