@@ -22,6 +22,11 @@ DAY_FIRST_PATTERN = r"^(\d{1,2})([-/])(\d{1,2})\2(\d{4})" + TIME_SUFFIX + r"$"
 # ISO year-month-day: groups year, month, day.
 ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})" + TIME_SUFFIX + r"$"
 
+# The common shapes with no white space or time of day, read without the
+# general patterns: two-digit day and month first, or ISO.
+PLAIN_DAY_FIRST = r"^\d{2}-\d{2}-\d{4}$"
+PLAIN_ISO = r"^\d{4}-\d{2}-\d{2}$"
+
 INVALID_DATE = "invalid_date"
 BAD_FORMAT = "bad_format"
 
@@ -38,7 +43,19 @@ def _ymd(year: Column, month: Column, day: Column) -> Column:
 
 
 def parse_day_first(text: Column) -> Column:
-    """DATE for readable text, NULL for null, empty, malformed or impossible dates."""
+    """DATE for readable text, NULL for null, empty, malformed or impossible dates.
+
+    Text already in a plain shape is parsed directly; only other text pays for
+    trimming and the general patterns.  Both routes give the same date.
+    """
+    return (
+        F.when(text.rlike(PLAIN_DAY_FIRST), F.try_to_date(text, "dd-MM-yyyy"))
+        .when(text.rlike(PLAIN_ISO), F.try_to_date(text, "yyyy-MM-dd"))
+        .otherwise(_parse_general(text))
+    )
+
+
+def _parse_general(text: Column) -> Column:
     t = trimmed(text)
     day_first = _ymd(
         F.regexp_extract(t, DAY_FIRST_PATTERN, 4),
