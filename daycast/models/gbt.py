@@ -51,16 +51,16 @@ def regressor(n_trees: int = N_TREES, learning_rate: float = LEARNING_RATE, max_
         seed=seed,
         subsamplingRate=1.0,
         featureSubsetStrategy="all",
-        cacheNodeIds=True,
-        checkpointInterval=10,
+        # Trees of depth 4 are cheap to walk again each pass; caching node ids
+        # would add a persisted and checkpointed RDD per pass for no gain.
+        cacheNodeIds=False,
+        checkpointInterval=-1,
     )
 
 
 def fit(train_rows: DataFrame, features: Sequence[str] = FEATURES, **params) -> GBTRegressionModel:
     """Fit on ``(..., y, <features>)`` rows.  The assembled rows are cached for
-    the boosting passes and released afterwards; node-id caching checkpoints
-    to the session's shared checkpoint folder."""
-    checkpoint_dir(train_rows.sparkSession)
+    the boosting passes and released afterwards."""
     data = assembled(train_rows.select("y", *features), features).select("features", F.col("y").cast("double").alias("y"))
     # Every boosting pass is a few small jobs over the rows; fewer, fuller
     # partitions cut the per-task cost while each stays a bounded size.
