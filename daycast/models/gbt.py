@@ -51,16 +51,21 @@ def regressor(n_trees: int = N_TREES, learning_rate: float = LEARNING_RATE, max_
         seed=seed,
         subsamplingRate=1.0,
         featureSubsetStrategy="all",
-        # Trees of depth 4 are cheap to walk again each pass; caching node ids
-        # would add a persisted and checkpointed RDD per pass for no gain.
+        # Trees of depth 4 are cheap to walk again each pass, so node ids are
+        # not cached.  The running predictions still grow one step of lineage
+        # per tree; checkpointing them every 10 trees keeps that bounded (500
+        # uncut steps overflow the task's stack) and lets a lost executor
+        # recompute from the last checkpoint instead of from the first tree.
         cacheNodeIds=False,
-        checkpointInterval=-1,
+        checkpointInterval=CHECKPOINT_EVERY,
     )
 
 
 def fit(train_rows: DataFrame, features: Sequence[str] = FEATURES, **params) -> GBTRegressionModel:
     """Fit on ``(..., y, <features>)`` rows.  The assembled rows are cached for
-    the boosting passes and released afterwards."""
+    the boosting passes and released afterwards; the running predictions are
+    checkpointed to the session's shared checkpoint folder."""
+    checkpoint_dir(train_rows.sparkSession)
     data = assembled(train_rows.select("y", *features), features).select("features", F.col("y").cast("double").alias("y"))
     # Every boosting pass is a few small jobs over the rows; fewer, fuller
     # partitions cut the per-task cost while each stays a bounded size.

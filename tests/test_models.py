@@ -188,3 +188,11 @@ def test_trees_beat_the_training_mean_on_weekly_data(spark):
         fm.where("split = 'test'").join(train_mean, "store_id").agg(F.avg(F.abs(F.col("y") - F.col("m")))).first()[0]
     )
     assert mae_trees < mae_mean
+
+
+def test_tree_fit_cuts_the_prediction_lineage(spark):
+    # Without a periodic checkpoint the running predictions of a 500-tree fit
+    # form a lineage deep enough to overflow a task's stack.
+    reg = gbt.regressor()
+    assert reg.getMaxIter() == 500
+    assert 0 < reg.getCheckpointInterval() <= 50
