@@ -76,9 +76,10 @@ def assign_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", tex
     overfull = [row[0] for row in sums.filter(F.col("bytes") > OVERFULL * mean).collect()]
     in_overfull = ranged.join(F.broadcast(spark.createDataFrame([(r,) for r in overfull], "range int")), "range")
     heavy = in_overfull.groupBy("key").agg(F.sum("size").alias("bytes")).filter(F.col("bytes") > mean).collect()
-    # Only a text whose copies outweigh a shard is spread, by id, over parts of a quarter shard.
+    # A heavy text's rows are dealt by id over parts of a mean range, so that no task numbers them all.
     share = max(total // shards, 1)
-    split = [(key, i, -(-4 * size // share) if size > share else 1) for i, (key, size) in enumerate(heavy)]
+    sizes = dict(enumerate(size for _, size in heavy))
+    split = [(key, i, int(-(-size // mean))) for i, (key, size) in enumerate(heavy)]
     heavy_table = F.broadcast(spark.createDataFrame(split, "key long, heavy int, parts long"))
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     unit = F.when(F.col("heavy").isNull(), F.struct(F.lit(-1).alias("heavy"), F.col("range").alias("part")))
@@ -86,12 +87,19 @@ def assign_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", tex
     placed = ranged.join(heavy_table, "key", "left").select("doc_id", "size", "text_crc32", unit.alias("unit"))
 
     filled = placed.groupBy("unit").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n")).collect()
+    # Parts of one text go to one shard, unless its copies outweigh a shard.
+    bundles: dict[tuple[int, int], list] = {}
+    for row in filled:
+        text = row["unit"]["heavy"]
+        bundles.setdefault((text, -1) if sizes.get(text, share + 1) <= share else tuple(row["unit"]), []).append(row)
     loads = [(0, shard, 0) for shard in range(shards)]
     plan = []
-    for row in sorted(filled, key=lambda r: (-r["bytes"], r["unit"])):
+    for key, bundle in sorted(bundles.items(), key=lambda item: (-sum(row["bytes"] for row in item[1]), item[0])):
         load, shard, count = loads[0]
-        plan.append((row["unit"], shard, count))
-        heapq.heapreplace(loads, (load + row["bytes"], shard, count + row["n"]))
+        for row in bundle:
+            plan.append((row["unit"], shard, count))
+            load, count = load + row["bytes"], count + row["n"]
+        heapq.heapreplace(loads, (load, shard, count))
     plan_table = spark.createDataFrame(plan, "unit struct<heavy: int, part: int>, shard int, first long")
     in_unit = F.row_number().over(Window.partitionBy("unit").orderBy("doc_id", "text_crc32")) - 1
     numbered = placed.withColumn("place", in_unit).join(F.broadcast(plan_table), "unit")
