@@ -10,7 +10,10 @@ smallest.  That rule keeps gaps of every size in stock, so later pieces find an
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +27,31 @@ WORD_MEMORY = 1_000_000
 #: Pieces per packing group.  A group is packed in one task, about 10 microseconds a piece.
 GROUP_PIECES = 100_000
 #: Pieces below this share of a sequence go last.  Groups try each and keep the best.
-SHORT = (1 / 16, 1 / 8, 1 / 4, 1 / 2, 1)
+SHORT = (1 / 16, 1 / 8, 1 / 4)
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary"
 
 
+#: A full stop or comma after a letter or digit and before a space is a token of its own.
+_STOP = re.compile(r"(?<=[^\W_])([.,]) ")
+
+
+class WordCodes(dict):
+    """Numbers for words, given out in the order in which words are first looked up."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = code = len(self)
+        return code
+
+
 class WordTokens:
     """Token ids of texts, remembering the ids of each word.
 
-    Exact for tokenizers that drop white space and never join text across it: a text's ids are then
-    its words' ids in order.
+    Exact for tokenizers that ignore case, drop white space and end tokens where letters or digits
+    meet other signs: a text's ids are then its words' ids in order.
     """
 
     def __init__(self, tokenizer_json: str, memory: int = WORD_MEMORY) -> None:
@@ -43,30 +62,47 @@ class WordTokens:
         self._forget()
 
     def _forget(self) -> None:
-        self.codes: dict[str, int] = {}
+        self.codes = WordCodes()
         self.ids = np.empty(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
+    def _split(self, text: str) -> list[str]:
+        text = text.replace("\n", " ")
+        lower = text.lower()
+        # The lower case of a capital sigma depends on its place, some letters become two signs, and
+        # a special token keeps its case; such texts are only split at spaces.
+        if len(lower) == len(text) and "\u03a3" not in text and "<|" not in text:
+            text = _STOP.sub(r" \1 ", lower)
+        return text.split(" ")
+
+    def _learn(self) -> None:
+        """Encode the words that were looked up for the first time."""
+        encoded = [e.ids for e in self.tokenizer.encode_batch(self.codes.new, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))])
+        self.codes.new = []
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and the number of ids of each text."""
         if len(self.codes) > self.memory:
             self._forget()
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({word for text in words for word in text if word not in self.codes})
-        if new:
-            encoded = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-            self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
-            ends = self.starts[-1] + np.cumsum([len(ids) for ids in encoded])
-            self.starts = np.concatenate([self.starts, ends])
-            self.ids = np.concatenate([self.ids, *(np.array(ids, np.uint32) for ids in encoded)])
-        codes = self.codes
-        sequence = np.fromiter((codes[word] for text in words for word in text), np.int64)
-        begins, sizes = self.starts[sequence], self.starts[sequence + 1] - self.starts[sequence]
+        words = [self._split(text) for text in texts]
+        word_ends = np.cumsum([len(own) for own in words])
+        sequence = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(words)), np.int64, int(word_ends[-1]))
+        if self.codes.new:
+            self._learn()
+        begins = self.starts[sequence]
+        sizes = self.starts[sequence + 1] - begins
         ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.ids[np.repeat(begins - (ends - sizes), sizes) + np.arange(total)]
-        word_ends = np.cumsum([len(text) for text in words])
-        return ids, np.diff(np.concatenate([[0], ends[word_ends - 1]])) if len(words) else np.empty(0, np.int64)
+        ids = self.ids[np.repeat(begins - (ends - sizes), sizes) + np.arange(ends[-1])]
+        return ids, np.diff(ends[word_ends - 1], prepend=0)
+
+
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer_json: str) -> WordTokens:
+    """The worker's tokenizer; later tasks of the same worker find its memory filled."""
+    return WordTokens(tokenizer_json)
 
 
 def tokenized_pieces(
@@ -83,7 +119,7 @@ def tokenized_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokens = WordTokens(model.value)
+        tokens = word_tokens(model.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
@@ -177,5 +213,9 @@ def packed_sequences(packed: DataFrame) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Tokenise and pack: a row per piece with its ``token_ids``, ``sequence_id`` and ``offset``."""
-    return pack_pieces(tokenized_pieces(docs, tokenizer_path, max_tokens, id_col=id_col, text_col=text_col), max_tokens)
+    """Tokenise and pack: a row per piece with its ``token_ids``, ``sequence_id`` and ``offset``.
+
+    Groups are small enough to hold their token ids in memory, 160 MB for sequences of 2,048.
+    """
+    pieces = tokenized_pieces(docs, tokenizer_path, max_tokens, id_col=id_col, text_col=text_col)
+    return pack_pieces(pieces, max_tokens, max(GROUP_PIECES // 5 * 2048 // max_tokens, 1))
