@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from daycast.session import ship_package, write_table
 
-#: Words whose tokens a worker remembers before it starts a new memory.
-WORD_MEMORY = 1_000_000
+#: Words whose tokens a worker remembers before it forgets the rare ones.
+WORD_MEMORY = 500_000
 #: Pieces per packing group.  A group is packed in one task, about 10 microseconds a piece.
 GROUP_PIECES = 100_000
 #: Pieces below this share of a sequence go last.  Groups try each and keep the best.
@@ -65,6 +65,18 @@ class WordTokens:
         self.codes = WordCodes()
         self.ids = np.empty(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
+        self.uses = np.zeros(0, np.int64)
+
+    def _forget_rare(self) -> None:
+        """Keep the words used more than twice, or none if those alone fill half the memory."""
+        words, starts, ids, kept = list(self.codes), self.starts, self.ids, np.flatnonzero(self.uses > 2)
+        self._forget()
+        if len(kept) <= self.memory // 2:
+            sizes = starts[kept + 1] - starts[kept]
+            self.starts = np.concatenate([[0], np.cumsum(sizes)])
+            self.ids = ids[np.repeat(starts[kept] - self.starts[:-1], sizes) + np.arange(self.starts[-1])]
+            self.codes.update((words[old], code) for code, old in enumerate(kept.tolist()))
+            self.uses = np.zeros(len(kept), np.int64)
 
     def _split(self, text: str) -> list[str]:
         text = text.replace("\n", " ")
@@ -86,12 +98,15 @@ class WordTokens:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and the number of ids of each text."""
         if len(self.codes) > self.memory:
-            self._forget()
+            self._forget_rare()
         words = [self._split(text) for text in texts]
         word_ends = np.cumsum([len(own) for own in words])
         sequence = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(words)), np.int64, int(word_ends[-1]))
         if self.codes.new:
             self._learn()
+        uses = np.bincount(sequence, minlength=len(self.codes))
+        uses[: len(self.uses)] += self.uses
+        self.uses = uses
         begins = self.starts[sequence]
         sizes = self.starts[sequence + 1] - begins
         ends = np.cumsum(sizes)
@@ -215,7 +230,7 @@ def packed_sequences(packed: DataFrame) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenise and pack: a row per piece with its ``token_ids``, ``sequence_id`` and ``offset``.
 
-    Groups are small enough to hold their token ids in memory, 160 MB for sequences of 2,048.
+    Groups are small enough to hold their token ids in memory: at most 80 MB.
     """
     pieces = tokenized_pieces(docs, tokenizer_path, max_tokens, id_col=id_col, text_col=text_col)
-    return pack_pieces(pieces, max_tokens, max(GROUP_PIECES // 5 * 2048 // max_tokens, 1))
+    return pack_pieces(pieces, max_tokens, max(10_000 * 2048 // max_tokens, 1))
