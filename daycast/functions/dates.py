@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 # Optional trailing time of day: a space, then H:MM, H:MM:SS or H:MM:SS.fff.
 TIME_SUFFIX = r"(?: \d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?"
 # Day first with '-' or '/' used twice: groups day, separator, month, year.
-DAY_FIRST_PATTERN = r"^(\d{1,2})([-/])(\d{1,2})\2(\d{4})" + TIME_SUFFIX + r"$"
+DAY_FIRST_PATTERN = r"^(\d{1,2})([-/])(\d{1,2})\2(\d{4})" + TIME_SUFFIX + r"\z"
 # ISO year-month-day: groups year, month, day.
-ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})" + TIME_SUFFIX + r"$"
+ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})" + TIME_SUFFIX + r"\z"
 
 # The common shapes with no white space or time of day, read without the
 # general patterns: two-digit day and month first, or ISO.
-PLAIN_DAY_FIRST = r"^\d{2}-\d{2}-\d{4}$"
-PLAIN_ISO = r"^\d{4}-\d{2}-\d{2}$"
+PLAIN_DAY_FIRST = r"^\d{2}-\d{2}-\d{4}\z"
+PLAIN_ISO = r"^\d{4}-\d{2}-\d{2}\z"
 
 INVALID_DATE = "invalid_date"
 BAD_FORMAT = "bad_format"
@@ -85,3 +85,9 @@ def reject_reason(text: Column) -> Column:
         .when(shaped, F.lit(INVALID_DATE))
         .otherwise(F.lit(BAD_FORMAT))
     )
+
+
+def wall_clock_micros(at: Column) -> Column:
+    """Microseconds since 1970 as the clock on the wall shows them, whatever the session's time zone."""
+    seconds = F.unix_date(F.to_date(at)).cast("long") * 86400 + F.hour(at) * 3600 + F.minute(at) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), at) * 1_000_000).cast("long")

@@ -15,7 +15,6 @@ every few steps to keep the plan short.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import VectorAssembler
@@ -32,7 +31,6 @@ MAX_DEPTH = 4
 SEED = 42
 HORIZON = 30
 CHECKPOINT_EVERY = 10
-ROWS_PER_PARTITION = 1_000_000
 
 
 def assembled(df: DataFrame, features: Sequence[str] = FEATURES, out: str = "features") -> DataFrame:
@@ -46,7 +44,9 @@ def regressor(n_trees: int = N_TREES, learning_rate: float = LEARNING_RATE, max_
         predictionCol="yhat",
         lossType="squared",
         maxIter=n_trees,
-        stepSize=learning_rate,
+        # Spark ML fits every later tree to twice the residual, the gradient of
+        # the squared error, so half the step gives the stated rate.
+        stepSize=learning_rate / 2,
         maxDepth=max_depth,
         seed=seed,
         subsamplingRate=1.0,
@@ -67,11 +67,7 @@ def fit(train_rows: DataFrame, features: Sequence[str] = FEATURES, **params) ->
     checkpointed to the session's shared checkpoint folder."""
     checkpoint_dir(train_rows.sparkSession)
     data = assembled(train_rows.select("y", *features), features).select("features", F.col("y").cast("double").alias("y"))
-    # Every boosting pass is a few small jobs over the rows; fewer, fuller
-    # partitions cut the per-task cost while each stays a bounded size.
-    n_rows = data.count()
-    parts = max(1, min(data.rdd.getNumPartitions(), math.ceil(n_rows / ROWS_PER_PARTITION)))
-    data = data.coalesce(parts).persist()
+    data = data.persist()
     try:
         return regressor(**params).fit(data)
     finally:
@@ -122,8 +118,8 @@ def recursive_forecast(
     ``last_rows``: ``(K, ds, <features>)``, one row per series.  ``predict_fn``
     adds a ``yhat`` column computed from the feature columns.
     """
-    if not 1 <= horizon <= 366:
-        raise ValueError("horizon must be between 1 and 366 days")
+    if horizon < 1:
+        raise ValueError("horizon must be at least one day")
     k = list(keys)
     spark = last_rows.sparkSession
     checkpoint_dir(spark)
@@ -211,8 +207,8 @@ def aligned_recursive_forecast(
     ``predict`` maps the twelve feature expressions to a prediction expression.
     Series with 30 days or fewer get no rows.  ``series``: gap-free ``(K, ds, y)``.
     """
-    if not 1 <= horizon <= 366:
-        raise ValueError("horizon must be between 1 and 366 days")
+    if horizon < 1:
+        raise ValueError("horizon must be at least one day")
     k = list(keys)
     width = max(max(LAGS), max(WIDTHS))
     w = (Window.partitionBy(*k) if k else Window.partitionBy(F.lit(0))).orderBy(F.col("ds").desc())

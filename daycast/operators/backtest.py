@@ -10,7 +10,7 @@ Only 'ok' series reach the models:
 * 'gbt' is one pooled tree model trained on the train rows of every 'ok'
   series and scored on their test rows, so training is distributed over rows.
 
-A failed fit marks that series and model 'failed' and never fails the job.
+A seasonal fit that fails marks its series 'failed' and never fails the job.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daycast.functions.keys import join_on_keys
 from daycast.models import gbt, sarima
 from daycast.operators.evaluate import SARIMA, TREES, forecast_errors, winner_flags
 from daycast.operators.features import labelled_feature_matrix
@@ -65,7 +66,7 @@ def ok_series(series: DataFrame, status: DataFrame, keys: Sequence[str] = ()) ->
     """Rows of the series whose status is 'ok' (a semi join on the keys)."""
     k = list(keys)
     ok = status.where(F.col("status") == "ok").select(*k)
-    return series.join(ok, k, "left_semi") if k else series
+    return join_on_keys(series, ok, k, "left_semi") if k else series
 
 
 def sarima_predictions(series: DataFrame, keys: Sequence[str] = (), test_days: int = TEST_DAYS) -> DataFrame:
@@ -90,7 +91,6 @@ def backtest_metrics(
     sarima_preds: DataFrame,
     tree_preds: DataFrame | None,
     keys: Sequence[str] = (),
-    tree_status: str = "ok",
 ) -> DataFrame:
     """One row per series and model: status, ``n_test``, ``mae``, ``rmse`` and
     ``is_winner`` (NULL unless both models are 'ok')."""
@@ -98,16 +98,16 @@ def backtest_metrics(
     s_ok = sarima_preds.where(F.col("status") == "ok").select(*k, F.lit(SARIMA).alias("model"), "ds", "y", "yhat")
     s_failed = sarima_preds.where(F.col("status") != "ok").select(*k, F.lit(SARIMA).alias("model")).distinct()
     preds = s_ok
-    if tree_preds is not None and tree_status == "ok":
+    if tree_preds is not None:
         preds = preds.unionByName(tree_preds.select(*k, F.lit(TREES).alias("model"), "ds", "y", "yhat"))
     errors = forecast_errors(preds, k).select(*k, "model", F.col("n").cast("int").alias("n_test"), "mae", "rmse")
 
     models = F.explode(F.array(*[F.lit(m) for m in MODELS])).alias("model")
     grid = status.select(*k, "status", models)
-    out = grid.join(errors, k + ["model"], "left").join(s_failed.withColumn("_failed", F.lit(True)), k + ["model"], "left")
+    out = join_on_keys(grid, errors, k + ["model"], "left")
+    out = join_on_keys(out, s_failed.withColumn("_failed", F.lit(True)), k + ["model"], "left")
     model_status = (
         F.when(F.col("status") != "ok", F.col("status"))
-        .when((F.col("model") == TREES) & F.lit(tree_status != "ok"), F.lit(tree_status))
         .when(F.col("_failed") | F.col("mae").isNull(), "failed")
         .otherwise("ok")
     )
@@ -130,8 +130,8 @@ def backtest(series: DataFrame, keys: Sequence[str] = (), test_days: int = TEST_
     """Run both models over every series: ``(metrics, predictions, model)``.
 
     ``predictions`` is ``(K, model, ds, y, yhat)`` for the 'ok' fits and
-    ``model`` the pooled tree model (``None`` when no series is 'ok' or the fit
-    failed).
+    ``model`` the pooled tree model (``None`` when no series is 'ok').  An error
+    of the tree fit is an error of the job, not a failed series.
     """
     k = list(keys)
     status = series_status(series, k, test_days, min_days)
@@ -139,14 +139,11 @@ def backtest(series: DataFrame, keys: Sequence[str] = (), test_days: int = TEST_
     # Both are read more than once below; writing them keeps each fit to one run.
     s_preds = write_table(sarima_predictions(ready, k, test_days), "sarima_predictions")
     features = write_table(labelled_feature_matrix(ready, k, test_days), "backtest_features")
-    model, tree_state, t_preds = None, "ok", None
-    try:
-        if features.where(F.col("split") == "train").limit(1).count() > 0:
-            model = train_trees(features, **tree_params)
-            t_preds = tree_predictions(model, features, k)
-    except Exception:
-        model, tree_state, t_preds = None, "failed", None
-    metrics = backtest_metrics(status, s_preds, t_preds, k, tree_state)
+    model, t_preds = None, None
+    if features.where(F.col("split") == "train").limit(1).count() > 0:
+        model = train_trees(features, **tree_params)
+        t_preds = tree_predictions(model, features, k)
+    metrics = backtest_metrics(status, s_preds, t_preds, k)
     preds = s_preds.where(F.col("status") == "ok").select(*k, F.lit(SARIMA).alias("model"), "ds", "y", "yhat")
     if t_preds is not None:
         preds = preds.unionByName(t_preds.select(*k, F.lit(TREES).alias("model"), "ds", "y", "yhat"))

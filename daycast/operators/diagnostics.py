@@ -30,10 +30,11 @@ def _acf_rows(series: DataFrame, k: list[str], max_lag: int) -> DataFrame:
     for all lags, one aggregate."""
     w = series_window(k)
     centred = series.withColumn("_z", F.col("y") - F.avg("y").over(whole_series(k)))
-    lagged = centred.select(*k, "_z", *[(F.col("_z") * F.lag("_z", j).over(w)).alias(f"_p{j}") for j in range(1, max_lag + 1)])
+    lagged = centred.select(*k, "y", "_z", *[(F.col("_z") * F.lag("_z", j).over(w)).alias(f"_p{j}") for j in range(1, max_lag + 1)])
     sums = lagged.groupBy(*k).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum(F.col("_z") * F.col("_z")).alias("_ss"),
+        # Rounding leaves small deviations in a constant series; its values tell.
+        F.when(F.min("y") < F.max("y"), F.sum(F.col("_z") * F.col("_z"))).alias("_ss"),
         F.array(*[F.coalesce(F.sum(f"_p{j}"), F.lit(0.0)) for j in range(1, max_lag + 1)]).alias("_num"),
     )
     rows = sums.select(*k, "_n", "_ss", F.posexplode("_num").alias("_i", "_s")).where(F.col("_i") + 1 <= F.col("_n") - 1)
@@ -161,7 +162,8 @@ def _ols(yv: np.ndarray, x: np.ndarray):
 
 def adf_statistic(y: np.ndarray, lags: int | None = None) -> tuple[float, float, int, int] | None:
     """ADF test with a constant: ``(statistic, p_value, used_lag, n_obs)`` or None
-    for a constant or too short series.  With ``lags`` None the lag count
+    for a constant series, or one too short to tell its largest lag model from
+    an exact fit (below 18 days).  With ``lags`` None the lag count
     minimises AIC over ``0..floor(12 (n/100)^0.25)`` on a common sample."""
     y = np.asarray(y, dtype=float)
     n = len(y)
@@ -169,7 +171,8 @@ def adf_statistic(y: np.ndarray, lags: int | None = None) -> tuple[float, float,
         return None
     dy = np.diff(y)
     maxlag = int(math.floor(12.0 * (n / 100.0) ** 0.25)) if lags is None else int(lags)
-    maxlag = max(0, min(maxlag, n // 2 - 2))
+    if n - 1 - maxlag <= maxlag + 2:
+        return None
 
     def design(p: int, start: int):
         rows = np.arange(start, len(dy))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daycast.functions.dates import wall_clock_micros
 from daycast.functions.money import money_sum
 
 LINE_FIELDS = ("event_id", "version", "op", "order_ts", "region", "segment", "product_id", "sales")
@@ -37,7 +38,7 @@ def live_lines(feed: DataFrame) -> DataFrame:
 
 def delay_seconds(loaded_at: Column, order_ts: Column) -> Column:
     """Seconds between order and load, with microseconds kept."""
-    return (F.unix_micros(loaded_at.cast("timestamp")) - F.unix_micros(order_ts.cast("timestamp"))) / F.lit(1e6)
+    return (wall_clock_micros(loaded_at) - wall_clock_micros(order_ts)) / F.lit(1e6)
 
 
 def batch_quality(feed: DataFrame) -> DataFrame:

@@ -63,13 +63,12 @@ def daily_totals(
     value_col: str = "sales",
     keys: Sequence[str] = (),
     date_col: str = "ds",
-    money_scale: int | None = 2,
 ) -> DataFrame:
     """One row per key and day present: ``y`` = sum of the values with NULL and NaN
     as 0, ``n_lines`` = rows.  ``date_col`` must already be a DATE."""
     k = _keys(keys)
     return df.groupBy(*k, F.col(date_col).alias("ds")).agg(
-        money_sum(F.col(value_col), money_scale).alias("y"),
+        money_sum(F.col(value_col)).alias("y"),
         F.count(F.lit(1)).alias("n_lines"),
     )
 
@@ -157,22 +156,21 @@ def prepare_series(
     keys: Sequence[str] = (),
     date_col: str = "ds",
     q: float | None = CAP_QUANTILE,
-    money_scale: int | None = 2,
 ) -> DataFrame:
     """Transactions with a DATE column to ``(K, ds, y)``: daily sums, zero-filled
     over each series' own span, capped at each series' own quantile."""
     k = _keys(keys)
-    daily = daily_totals(df, value_col, k, date_col, money_scale)
+    daily = daily_totals(df, value_col, k, date_col)
     filled = fill_gaps(daily, k)
     return with_cap(filled, k, q).select(*k, "ds", capped(F.col("y"), F.col("cap")).alias("y"))
 
 
 def prepare_uncapped(
-    df: DataFrame, value_col: str, keys: Sequence[str] = (), date_col: str = "ds", money_scale: int | None = 2
+    df: DataFrame, value_col: str, keys: Sequence[str] = (), date_col: str = "ds"
 ) -> DataFrame:
     """Daily sums zero-filled over each series' span, before capping (``y``, ``filled``)."""
     k = _keys(keys)
-    return fill_gaps(daily_totals(df, value_col, k, date_col, money_scale), k)
+    return fill_gaps(daily_totals(df, value_col, k, date_col), k)
 
 
 def prepare_order_series(lines: DataFrame, keys: Sequence[str] = (), q: float | None = CAP_QUANTILE) -> DataFrame:

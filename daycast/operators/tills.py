@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daycast.functions.money import from_cents, to_cents
+from daycast.functions.money import from_millionths, to_millionths
 from daycast.operators.prepare import CAP_QUANTILE, capped, fill_gaps, with_cap
 
 REPORT_ORDER = ("closed_at", "report_id")
@@ -45,7 +45,7 @@ def store_day_totals(reports: DataFrame) -> DataFrame:
     and the number of tills counted."""
     latest = counting_reports(reports)
     return latest.groupBy("store_id", F.col("business_date").alias("ds")).agg(
-        from_cents(F.sum(to_cents(F.col("net_sales")))).alias("y"),
+        from_millionths(F.sum(to_millionths(F.col("net_sales")))).alias("y"),
         F.count(F.lit(1)).alias("n_tills"),
     )
 

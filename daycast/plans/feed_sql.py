@@ -33,7 +33,7 @@ FROM order_feed GROUP BY batch_id"""
 
 def _live_totals(group: str, source: str = "live") -> str:
     return f"""SELECT CAST(order_ts AS DATE) AS ds, {group},
-  sum(CASE WHEN sales IS NULL OR isnan(sales) THEN 0 ELSE round(sales * 100)::BIGINT END) / 100.0 AS sales,
+  sum(CASE WHEN sales IS NULL OR isnan(sales) THEN 0 ELSE round(sales * 1000000)::BIGINT END) / 1000000.0 AS sales,
   count(*) AS n_lines
 FROM {source} GROUP BY 1, 2"""
 
@@ -62,13 +62,13 @@ MERGED_SERIES_SQL = with_ctes(
     PARSED_LINES_CTE,
     LIVE_LINES_CTE,
     """
-merged_cents AS (
-  SELECT ds, cents FROM dated_lines
+merged_amounts AS (
+  SELECT ds, millionths FROM dated_lines
   UNION ALL
   SELECT CAST(order_ts AS DATE) AS ds,
-    CASE WHEN sales IS NULL OR isnan(sales) THEN 0 ELSE round(sales * 100)::BIGINT END AS cents
+    CASE WHEN sales IS NULL OR isnan(sales) THEN 0 ELSE round(sales * 1000000)::BIGINT END AS millionths
   FROM live
 )""",
-    series_cte(source="merged_cents", name="merged"),
+    series_cte(source="merged_amounts", name="merged"),
     query="SELECT ds, y FROM merged",
 )

@@ -4,7 +4,7 @@ headline KPI rows, for the single sales series and for every store at once.
 A backtest is the expensive step (one seasonal fit per series, one pooled tree
 fit with 500 trees), so each run writes its metrics and predictions as tables
 and keeps the fitted tree model; later jobs of the same session over the same
-tables reuse that run instead of fitting again, as one dashboard run does.
+tables reuse that run instead of fitting again.  Replaced input files start a new run.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daycast.functions.keys import join_on_keys
 from daycast.models import gbt, sarima
 from daycast.operators import backtest as bt
 from daycast.operators import diagnostics as diag
@@ -49,13 +50,20 @@ class BacktestRun:
     keys: tuple[str, ...]
 
 
-_RUNS: dict[tuple[str, str, str], BacktestRun] = {}
+_RUNS: dict[tuple[str, str, str, int], BacktestRun] = {}
+
+
+def input_mark(spark: SparkSession, data_dir: str, table: str) -> int:
+    """A number that changes when a table's files do."""
+    files = spark.read.parquet(f"{data_dir}/{table}.parquet").select("_metadata").select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return files.distinct().agg(F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()[0]
 
 
 def _run_backtest(spark: SparkSession, data_dir: str, kind: str) -> BacktestRun:
     """The backtest of one kind of series ('sales', 'segment_region' or 'store'),
     run once per session and tables."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), kind)
+    table = "till_reports" if kind == "store" else "order_lines"
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), kind, input_mark(spark, data_dir, table))
     if key in _RUNS:
         return _RUNS[key]
     if kind == "store":
@@ -90,7 +98,10 @@ def sarima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal ARIMA (1,1,1)(1,1,1) period 7 coefficients per store, fitted on
     all but the last 90 days, with a fit status per store."""
     split = _test_split(stores.store_series(spark, data_dir), STORE)
-    return sarima.sarima_fit(split.where("_train").select("store_id", "ds", "y"), STORE)
+    fitted = sarima.sarima_fit(split.where("_train").select("store_id", "ds", "y"), STORE)
+    every = split.groupBy("store_id").agg(F.sum(F.col("_train").cast("int")).alias("_n"))
+    fits = every.join(fitted, "store_id", "left").drop("_n")
+    return fits.withColumn("status", F.coalesce("status", F.lit("failed"))).select(*fitted.columns)
 
 
 def sarima_forecast_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +137,7 @@ def gbt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     err = F.col("y") - F.col("yhat")
     return scored.agg(
         F.lit(run.model.getNumTrees).cast("int").alias("n_trees"),
-        F.lit(float(run.model.getOrDefault("stepSize"))).alias("learning_rate"),
+        F.lit(2 * float(run.model.getOrDefault("stepSize"))).alias("learning_rate"),
         F.lit(int(run.model.getOrDefault("maxDepth"))).alias("max_depth"),
         F.count(F.lit(1)).alias("n_train"),
         F.count_distinct("store_id").alias("n_series"),
@@ -195,7 +206,7 @@ def _tree_forecast(run: BacktestRun, horizon: int = HORIZON) -> DataFrame:
         return spark.createDataFrame([], schema)
     ok = run.metrics.where((F.col("model") == TREES) & (F.col("status") == "ok")).select(*k)
     if k:
-        series = run.series.join(ok, k, "left_semi")
+        series = join_on_keys(run.series, ok, k, "left_semi")
     else:
         # One series: its metrics table has one row per model.
         series = run.series if ok.count() > 0 else run.series.limit(0)
@@ -218,7 +229,9 @@ def _kpis(series: DataFrame, keys, metrics: DataFrame, forecast: DataFrame) -> D
     mae = metrics.where((F.col("model") == SARIMA) & (F.col("status") == "ok")).select(*k, F.col("mae").alias("sarima_mae"))
     fc = forecast.groupBy(*k).agg(F.sum("yhat").alias("forecast_total"))
     if k:
-        out = totals.join(peak, k, "left").join(mae, k, "left").join(fc, k, "left")
+        out = totals
+        for part in (peak, mae, fc):
+            out = join_on_keys(out, part, k, "left")
     else:
         out = totals.crossJoin(peak).join(mae, how="left").join(fc, how="left")
     return kpi_labels(out.select(*k, "total_sales", "avg_daily", "peak_month", "sarima_mae", "forecast_total"))

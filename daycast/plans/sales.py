@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daycast.functions.money import from_cents, to_cents
+from daycast.functions.money import from_millionths, to_millionths
 from daycast.operators import features as feat
 from daycast.operators import prepare as prep
 from daycast.operators import profiles as prof
@@ -139,11 +139,11 @@ def catalogue_series(spark: SparkSession, data_dir: str) -> DataFrame:
     whose product is not in the catalogue form the NULL group."""
     lines = prep.dated_lines(order_lines(spark, data_dir, ("order_date", "sales", "product_id")))
     products = read_products(spark, table_path(data_dir, "products"), ("product_id", *CATALOGUE_GROUP))
-    per_product = lines.groupBy("product_id", "ds").agg(F.sum(to_cents(F.col("sales"))).alias("_cents"))
+    per_product = lines.groupBy("product_id", "ds").agg(F.sum(to_millionths(F.col("sales"))).alias("_amount"))
     grouped = (
         per_product.join(products, "product_id", "left")
         .groupBy(*CATALOGUE_GROUP, "ds")
-        .agg(from_cents(F.sum("_cents")).alias("y"))
+        .agg(from_millionths(F.sum("_amount")).alias("y"))
     )
     filled = prep.fill_gaps(grouped, CATALOGUE_GROUP)
     return prep.with_cap(filled, CATALOGUE_GROUP).select(*CATALOGUE_GROUP, "ds", prep.capped(F.col("y"), F.col("cap")).alias("y"))

@@ -32,7 +32,7 @@ parsed_lines AS (
     END AS ds,
     regexp_matches(t, '{DASH}') OR regexp_matches(t, '{SLASH}') OR regexp_matches(t, '{ISO}') AS shaped,
     order_date IS NULL OR t = '' AS blank,
-    CASE WHEN sales IS NULL OR isnan(sales) THEN 0 ELSE round(sales * 100)::BIGINT END AS cents
+    CASE WHEN sales IS NULL OR isnan(sales) THEN 0 ELSE round(sales * 1000000)::BIGINT END AS millionths
   FROM trimmed_lines
 ),
 dated_lines AS (SELECT * FROM parsed_lines WHERE ds IS NOT NULL)"""
@@ -42,14 +42,14 @@ def _on(keys: tuple[str, ...], a: str, b: str) -> str:
     return " AND ".join([f"{a}.{k} IS NOT DISTINCT FROM {b}.{k}" for k in keys] + [f"{a}.ds = {b}.ds"])
 
 
-def series_cte(keys: tuple[str, ...] = (), source: str = "dated_lines", value: str = "cents", name: str = "series") -> str:
-    """Daily sums of ``value`` cents per key, zero-filled over each key's span,
+def series_cte(keys: tuple[str, ...] = (), source: str = "dated_lines", value: str = "millionths", name: str = "series") -> str:
+    """Daily sums of ``value`` millionths per key, zero-filled over each key's span,
     capped at the key's linear 0.99 quantile: ``{name}_raw`` (uncapped) and ``{name}``."""
     k = ", ".join(keys)
     kc = k + ", " if keys else ""
     part = f"PARTITION BY {k}" if keys else ""
     return f"""
-{name}_daily AS (SELECT {kc}ds, sum({value}) / 100.0 AS y FROM {source} GROUP BY {kc}ds),
+{name}_daily AS (SELECT {kc}ds, sum({value}) / 1000000.0 AS y FROM {source} GROUP BY {kc}ds),
 {name}_bounds AS (SELECT {kc}min(ds) AS lo, max(ds) AS hi FROM {name}_daily {"GROUP BY " + k if keys else ""}),
 {name}_spine AS (
   SELECT {kc}unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS ds FROM {name}_bounds WHERE lo IS NOT NULL
@@ -81,7 +81,7 @@ FROM parsed_lines WHERE NOT blank AND ds IS NULL""",
 )
 
 DAILY_TOTALS_SQL = with_ctes(
-    PARSED_LINES_CTE, query="SELECT ds, sum(cents) / 100.0 AS y, count(*) AS n_lines FROM dated_lines GROUP BY ds"
+    PARSED_LINES_CTE, query="SELECT ds, sum(millionths) / 1000000.0 AS y, count(*) AS n_lines FROM dated_lines GROUP BY ds"
 )
 
 FILLED_DAILY_SALES_SQL = with_ctes(PARSED_LINES_CTE, SALES, query="SELECT ds, y, filled FROM series_raw")
@@ -212,7 +212,7 @@ PRODUCT_SPARSITY_SQL = with_ctes(
 
 CATEGORY_MONTHLY_SALES_SQL = with_ctes(
     PARSED_LINES_CTE,
-    query="""SELECT p.category, p.sub_category, last_day(l.ds) AS month_end, sum(l.cents) / 100.0 AS total,
+    query="""SELECT p.category, p.sub_category, last_day(l.ds) AS month_end, sum(l.millionths) / 1000000.0 AS total,
   count(*) AS n_lines
 FROM dated_lines l LEFT JOIN products p ON p.product_id = l.product_id GROUP BY 1, 2, 3""",
 )

@@ -13,7 +13,7 @@ counting AS (
 ),
 store_daily AS (
   SELECT store_id, business_date AS ds,
-    sum(CASE WHEN net_sales IS NULL OR isnan(net_sales) THEN 0 ELSE round(net_sales * 100)::BIGINT END) / 100.0 AS y
+    sum(CASE WHEN net_sales IS NULL OR isnan(net_sales) THEN 0 ELSE round(net_sales * 1000000)::BIGINT END) / 1000000.0 AS y
   FROM counting GROUP BY 1, 2
 ),
 store_bounds AS (SELECT store_id, min(ds) AS lo, max(ds) AS hi FROM store_daily GROUP BY 1),

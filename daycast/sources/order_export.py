@@ -29,14 +29,15 @@ def read_order_export(
     spark: SparkSession, path: str, columns: tuple[str, ...] = EXPORT_COLUMNS, encoding: str = ENCODING
 ) -> DataFrame:
     """Rows of the export with ``columns`` typed as in the order-line table; empty
-    fields read as NULL.  Fails when the header lacks a required column."""
+    fields read as NULL.  Fails when the header lacks a required column, or when
+    files of one export have their columns in different orders."""
     header = spark.read.options(**_options(encoding)).option("inferSchema", "false").csv(path).columns
     missing = [c for c in REQUIRED_COLUMNS if c not in header]
     if missing:
         raise ValueError(f"order export lacks required column(s) {', '.join(missing)}; header has {', '.join(header)}")
     types = {f.name: f.dataType for f in ORDER_LINES_SCHEMA.fields}
     schema = T.StructType([T.StructField(name, types.get(name, T.StringType()) if name in columns else T.StringType()) for name in header])
-    rows = spark.read.options(**_options(encoding)).schema(schema).csv(path)
+    rows = spark.read.options(**_options(encoding)).schema(schema).option("enforceSchema", "false").csv(path)
     out = []
     for name in columns:
         if name not in header:

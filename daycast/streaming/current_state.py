@@ -8,7 +8,7 @@ Two pieces, both keyed so that no step funnels the stream through one task:
   the record's current version; when an event with a greater ordering arrives,
   it emits the change to the totals: the old contribution taken off, the new
   one added.  A repeated event never beats the state, so producer retries emit
-  nothing, in the same or any later trigger.  Amounts travel in whole cents, so
+  nothing, in the same or any later trigger.  Amounts travel in whole millionths, so
   taking a value off and adding it back is exact.
 * ``TotalsSink`` is a ``foreachBatch`` sink that adds a trigger's deltas to a
   table keyed by the group columns and drops groups left with no live record.
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from daycast.functions.money import to_cents
+from daycast.functions.money import from_millionths, to_millionths
 from daycast.session import ship_package
 
 
@@ -39,7 +39,7 @@ def record_deltas(
     value: Column,
     live: Column,
 ) -> DataFrame:
-    """Deltas ``(<group>, d_cents, d_n)`` from a stream of record versions.
+    """Deltas ``(<group>, d_amount, d_n)`` from a stream of record versions.
 
     ``order`` (two integer expressions) ranks the versions of a record; the
     greatest is current.  ``group`` names the columns the totals are kept by
@@ -53,16 +53,16 @@ def record_deltas(
         order[0].cast("long").alias("_o1"),
         order[1].cast("long").alias("_o2"),
         *[expr.cast("string").alias(f"_g{i}") for i, expr in enumerate(group.values())],
-        to_cents(value).alias("_cents"),
+        to_millionths(value).alias("_amount"),
         live.cast("boolean").alias("_live"),
     )
     gfields = [T.StructField(f"_g{i}", T.StringType()) for i in range(len(names))]
     state_schema = T.StructType(
         [T.StructField("o1", T.LongType()), T.StructField("o2", T.LongType())]
         + gfields
-        + [T.StructField("cents", T.LongType()), T.StructField("live", T.BooleanType())]
+        + [T.StructField("amount", T.LongType()), T.StructField("live", T.BooleanType())]
     )
-    out_schema = T.StructType(gfields + [T.StructField("d_cents", T.LongType()), T.StructField("d_n", T.LongType())])
+    out_schema = T.StructType(gfields + [T.StructField("d_amount", T.LongType()), T.StructField("d_n", T.LongType())])
     gcols = [f.name for f in gfields]
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -83,18 +83,18 @@ def record_deltas(
         if old is not None and old[-1]:
             rows.append([*old[2 : 2 + len(gcols)], -int(old[-2]), -1])
         new_groups = [None if pd.isna(best[c]) else str(best[c]) for c in gcols]
-        cents = int(best["_cents"])
+        amount = int(best["_amount"])
         alive = bool(best["_live"])
         if alive:
-            rows.append([*new_groups, cents, 1])
-        state.update((int(best["_o1"]), int(best["_o2"]), *new_groups, cents, alive))
+            rows.append([*new_groups, amount, 1])
+        state.update((int(best["_o1"]), int(best["_o2"]), *new_groups, amount, alive))
         if rows:
-            yield pd.DataFrame(rows, columns=gcols + ["d_cents", "d_n"])
+            yield pd.DataFrame(rows, columns=gcols + ["d_amount", "d_n"])
 
     deltas = prepared.groupBy(*key_cols).applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
-    return deltas.select(*[F.col(f"_g{i}").alias(n) for i, n in enumerate(names)], "d_cents", "d_n")
+    return deltas.select(*[F.col(f"_g{i}").alias(n) for i, n in enumerate(names)], "d_amount", "d_n")
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -128,7 +128,7 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
 class TotalsSink:
     """``foreachBatch`` sink: add a trigger's deltas to a versioned totals table.
 
-    The table holds ``(<group>, cents, n)``; ``schema`` gives the group columns'
+    The table holds ``(<group>, amount, n)``; ``schema`` gives the group columns'
     types, which the deltas carry as text.
     """
 
@@ -146,12 +146,12 @@ class TotalsSink:
         if versions and versions[-1] >= batch_id:
             return
         typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        change = deltas.select(*typed, "d_cents", "d_n").groupBy(*self.names).agg(
-            F.sum("d_cents").alias("cents"), F.sum("d_n").alias("n")
+        change = deltas.select(*typed, "d_amount", "d_n").groupBy(*self.names).agg(
+            F.sum("d_amount").alias("amount"), F.sum("d_n").alias("n")
         )
         if versions:
             current = spark.read.parquet(version_path(self.table_dir, versions[-1]))
-            both = current.unionByName(change).groupBy(*self.names).agg(F.sum("cents").alias("cents"), F.sum("n").alias("n"))
+            both = current.unionByName(change).groupBy(*self.names).agg(F.sum("amount").alias("amount"), F.sum("n").alias("n"))
         else:
             both = change
         # The version folder belongs to this batch id; a failed earlier attempt of the
@@ -167,4 +167,4 @@ def read_totals(spark: SparkSession, table_dir: str, schema: T.StructType, value
         fields = list(schema.fields) + [T.StructField(value_name, T.DoubleType()), T.StructField(count_name, T.LongType())]
         return spark.createDataFrame([], T.StructType(fields))
     df = spark.read.parquet(path)
-    return df.select(*names, (F.col("cents") / F.lit(100.0)).alias(value_name), F.col("n").cast("long").alias(count_name))
+    return df.select(*names, from_millionths(F.col("amount")).alias(value_name), F.col("n").cast("long").alias(count_name))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daycast.functions.money import from_millionths
 from daycast.models import gbt
 from daycast.operators import features as feat
 from daycast.operators import prepare as prep
@@ -50,7 +51,7 @@ class ForecastRefreshSink:
         raw = self.history_daily
         if versions:
             feed_days = spark.read.parquet(version_path(self.totals.table_dir, versions[-1]))
-            raw = raw.unionByName(feed_days.select("ds", (F.col("cents") / F.lit(100.0)).alias("y")))
+            raw = raw.unionByName(feed_days.select("ds", from_millionths(F.col("amount")).alias("y")))
         merged = raw.groupBy("ds").agg(F.sum("y").alias("y"))
         return prep.cap_outliers(prep.fill_gaps(merged).select("ds", "y")).select("ds", "y")
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daycast.functions.dates import wall_clock_micros
 from daycast.sources.tables import ORDER_FEED_SCHEMA, TILL_REPORTS_SCHEMA
 from daycast.streaming.current_state import TotalsSink, read_totals, record_deltas, version_path, written_versions
 
@@ -113,7 +114,7 @@ class LatenessSplitSink:
             seen = F.greatest(seen, F.lit(carried).cast("timestamp_ntz"))
         marks = per_batch.select("batch_id", (seen - F.expr(f"INTERVAL {self.delay_days} DAYS")).alias("_watermark"))
         # One row per load batch of this trigger.
-        marked = events.join(F.broadcast(marks), "batch_id", "left")
+        marked = events.join(marks, "batch_id", "left")
         accepted = F.col("_watermark").isNull() | (F.col("order_ts") >= F.col("_watermark"))
         marked = marked.withColumn("_accepted", accepted).persist()
         try:
@@ -164,7 +165,7 @@ def till_deltas(reports: DataFrame) -> DataFrame:
     return record_deltas(
         reports,
         ["store_id", "till_no", "business_date"],
-        [F.unix_micros(F.col("closed_at").cast("timestamp")), F.col("report_id")],
+        [wall_clock_micros(F.col("closed_at")), F.col("report_id")],
         {"store_id": F.col("store_id"), "business_date": F.col("business_date")},
         F.col("net_sales"),
         F.lit(True),
