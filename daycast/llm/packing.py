@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daycast.llm.groups import join_counted
 from daycast.session import ship_package, write_table
 
 #: Words whose tokens a worker remembers before it forgets the rare ones.
@@ -196,28 +197,27 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048, group_pieces: int = G
 
     Pieces are dealt over groups by a hash of document and piece.  Inside a group they are placed
     in hash order, the short ones last and by falling length, since those fill what gaps remain.
-    What counts as short is chosen per group, so that the fewest sequences come out.
-    The result depends on the rows alone, so a task that runs again gives the same places.
+    What counts as short is chosen per group, so that the fewest sequences come out.  Only lengths
+    take part; token ids and other columns stay in the stored pieces and are joined at the end.
     """
-    stored = write_table(pieces, "token_pieces")
+    stored = write_table(pieces.withColumn("piece_key", F.monotonically_increasing_id()), "token_pieces")
     groups = max(1, -(-stored.count() // group_pieces))
-    dealt = stored.withColumn("deal", F.xxhash64("doc_id", "piece")).withColumn("pack_group", F.pmod("deal", F.lit(groups)))
-    schema = stored.schema.add("sequence_id", "long").add("offset", "long")
+    deal = F.xxhash64("doc_id", "piece")
+    dealt = stored.select("piece_key", "length", deal.alias("deal"), F.pmod(deal, F.lit(groups)).alias("pack_group"))
 
     def place(table: pa.Table) -> pa.Table:
-        lengths, deal = table["length"].to_numpy(), table["deal"].to_numpy()
+        lengths, keys, deal = (table[name].to_numpy() for name in ("length", "piece_key", "deal"))
         tried = []
         for share in SHORT:
             short = lengths < max_tokens * share
-            order = np.lexsort((deal, np.where(short, -lengths, 0), short))
+            order = np.lexsort((keys, deal, np.where(short, -lengths, 0), short))
             tried.append((order, *place_by_squares(lengths[order], max_tokens)))
         order, sequences, offsets = min(tried, key=lambda t: t[1].max())
-        table = table.take(pa.array(order))
         first = table["pack_group"][0].as_py() << 32
-        table = table.drop_columns(["deal", "pack_group"])
-        return table.append_column("sequence_id", pa.array(first + sequences)).append_column("offset", pa.array(offsets))
+        return pa.table({"piece_key": keys[order], "sequence_id": first + sequences, "offset": offsets})
 
-    return dealt.groupBy("pack_group").applyInArrow(place, schema)
+    placed = dealt.groupBy("pack_group").applyInArrow(place, "piece_key long, sequence_id long, offset long")
+    return join_counted(stored, write_table(placed, "piece_places"), "piece_key").drop("piece_key")
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:
@@ -228,9 +228,5 @@ def packed_sequences(packed: DataFrame) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Tokenise and pack: a row per piece with its ``token_ids``, ``sequence_id`` and ``offset``.
-
-    Groups are small enough to hold their token ids in memory: at most 80 MB.
-    """
-    pieces = tokenized_pieces(docs, tokenizer_path, max_tokens, id_col=id_col, text_col=text_col)
-    return pack_pieces(pieces, max_tokens, max(10_000 * 2048 // max_tokens, 1))
+    """Tokenise and pack: a row per piece with its ``token_ids``, ``sequence_id`` and ``offset``."""
+    return pack_pieces(tokenized_pieces(docs, tokenizer_path, max_tokens, id_col=id_col, text_col=text_col), max_tokens)
