@@ -45,6 +45,11 @@ def _bounded(parts: list[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table,
         yield table, np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
 
 
+def release_memory() -> None:
+    """Give what a worker has freed back to the machine; the worker lives on for other jobs."""
+    pa.default_memory_pool().release_unused()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``edges (a, b)``; the component is its smallest node.
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daycast.llm.groups import join_counted
+from daycast.llm.groups import join_counted, release_memory
 from daycast.session import ship_package, write_table
 
 #: Trigrams are hashed to this many bits, so a model has at most 2**BITS numbers a language.
@@ -48,7 +48,7 @@ def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def _chunks(column: pa.Array, characters: int = 1_000_000) -> Iterator[tuple[int, list[str]]]:
     """The texts from each start row on, about ``characters`` at a time; null counts as empty."""
     start, held, size = 0, [], 0
-    for i, text in enumerate(column.to_pylist()):
+    for i, text in enumerate(value.as_py() for value in column):
         held.append(text or "")
         size += len(held[-1])
         if size >= characters:
@@ -155,6 +155,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
                 ids = batch.column(0).slice(start, len(texts))
                 columns = [ids, pa.array(names), pa.array(scores), pa.array(found, pa.map_(pa.string(), pa.float64()))]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang_pred", "score", "languages"])
+        release_memory()
 
     narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return narrow.mapInArrow(predict, "doc_id long, lang_pred string, score double, languages map<string,double>")

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from daycast.llm.groups import components, join_counted, whole_groups
+from daycast.llm.groups import components, join_counted, release_memory, whole_groups
 from daycast.session import ship_package, write_table
 
 #: Coordinates of a signature.
@@ -93,6 +93,7 @@ def _signed(docs: DataFrame, words: int) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
                 columns = [batch.column(0), pa.array(sizes), pa.array(keys, pa.binary()), lists]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_key", "lists"])
+        release_memory()
 
     return docs.mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, lists array<long>")
 

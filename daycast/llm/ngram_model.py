@@ -33,7 +33,7 @@ _LOW32, _LOW48 = np.uint64(2**32 - 1), np.uint64(2**48 - 1)
 
 def _chunks(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
     start, held, size = 0, [], 0
-    for i, text in enumerate(column.to_pylist()):
+    for i, text in enumerate(value.as_py() for value in column):
         held.append(text or "")
         size += len(held[-1])
         if size >= CHUNK:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daycast.llm.groups import join_counted
+from daycast.llm.groups import join_counted, release_memory
 from daycast.session import ship_package, write_table
 
 #: Words whose tokens a worker remembers before it forgets the rare ones.
@@ -116,17 +116,24 @@ class WordTokens:
 
 
 @lru_cache(maxsize=1)
-def word_tokens(tokenizer_json: str) -> WordTokens:
+def word_tokens(tokenizer_json: str, memory: int = WORD_MEMORY) -> WordTokens:
     """The worker's tokenizer; later tasks of the same worker find its memory filled."""
-    return WordTokens(tokenizer_json)
+    return WordTokens(tokenizer_json, memory)
 
 
 def tokenized_pieces(
-    docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer_path: str,
+    max_tokens: int = 2048,
+    end_id: int = 0,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    word_memory: int = WORD_MEMORY,
 ) -> DataFrame:
     """One row per piece of each document: ``doc_id, piece, start, length, token_ids``.
 
     A document's ids are its text's ids and then ``end_id``; a null or empty text has the end only.
+    A worker remembers the tokens of ``word_memory`` words, about 250 bytes each.
     ``token_ids`` holds little-endian unsigned 32-bit ids.  Rows with a null id are kept, and
     repeated rows give repeated pieces.
     """
@@ -135,7 +142,7 @@ def tokenized_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokens = word_tokens(model.value)
+        tokens = word_tokens(model.value, word_memory)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
@@ -152,6 +159,7 @@ def tokenized_pieces(
                 types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
                 names = ["doc_id", "piece", "start", "length", "token_ids"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+        release_memory()
 
     narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     ship_package(docs.sparkSession)
@@ -227,6 +235,6 @@ def packed_sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), joined.alias("token_ids"))
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, word_memory: int = WORD_MEMORY) -> DataFrame:
     """Tokenise and pack: a row per piece with its ``token_ids``, ``sequence_id`` and ``offset``."""
-    return pack_pieces(tokenized_pieces(docs, tokenizer_path, max_tokens, id_col=id_col, text_col=text_col), max_tokens)
+    return pack_pieces(tokenized_pieces(docs, tokenizer_path, max_tokens, word_memory=word_memory), max_tokens)
