@@ -39,7 +39,9 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's pieces with their token ids and places in sequences of 2,048 tokens."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # The workers have run the other stages before, so this one remembers fewer words.
+    return pack_documents(docs, path, word_memory=100_000)
 
 
 STAGES = [
