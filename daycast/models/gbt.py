@@ -134,15 +134,7 @@ def recursive_forecast(
         state = next_state(predict_fn(state).withColumnRenamed("yhat", "p"), k)
         if step % CHECKPOINT_EVERY == 0 and step < horizon:
             state = state.checkpoint(eager=True)
-    out = state.select(*k, "_t", F.posexplode("_preds").alias("_i", "raw"))
-    yhat = F.col("raw") if floor is None else F.greatest(F.col("raw"), F.lit(float(floor)))
-    return out.select(
-        *k,
-        (F.col("_i") + 1).cast("int").alias("step"),
-        F.date_add(F.col("_t"), (F.col("_i") + 1).cast("int")).alias("ds"),
-        F.col("raw").cast("double").alias("raw"),
-        yhat.cast("double").alias("yhat"),
-    )
+    return _forecast_rows(state, k, F.col("_preds"), floor)
 
 
 def model_predictor(model: GBTRegressionModel) -> Callable[[DataFrame], DataFrame]:
@@ -164,7 +156,6 @@ def linear_predictor(weights: dict[str, float], intercept: float = 0.0) -> Calla
     return run
 
 
-
 def linear_expression(weights: dict[str, float], intercept: float = 0.0) -> Callable[[dict[str, Column]], Column]:
     """The same fixed linear predictor over a mapping of feature expressions."""
 
@@ -190,6 +181,65 @@ def _aligned_features(hist: Column, day: Column) -> dict[str, Column]:
     return cols
 
 
+def _latest_values(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(K, _t, _hist)``: each series' last day and its latest 30 values, oldest
+    first; series with 30 days or fewer are left out."""
+    k = list(keys)
+    width = max(max(LAGS), max(WIDTHS))
+    w = (Window.partitionBy(*k) if k else Window.partitionBy(F.lit(0))).orderBy(F.col("ds").desc())
+    n_days = F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    tail = series.select(*k, "ds", F.col("y").cast("double").alias("y"), F.row_number().over(w).alias("_rd"), n_days.alias("_n"))
+    tail = tail.where((F.col("_rd") <= width) & (F.col("_n") > width))
+    return tail.groupBy(*k).agg(
+        F.max("ds").alias("_t"),
+        F.transform(F.array_sort(F.collect_list(F.struct("ds", "y"))), lambda s: s["y"]).alias("_hist"),
+    )
+
+
+def _forecast_rows(state: DataFrame, keys: Sequence[str], preds: Column, floor: float | None) -> DataFrame:
+    """``(K, step, ds, raw, yhat)`` from one row per series and its array of predictions."""
+    out = state.select(*keys, "_t", F.posexplode(preds).alias("_i", "raw"))
+    yhat = F.col("raw") if floor is None else F.greatest(F.col("raw"), F.lit(float(floor)))
+    return out.select(
+        *keys,
+        (F.col("_i") + 1).cast("int").alias("step"),
+        F.date_add(F.col("_t"), (F.col("_i") + 1).cast("int")).alias("ds"),
+        F.col("raw").cast("double").alias("raw"),
+        yhat.cast("double").alias("yhat"),
+    )
+
+
+def aligned_model_forecast(
+    series: DataFrame,
+    keys: Sequence[str],
+    predict_fn: Callable[[DataFrame], DataFrame],
+    horizon: int = HORIZON,
+    floor: float | None = 0.0,
+) -> DataFrame:
+    """The forecast of ``aligned_recursive_forecast`` with a fitted model.
+
+    A model scores rows, not expressions, so each step adds the features of its
+    day to one row per series, scores all series at once and appends the
+    unfloored prediction to their values.
+    """
+    if horizon < 1:
+        raise ValueError("horizon must be at least one day")
+    k = list(keys)
+    checkpoint_dir(series.sparkSession)
+    state = _latest_values(series, k).withColumn("_preds", F.array().cast("array<double>"))
+    kept = [*k, "_t"]
+    for step in range(1, horizon + 1):
+        feats = _aligned_features(F.col("_hist"), F.date_add(F.col("_t"), step))
+        rows = state.select(*kept, "_hist", "_preds", *[feats[f].cast("int" if f in CALENDAR else "double").alias(f) for f in FEATURES])
+        p = F.array(F.col("yhat").cast("double"))
+        state = predict_fn(rows).select(
+            *kept, F.concat(F.slice("_hist", 2, F.size("_hist") - 1), p).alias("_hist"), F.concat("_preds", p).alias("_preds")
+        )
+        if step % CHECKPOINT_EVERY == 0 and step < horizon:
+            state = state.checkpoint(eager=True)
+    return _forecast_rows(state, k, F.col("_preds"), floor)
+
+
 def aligned_recursive_forecast(
     series: DataFrame,
     keys: Sequence[str],
@@ -211,14 +261,7 @@ def aligned_recursive_forecast(
         raise ValueError("horizon must be at least one day")
     k = list(keys)
     width = max(max(LAGS), max(WIDTHS))
-    w = (Window.partitionBy(*k) if k else Window.partitionBy(F.lit(0))).orderBy(F.col("ds").desc())
-    n_days = F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    tail = series.select(*k, "ds", F.col("y").cast("double").alias("y"), F.row_number().over(w).alias("_rd"), n_days.alias("_n"))
-    tail = tail.where((F.col("_rd") <= width) & (F.col("_n") > width))
-    state = tail.groupBy(*k).agg(
-        F.max("ds").alias("_t"),
-        F.transform(F.array_sort(F.collect_list(F.struct("ds", "y"))), lambda s: s["y"]).alias("_hist"),
-    )
+    state = _latest_values(series, k)
 
     def step(acc: Column, h: Column) -> Column:
         feats = _aligned_features(acc["hist"], F.date_add(F.col("_t"), h))
@@ -230,12 +273,4 @@ def aligned_recursive_forecast(
 
     start = F.struct(F.col("_hist").alias("hist"), F.array().cast("array<double>").alias("preds"))
     run = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), start, step)
-    out = state.select(*k, "_t", F.posexplode(run["preds"]).alias("_i", "raw"))
-    yhat = F.col("raw") if floor is None else F.greatest(F.col("raw"), F.lit(float(floor)))
-    return out.select(
-        *k,
-        (F.col("_i") + 1).cast("int").alias("step"),
-        F.date_add(F.col("_t"), (F.col("_i") + 1).cast("int")).alias("ds"),
-        F.col("raw").cast("double").alias("raw"),
-        yhat.cast("double").alias("yhat"),
-    )
+    return _forecast_rows(state, k, run["preds"], floor)

@@ -9,16 +9,18 @@ group per series, rows sorted by day inside the group): the residual recursion
 is sequential in time, but series are independent, so Spark spreads them over
 executors and a group holds one row per day of one series.
 
-The fit minimises the conditional sum of squares with Levenberg-Marquardt steps
-on a numerical Jacobian; for long series this approaches the maximum-likelihood
-estimate.  Coefficients are kept inside (-1, 1), where the residual recursion
-stays finite.
+The fit maximises the exact Gaussian likelihood of ``w`` as a stationary process:
+what came before the series' start is estimated, not taken as 0.  A moving-average
+coefficient beyond 1 is as likely as its reciprocal, so -1 to 1 covers every model.
+Any of the four terms can be left out.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -29,8 +31,10 @@ from pyspark.sql import types as T
 from daycast.session import ship_package
 
 PERIOD = 7
-BOUND = 0.999
 PARAM_NAMES = ("phi", "theta", "seasonal_phi", "seasonal_theta")
+ALL_TERMS = (True, True, True, True)
+#: Coefficients from which the search for the most likely ones may start, and how many starts it follows.
+START_GRID, STARTS = (-0.9, -0.4, 0.0, 0.4, 0.9), 3
 
 
 def difference_seasonal(y: np.ndarray, period: int = PERIOD) -> np.ndarray:
@@ -56,54 +60,148 @@ def residuals(w: np.ndarray, params: Sequence[float], period: int = PERIOD) -> n
     return np.asarray(e[s + 1 :])
 
 
-def fit_css(y: np.ndarray, max_iter: int = 60, period: int = PERIOD) -> tuple[np.ndarray, float, str]:
-    """``(params, sigma2, status)``; status is 'ok' or 'failed'."""
+def _undo_moving_average(x: np.ndarray, coefficient: float, lag: int) -> np.ndarray:
+    """``e`` with ``(1 + coefficient B^lag) e = x``, by doubling the lag until it passes the end."""
+    factor = -coefficient
+    while lag < x.shape[-1] and abs(factor) > 1e-18:
+        x = np.concatenate([x[..., :lag], x[..., lag:] + factor * x[..., :-lag]], axis=-1)
+        factor, lag = factor * factor, 2 * lag
+    return x
+
+
+def _start_covariance(params: Sequence[float], period: int) -> np.ndarray:
+    """Covariance, for shocks of variance 1, of what the past adds to the first ``period + 1`` values."""
+    phi, theta, sphi, stheta = params
+    size = period + 2
+    move = np.eye(size, k=1)
+    move[0, 0] += phi
+    move[period - 1, 0] += sphi
+    move[period, 0] -= phi * sphi
+    shock = np.zeros(size)
+    shock[[0, 1, period, period + 1]] = 1.0, theta, stheta, theta * stheta
+    # The sum of all past shocks' effects, twice as many with each pass.
+    total, power = np.outer(shock, shock), move
+    for _ in range(60):
+        total = total + power @ total @ power.T
+        power = power @ power
+        if np.abs(power).max() < 1e-10:
+            break
+    return (move @ total @ move.T)[:-1, :-1]
+
+
+@dataclass
+class Likelihood:
+    """``deviance`` is -2 ln L at the best shock variance ``sigma2``; ``shocks`` are the estimated ones."""
+
+    deviance: float
+    sigma2: float
+    shocks: np.ndarray
+
+
+def likelihood(w: np.ndarray, params: Sequence[float], period: int = PERIOD) -> Likelihood:
+    """The exact Gaussian likelihood of the differenced series under the given coefficients."""
+    phi, theta, sphi, stheta = params
+    n, known = len(w), period + 1
+    rows = np.zeros((2, n))
+    rows[0] = w
+    rows[0, 1:] -= phi * w[:-1]
+    rows[0, period:] -= sphi * w[:-period]
+    rows[0, known:] += phi * sphi * w[:-known]
+    rows[1, 0] = 1.0
+    zero_start, response = _undo_moving_average(_undo_moving_average(rows, theta, 1), stheta, period)
+    effects = np.zeros((known, n))
+    for i in range(known):
+        effects[i, i:] = response[: n - i]
+    covariance = _start_covariance(params, period)
+    spread = np.eye(known) + covariance @ (effects @ effects.T)
+    start = np.linalg.solve(spread, covariance @ (effects @ zero_start))
+    square = float(zero_start @ zero_start - (effects @ zero_start) @ start)
+    sign, log_det = np.linalg.slogdet(spread)
+    if not (sign > 0 and square > 0 and np.isfinite(square)):
+        return Likelihood(np.inf, np.nan, zero_start)
+    deviance = n * (np.log(2 * np.pi * square / n) + 1) + log_det
+    return Likelihood(float(deviance), square / n, zero_start - start @ effects)
+
+
+def _minimise(f: Callable[[np.ndarray], float], x: np.ndarray, curvature: float) -> tuple[np.ndarray, float, bool]:
+    """Quasi-Newton descent from ``x``: the place found, its value and whether the descent came to an end."""
+    steps = np.eye(len(x)) * 1e-5
+
+    def slope(at: np.ndarray) -> np.ndarray:
+        return np.array([(f(at + d) - f(at - d)) / 2e-5 for d in steps])
+
+    value, grad, inverse = f(x), slope(x), np.eye(len(x)) / curvature
+    for _ in range(300):
+        step = -inverse @ grad
+        if not step @ grad < 0:
+            inverse = np.eye(len(x)) / curvature
+            step = -inverse @ grad
+        step /= max(1.0, float(np.abs(step).max()))
+        while not f(x + step) <= value + 1e-4 * (step @ grad):
+            step = step / 2
+            if np.abs(step).max() < 1e-9:
+                return x, value, bool(np.isfinite(value))
+        x, before = x + step, value
+        value, last = f(x), grad
+        grad = slope(x)
+        change = grad - last
+        if step @ change > 0:
+            keep = np.eye(len(x)) - np.outer(step, change) / (step @ change)
+            inverse = keep @ inverse @ keep.T + np.outer(step, step) / (step @ change)
+        if before - value < 1e-7:
+            return x, value, True
+    return x, value, False
+
+
+def fit(y: np.ndarray, terms: Sequence[bool] = ALL_TERMS, period: int = PERIOD) -> tuple[np.ndarray, Likelihood]:
+    """The most likely coefficients of the chosen ``terms`` (the others are 0) and their likelihood.
+
+    Raises ``ValueError`` when the series is too short or the search does not settle.  A series whose
+    differences are all 0 gets coefficients of 0 and a variance of 0.
+    """
     w = difference_seasonal(y, period)
     if len(w) < 2 * period + 4:
-        return np.full(4, np.nan), float("nan"), "failed"
-    if not np.any(w != 0):
-        return np.zeros(4), 0.0, "ok"
-    p = np.array([0.1, -0.1, 0.1, -0.5])
-    lam = 1e-2
-    r = residuals(w, p, period)
-    sse = float(r @ r)
-    if not math.isfinite(sse):
-        return np.full(4, np.nan), float("nan"), "failed"
-    for _ in range(max_iter):
-        jac = np.empty((len(r), 4))
-        for i in range(4):
-            step = 1e-6
-            q = p.copy()
-            q[i] += step
-            jac[:, i] = (residuals(w, q, period) - r) / step
-        jtj = jac.T @ jac
-        grad = jac.T @ r
-        improved = False
-        for _ in range(10):
-            delta = np.linalg.solve(jtj + lam * np.diag(np.diag(jtj) + 1e-12), -grad)
-            cand = np.clip(p + delta, -BOUND, BOUND)
-            rc = residuals(w, cand, period)
-            sc = float(rc @ rc)
-            if math.isfinite(sc) and sc < sse:
-                p, r, rel = cand, rc, (sse - sc) / max(sse, 1e-300)
-                sse = sc
-                lam = max(lam / 3, 1e-9)
-                improved = True
-                break
-            lam *= 4
-        if not improved or rel < 1e-10:
-            break
-    return p, sse / len(w), "ok"
-
-
-def forecast(y: np.ndarray, params: Sequence[float], steps: int, period: int = PERIOD) -> np.ndarray:
+        raise ValueError("the series is too short")
+    scale = float(np.sqrt(np.mean(w * w)))
+    # A trend with an exact weekly pattern leaves nothing but rounding.
+    if scale <= 1e-12 * float(np.abs(y).max()):
+        return np.zeros(4), Likelihood(-np.inf, 0.0, np.zeros(len(w)))
+    free = np.flatnonzero(terms)
+    regressive = free % 2 == 0
+
+    def coefficients(x: np.ndarray) -> np.ndarray:
+        params = np.zeros(4)
+        params[free] = np.where(regressive, np.tanh(x), np.sin(x))
+        return params
+
+    def deviance(x: np.ndarray) -> float:
+        return likelihood(w / scale, coefficients(x), period).deviance
+
+    best = np.zeros(0)
+    if len(free):
+        grid = np.array(list(product(START_GRID, repeat=len(free))))
+        grid = np.where(regressive, np.arctanh(grid), np.arcsin(grid))
+        starts = grid[np.argsort([deviance(x) for x in grid], kind="stable")[:STARTS]]
+        ends = [end for end in (_minimise(deviance, x, len(w)) for x in starts) if end[2]]
+        if not ends:
+            raise ValueError("the search for coefficients did not settle")
+        best = min(ends, key=lambda end: end[1])[0]
+    return coefficients(best), likelihood(w, coefficients(best), period)
+
+
+def forecast(
+    y: np.ndarray, params: Sequence[float], steps: int, period: int = PERIOD, zero_start: bool = False
+) -> np.ndarray:
     """Point forecasts for ``steps`` days after the end of ``y`` from one origin;
-    future shocks are 0 and forecasts feed later steps."""
+    future shocks are 0 and forecasts feed later steps.  Past shocks are estimated
+    with what came before the series, which ``zero_start`` takes as 0."""
     y = np.asarray(y, dtype=float)
     phi, theta, sphi, stheta = (float(p) for p in params)
     s = period
-    w = list(difference_seasonal(y, s))
-    e = list(residuals(np.asarray(w), params, s)) if w else []
+    w = difference_seasonal(y, s)
+    exact = not zero_start and len(w) > s + 1 and np.any(w != 0)
+    e = list(likelihood(w, params, s).shocks if exact else residuals(w, params, s))
+    w = list(w)
     pad = s + 1
     w = [0.0] * pad + w
     e = [0.0] * pad + e
@@ -150,14 +248,12 @@ def sarima_fit(train: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ds")
-        row = {c: pdf[c].iloc[0] for c in k}
+        row = {c: pdf[c].iloc[0] for c in k} | {"n_train": len(pdf), "status": "ok"}
         try:
-            params, sigma2, status = fit_css(pdf["y"].to_numpy(dtype=float))
-        except Exception:
-            params, sigma2, status = np.full(4, np.nan), float("nan"), "failed"
-        ok = status == "ok" and bool(np.all(np.isfinite(params)))
-        row.update({n: (float(v) if ok else None) for n, v in zip(PARAM_NAMES, params)})
-        row.update(sigma2=float(sigma2) if ok else None, n_train=len(pdf), status="ok" if ok else "failed")
+            params, found = fit(pdf["y"].to_numpy(dtype=float))
+            row |= dict(zip(PARAM_NAMES, params.tolist())) | {"sigma2": found.sigma2}
+        except (ValueError, np.linalg.LinAlgError):
+            row["status"] = "failed"
         return pd.DataFrame([row], columns=[f.name for f in schema.fields])
 
     return _grouped(train.select(*k, "ds", "y"), k, run, schema)
@@ -167,6 +263,7 @@ PRED_FIELDS = [
     T.StructField("ds", T.DateType()),
     T.StructField("y", T.DoubleType()),
     T.StructField("yhat", T.DoubleType()),
+    T.StructField("coefficients", T.ArrayType(T.DoubleType())),
 ]
 
 
@@ -175,8 +272,9 @@ def sarima_backtest(
 ) -> DataFrame:
     """Per series: fit on all but the last ``test_days`` rows (or use ``fixed``
     coefficients), forecast every test day from the end of train with no test
-    value used, unfloored.  Returns ``(K, ds, y, yhat, status)``; a series whose
-    fit fails gets one row with status 'failed' and NULL day."""
+    value used, unfloored.  Returns ``(K, ds, y, yhat, coefficients, status)``; a
+    series whose fit fails gets one row with status 'failed' and NULL day.  With
+    ``fixed`` coefficients, what came before the series is taken as 0."""
     k = list(keys)
     schema = T.StructType(_key_fields(series, k) + PRED_FIELDS + [T.StructField("status", T.StringType())])
     cols = [f.name for f in schema.fields]
@@ -190,18 +288,64 @@ def sarima_backtest(
             return pd.DataFrame([], columns=cols)
         train, test = y[:n_train], pdf.iloc[n_train:]
         try:
-            params = np.asarray(fixed, dtype=float) if fixed is not None else fit_css(train)[0]
-            if not np.all(np.isfinite(params)):
-                raise ValueError("fit failed")
-            yhat = forecast(train, params, len(test))
+            params = np.asarray(fixed, dtype=float) if fixed is not None else fit(train)[0]
+            yhat = forecast(train, params, len(test), zero_start=fixed is not None)
             if not np.all(np.isfinite(yhat)):
-                raise ValueError("forecast diverged")
-        except Exception:
-            return pd.DataFrame([{**base, "ds": None, "y": None, "yhat": None, "status": "failed"}], columns=cols)
+                raise ValueError("the forecast diverged")
+        except (ValueError, np.linalg.LinAlgError):
+            return pd.DataFrame([{**base, "status": "failed"}], columns=cols)
         out = pd.DataFrame({"ds": test["ds"].to_numpy(), "y": test["y"].to_numpy(dtype=float), "yhat": yhat})
         for c in k:
             out[c] = base[c]
+        out["coefficients"] = [params.tolist()] * len(out)
         out["status"] = "ok"
         return out[cols]
 
     return _grouped(series.select(*k, "ds", "y"), k, run, schema)
+
+
+def continue_series(series: DataFrame, keys: Sequence[str], steps: int) -> DataFrame:
+    """``(K, ds, yhat)``: the ``steps`` days after each series of ``(K, ds, y, coefficients)`` rows,
+    with the coefficients it carries and no new fit."""
+    k = list(keys)
+    schema = T.StructType(_key_fields(series, k) + [f for f in PRED_FIELDS if f.name in ("ds", "yhat")])
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        yhat = forecast(pdf["y"].to_numpy(dtype=float), pdf["coefficients"].iloc[0], steps)
+        days = [pdf["ds"].iloc[-1] + timedelta(days=step) for step in range(1, steps + 1)]
+        return pd.DataFrame({c: pdf[c].iloc[0] for c in k} | {"ds": days, "yhat": yhat})[[f.name for f in schema.fields]]
+
+    return _grouped(series.select(*k, "ds", "y", "coefficients"), k, run, schema)
+
+
+def order_search(series: DataFrame, keys: Sequence[str], test_days: int) -> DataFrame:
+    """``(K, ar, ma, seasonal_ar, seasonal_ma, aic, mae)`` for all 16 choices of terms per series.
+
+    Each choice is fitted on all but the last ``test_days`` days and scored on those.  A fit that
+    fails has no ``aic`` and no ``mae``.  Every series and choice is a group of its own.
+    """
+    terms = ["ar", "ma", "seasonal_ar", "seasonal_ma"]
+    choices = series.select(*keys, "ds", "y")
+    for term in terms:
+        choices = choices.withColumn(term, F.explode(F.array(F.lit(0), F.lit(1))))
+    k = [*keys, *terms]
+    measures = [T.StructField("aic", T.DoubleType()), T.StructField("mae", T.DoubleType())]
+    schema = T.StructType(_key_fields(choices, k) + measures)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        row = {c: pdf[c].iloc[0] for c in k}
+        y = pdf["y"].to_numpy(dtype=float)
+        train, test = y[:-test_days], y[-test_days:]
+        chosen = [bool(row[term]) for term in terms]
+        try:
+            params, found = fit(train, chosen)
+            if np.isfinite(found.deviance):
+                row["aic"] = found.deviance + 2 * (sum(chosen) + 1)
+                row["mae"] = float(np.mean(np.abs(test - forecast(train, params, len(test)))))
+        except (ValueError, np.linalg.LinAlgError):
+            pass
+        return pd.DataFrame([row], columns=[f.name for f in schema.fields])
+
+    return _grouped(choices, k, run, schema)

@@ -70,7 +70,7 @@ def ok_series(series: DataFrame, status: DataFrame, keys: Sequence[str] = ()) ->
 
 
 def sarima_predictions(series: DataFrame, keys: Sequence[str] = (), test_days: int = TEST_DAYS) -> DataFrame:
-    """``(K, ds, y, yhat, status)``: the seasonal model's holdout forecast from one
+    """``(K, ds, y, yhat, coefficients, status)``: the seasonal model's holdout forecast from one
     origin per series; a failed fit gives one row with status 'failed'."""
     return sarima.sarima_backtest(series, keys, test_days)
 
@@ -126,25 +126,33 @@ def backtest_metrics(
     return flagged.withColumn("is_winner", F.when(both_ok, F.col("is_winner")))
 
 
-def backtest(series: DataFrame, keys: Sequence[str] = (), test_days: int = TEST_DAYS, min_days: int = MIN_DAYS, **tree_params):
+def backtest(
+    series: DataFrame,
+    keys: Sequence[str] = (),
+    test_days: int = TEST_DAYS,
+    min_days: int = MIN_DAYS,
+    seasonal_test_days: int | None = None,
+    **tree_params,
+):
     """Run both models over every series: ``(metrics, predictions, model)``.
 
-    ``predictions`` is ``(K, model, ds, y, yhat)`` for the 'ok' fits and
-    ``model`` the pooled tree model (``None`` when no series is 'ok').  An error
+    ``predictions`` is ``(K, model, ds, y, yhat, coefficients)`` for the 'ok' fits,
+    with coefficients for the seasonal model only, which may have a holdout of its
+    own length (``seasonal_test_days``).  ``model`` is the pooled tree model (``None`` when no series is 'ok').  An error
     of the tree fit is an error of the job, not a failed series.
     """
     k = list(keys)
     status = series_status(series, k, test_days, min_days)
     ready = ok_series(series.select(*k, "ds", "y"), status, k)
     # Both are read more than once below; writing them keeps each fit to one run.
-    s_preds = write_table(sarima_predictions(ready, k, test_days), "sarima_predictions")
+    s_preds = write_table(sarima_predictions(ready, k, seasonal_test_days or test_days), "sarima_predictions")
     features = write_table(labelled_feature_matrix(ready, k, test_days), "backtest_features")
     model, t_preds = None, None
     if features.where(F.col("split") == "train").limit(1).count() > 0:
         model = train_trees(features, **tree_params)
         t_preds = tree_predictions(model, features, k)
     metrics = backtest_metrics(status, s_preds, t_preds, k)
-    preds = s_preds.where(F.col("status") == "ok").select(*k, F.lit(SARIMA).alias("model"), "ds", "y", "yhat")
+    preds = s_preds.where(F.col("status") == "ok").select(*k, F.lit(SARIMA).alias("model"), "ds", "y", "yhat", "coefficients")
     if t_preds is not None:
-        preds = preds.unionByName(t_preds.select(*k, F.lit(TREES).alias("model"), "ds", "y", "yhat"))
+        preds = preds.unionByName(t_preds.select(*k, F.lit(TREES).alias("model"), "ds", "y", "yhat"), allowMissingColumns=True)
     return metrics, preds, model

@@ -59,7 +59,7 @@ def input_mark(spark: SparkSession, data_dir: str, table: str) -> int:
     return files.distinct().agg(F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()[0]
 
 
-def _run_backtest(spark: SparkSession, data_dir: str, kind: str) -> BacktestRun:
+def run_backtest(spark: SparkSession, data_dir: str, kind: str) -> BacktestRun:
     """The backtest of one kind of series ('sales', 'segment_region' or 'store'),
     run once per session and tables."""
     table = "till_reports" if kind == "store" else "order_lines"
@@ -127,7 +127,7 @@ def sarima_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def gbt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of the pooled tree model trained on every store's train rows: its
     settings, the rows it saw and its error on them."""
-    run = _run_backtest(spark, data_dir, "store")
+    run = run_backtest(spark, data_dir, "store")
     features = feat.labelled_feature_matrix(bt.ok_series(run.series, bt.series_status(run.series, STORE), STORE), STORE)
     train = features.where(F.col("split") == "train")
     if run.model is None:
@@ -148,13 +148,13 @@ def gbt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gbt_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled trees' one-step prediction of every holdout row, from actual lags."""
-    run = _run_backtest(spark, data_dir, "store")
+    run = run_backtest(spark, data_dir, "store")
     return run.predictions.where(F.col("model") == TREES).select("store_id", "ds", "y", "yhat")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve features ranked by the pooled trees' importance, with their family."""
-    run = _run_backtest(spark, data_dir, "store")
+    run = run_backtest(spark, data_dir, "store")
     schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType())])
     rows = gbt.importances(run.model) if run.model is not None else [(f, None) for f in feat.FEATURES]
     out = spark.createDataFrame(rows, schema)
@@ -162,7 +162,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("feature", "importance", family.alias("family")).orderBy("importance", "feature")
 
 
-def _last_feature_rows(features: DataFrame, keys) -> DataFrame:
+def last_feature_rows(features: DataFrame, keys) -> DataFrame:
     k = list(keys)
     w = (Window.partitionBy(*k) if k else Window.partitionBy(F.lit(0))).orderBy(F.col("ds").desc())
     return features.withColumn("_last", F.row_number().over(w)).where(F.col("_last") == 1).drop("_last")
@@ -174,7 +174,7 @@ def recursive_forecast_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     trailing means stay frozen."""
     features = feat.labelled_feature_matrix(stores.store_series(spark, data_dir), STORE)
     predictor = gbt.linear_predictor(STAND_IN_WEIGHTS, STAND_IN_INTERCEPT)
-    out = gbt.recursive_forecast(_last_feature_rows(features, STORE), STORE, predictor, HORIZON)
+    out = gbt.recursive_forecast(last_feature_rows(features, STORE), STORE, predictor, HORIZON)
     return out.select("store_id", "step", "ds", "yhat")
 
 
@@ -192,11 +192,11 @@ def recursive_forecast_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models backtested over every store's 90-day holdout, with a status per
     store and model and one winner per store when both are 'ok'."""
-    run = _run_backtest(spark, data_dir, "store")
+    run = run_backtest(spark, data_dir, "store")
     return run.metrics.select("store_id", "model", "status", "mae", "rmse", "is_winner")
 
 
-def _tree_forecast(run: BacktestRun, horizon: int = HORIZON) -> DataFrame:
+def tree_forecast(run: BacktestRun, horizon: int = HORIZON) -> DataFrame:
     k = list(run.keys)
     spark = run.series.sparkSession
     schema_cols = [*k, "step", "ds", "yhat"]
@@ -211,18 +211,18 @@ def _tree_forecast(run: BacktestRun, horizon: int = HORIZON) -> DataFrame:
         # One series: its metrics table has one row per model.
         series = run.series if ok.count() > 0 else run.series.limit(0)
     features = feat.labelled_feature_matrix(series, k)
-    out = gbt.recursive_forecast(_last_feature_rows(features, k), k, gbt.model_predictor(run.model), horizon)
+    out = gbt.recursive_forecast(last_feature_rows(features, k), k, gbt.model_predictor(run.model), horizon)
     return out.select(*schema_cols)
 
 
 def store_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-day recursive tree forecast of every store whose tree model is 'ok',
     written as a table."""
-    run = _run_backtest(spark, data_dir, "store")
-    return write_table(_tree_forecast(run), "store_forecast")
+    run = run_backtest(spark, data_dir, "store")
+    return write_table(tree_forecast(run), "store_forecast")
 
 
-def _kpis(series: DataFrame, keys, metrics: DataFrame, forecast: DataFrame) -> DataFrame:
+def kpi_rows(series: DataFrame, keys, metrics: DataFrame, forecast: DataFrame) -> DataFrame:
     k = list(keys)
     totals = prof.sales_kpis(series, k).select(*k, "total_sales", "avg_daily")
     peak = prof.peak_month(series, k).select(*k, F.col("month").cast("int").alias("peak_month"))
@@ -239,14 +239,14 @@ def _kpis(series: DataFrame, keys, metrics: DataFrame, forecast: DataFrame) -> D
 
 def store_full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline KPI row with labels for every store."""
-    run = _run_backtest(spark, data_dir, "store")
-    fc = write_table(_tree_forecast(run), "store_forecast")
-    return _kpis(run.series, STORE, run.metrics, fc)
+    run = run_backtest(spark, data_dir, "store")
+    fc = write_table(tree_forecast(run), "store_forecast")
+    return kpi_rows(run.series, STORE, run.metrics, fc)
 
 
 def store_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region and model: stores where it is 'ok', stores it wins and its mean MAE."""
-    run = _run_backtest(spark, data_dir, "store")
+    run = run_backtest(spark, data_dir, "store")
     regions = stores.store_region(spark, data_dir).select("store_id", "region")
     joined = run.metrics.join(regions, "store_id", "left")
     ok = F.col("status") == "ok"
@@ -262,7 +262,7 @@ def store_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models over the prepared series' 90-day holdout, winner by MAE."""
-    run = _run_backtest(spark, data_dir, "sales")
+    run = run_backtest(spark, data_dir, "sales")
     return run.metrics.select("model", "n_test", "mae", "rmse", "is_winner")
 
 
@@ -271,22 +271,22 @@ def future_sales_forecast(spark: SparkSession, data_dir: str, horizon: int = HOR
     backtest's tree model, each prediction fed back as a lag; written as a table."""
     if not 7 <= horizon <= 60:
         raise ValueError("horizon must be between 7 and 60 days")
-    run = _run_backtest(spark, data_dir, "sales")
-    return write_table(_tree_forecast(run, horizon).select("step", "ds", "yhat"), "sales_forecast")
+    run = run_backtest(spark, data_dir, "sales")
+    return write_table(tree_forecast(run, horizon).select("step", "ds", "yhat"), "sales_forecast")
 
 
 def full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """One KPI row with labels for the prepared series, written as a table with
     the backtest metrics and the forecast beside it."""
-    run = _run_backtest(spark, data_dir, "sales")
+    run = run_backtest(spark, data_dir, "sales")
     fc = future_sales_forecast(spark, data_dir)
-    return write_table(_kpis(run.series, (), run.metrics, fc), "sales_kpis")
+    return write_table(kpi_rows(run.series, (), run.metrics, fc), "sales_kpis")
 
 
 def segment_region_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models for every segment-region series, with a status per series and
     model and one winner per series when both are 'ok'."""
-    run = _run_backtest(spark, data_dir, "segment_region")
+    run = run_backtest(spark, data_dir, "segment_region")
     return run.metrics.select("segment", "region", "model", "status", "mae", "rmse", "is_winner")
 
 
@@ -304,7 +304,7 @@ def _pooled_tree_forecast(series: DataFrame, keys, status: DataFrame, name: str,
         return None, None, None
     model = bt.train_trees(features)
     preds = bt.tree_predictions(model, features, k)
-    fc = gbt.recursive_forecast(_last_feature_rows(features, k), k, gbt.model_predictor(model), horizon)
+    fc = gbt.recursive_forecast(last_feature_rows(features, k), k, gbt.model_predictor(model), horizon)
     return model, preds, fc
 
 
@@ -381,4 +381,4 @@ def holdout_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_tree_model(spark: SparkSession, data_dir: str) -> GBTRegressionModel | None:
     """The tree model of the sales backtest (fitted on train days only)."""
-    return _run_backtest(spark, data_dir, "sales").model
+    return run_backtest(spark, data_dir, "sales").model

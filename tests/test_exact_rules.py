@@ -74,9 +74,9 @@ def test_load_delay_follows_the_wall_clock(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def test_export_files_with_columns_in_different_orders_fail(spark, tmp_path):
+def test_export_files_with_columns_in_different_orders(spark, tmp_path):
     (tmp_path / "a.csv").write_text("order_date,segment,region,sales\n01-02-2021,Trade,Lakeshore,1.5\n")
     assert read_order_export(spark, str(tmp_path)).first()["region"] == "Lakeshore"
     (tmp_path / "b.csv").write_text("order_date,region,segment,sales\n01-02-2021,Lakeshore,Trade,1.5\n")
-    with pytest.raises(Exception):
-        read_order_export(spark, str(tmp_path)).collect()
+    rows = read_order_export(spark, str(tmp_path)).collect()
+    assert [(row["segment"], row["region"], row["sales"]) for row in rows] == [("Trade", "Lakeshore", 1.5)] * 2

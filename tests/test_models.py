@@ -80,6 +80,39 @@ def test_seasonal_fit_continues_trend_plus_weekly_pattern(spark):
         assert r.yhat == pytest.approx(r.y, rel=1e-9, abs=1e-6)
 
 
+def _direct_deviance(w: np.ndarray, params) -> float:
+    """-2 ln L from the full covariance matrix of the series, at the best variance."""
+    phi, theta, sphi, stheta = params
+    weights = np.zeros(4000)
+    for i in range(len(weights)):
+        weights[i] = {0: 1.0, 1: theta, 7: stheta, 8: theta * stheta}.get(i, 0.0)
+        for lag, share in ((1, phi), (7, sphi), (8, -phi * sphi)):
+            weights[i] += share * weights[i - lag] if i >= lag else 0.0
+    n = len(w)
+    by_lag = np.array([weights[: len(weights) - lag] @ weights[lag:] for lag in range(n)])
+    covariance = by_lag[np.abs(np.subtract.outer(np.arange(n), np.arange(n)))]
+    square = w @ np.linalg.solve(covariance, w)
+    return n * (np.log(2 * np.pi * square / n) + 1) + np.linalg.slogdet(covariance)[1]
+
+
+@pytest.mark.parametrize("params", [(0, 0, 0, 0), (0.5, 0.3, 0.3, -0.6), (-0.7, 0.9, 0.8, -1.0), (0.2, -1.0, 0.1, -1.0)])
+def test_likelihood_is_that_of_the_full_covariance(params):
+    w = np.random.default_rng(8).normal(size=40)
+    assert sarima.likelihood(w, params).deviance == pytest.approx(_direct_deviance(w, params), abs=1e-6)
+
+
+def test_seasonal_fit_recovers_known_coefficients():
+    phi, theta, sphi, stheta = params = (0.6, 0.3, 0.3, -0.8)
+    e = np.random.default_rng(9).normal(size=3500)
+    w, y = np.zeros(3500), np.full(3500, 1000.0)
+    for t in range(8, 3500):
+        w[t] = phi * w[t - 1] + sphi * w[t - 7] - phi * sphi * w[t - 8]
+        w[t] += e[t] + theta * e[t - 1] + stheta * e[t - 7] + theta * stheta * e[t - 8]
+        y[t] = w[t] + y[t - 1] + y[t - 7] - y[t - 8]
+    found, best = sarima.fit(y[500:])
+    assert found == pytest.approx(params, abs=0.08) and best.sigma2 == pytest.approx(1, abs=0.1)
+
+
 def test_failed_fit_never_fails_the_job(spark):
     got = sarima.sarima_fit(_series(spark, {1: [1.0, 2.0, 3.0], 2: _weekly(120, 4)}), ("store_id",))
     status = {r.store_id: r.status for r in got.collect()}
