@@ -11,6 +11,8 @@ _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re
 _NAME_WORD = re.compile(r"[a-z]+")
 #: Elements whose content is never text of the page.
 HIDDEN = frozenset("script style noscript template title textarea select option svg iframe object head".split())
+#: Elements that can stand in a head; any other, or text, ends a head that was left open.
+IN_HEAD = frozenset("head base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements inside a line of text; all others end a block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -21,7 +23,8 @@ def blocks(html: str) -> list[tuple[str, tuple[str, ...], float]]:
 
     The path names the open elements, each followed by the words of its class, id and role.  White
     space becomes single spaces and character references are decoded.  An element that is never
-    closed lasts until one around it closes, and a new paragraph closes an open one.
+    closed lasts until one around it closes, and a new paragraph closes an open one.  A head ends at
+    the first thing that cannot stand in it.
     """
     found: list[tuple[str, tuple[str, ...], float]] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
@@ -40,6 +43,10 @@ def blocks(html: str) -> list[tuple[str, tuple[str, ...], float]]:
     while at < len(html):
         markup = _MARKUP.search(html, at)
         end = markup.start() if markup else len(html)
+        # What begins with '<' here is a broken tag, not text.
+        if stack and stack[-1][0] == "head" and (html[at:end].strip() or "<")[0] != "<":
+            stack.pop()
+            hidden = any(open_name in HIDDEN for open_name, _ in stack)
         if end > at and not hidden:
             parts.append(html[at:end])
             linked += (end - at) * in_link
@@ -62,6 +69,9 @@ def blocks(html: str) -> list[tuple[str, tuple[str, ...], float]]:
                 while stack.pop()[0] != name:
                     pass
         elif name not in VOID and not attributes.endswith("/"):
+            if name == "body" or (name not in IN_HEAD and stack and stack[-1][0] == "head"):
+                while any(open_name == "head" for open_name, _ in stack):
+                    stack.pop()
             if name in ("script", "style", "textarea", "title"):
                 close = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
                 at = close.end() if close else len(html)

@@ -154,3 +154,9 @@ def test_blocks_of_broken_markup():
     assert [text for text, *_ in blocks("<p>a<b>b<p>c<br>d<div>e</span></div><!-- x <p> -->f <")] == ["ab", "c d", "e", "f <"]
     assert blocks('<p title="a>b">x</p>')[0][0] == "x"
     assert blocks("<script>never closed") == []
+
+
+def test_a_head_left_open_ends_where_the_page_begins():
+    head = "<html><head><meta charset=utf-8><title>T</title><style>p{}</style>"
+    for page in ("<body><p>Some text</p></body></html>", "<div><p>Some text</p></div>", "Some text", "<b>Some</b> text"):
+        assert [text for text, *_ in blocks(head + page)] == ["Some text"]
