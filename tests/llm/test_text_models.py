@@ -137,6 +137,23 @@ def test_benchmark_items_with_other_values(spark):
     assert find_benchmark_items(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_items_with_added_words_and_longer_names(spark):
+    question = "Tom has 12 apples and buys 7 more at the market for 3 dollars each, how many apples does Tom have now?"
+    texts = [
+        question.replace("Tom has", "Tom now has"),
+        question.replace("Tom", "Mary Ann"),
+        question.replace("more at", "more of them at"),
+        "A Short Quiz " + question,
+        question.replace("Tom has", "Mary Ann has"),  # one name became two
+    ]
+    docs = spark.createDataFrame([(i, text, None, None) for i, text in enumerate(texts)], SCHEMA)
+    found = find_benchmark_items(docs, spark.createDataFrame([(1, question)], "item_id long, text string")).collect()
+    assert {row["doc_id"]: row["changed_slots"] for row in found} == {0: 0, 1: 1, 2: 0, 3: 0} and len(found) == 4
+    assert {row["doc_id"]: row["position"] for row in found}[3] == 3
+    numbers = spark.createDataFrame([(1, "3 5 7 9")], "item_id long, text string")
+    assert find_benchmark_items(spark.createDataFrame([(1, "1 2 3 5 7 9", None, None)], SCHEMA), numbers).count() == 3
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><div class="cookie-banner">We use cookies.</div>
 <ul class="menu"><li><a href=1>Home</a></li><li><a href=2>News</a></li></ul><div class="post"><h1>The &eacute;vent</h1>
 <p>First   paragraph of <i>the</i> story, with &amp; some words.<p>Second&nbsp;paragraph of the story goes on.</div>
