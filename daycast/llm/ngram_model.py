@@ -22,7 +22,7 @@ from daycast.llm import elias_fano
 from daycast.session import new_table_path, ship_package
 
 #: Longest n-gram, and the count that absolute discounting takes from each.
-ORDER, DISCOUNT = 2, 0.75
+ORDER, DISCOUNT = 3, 0.75
 #: A byte holds the logarithm of a probability in steps of 1 / STEPS, down to 255 steps.
 STEPS = 28
 #: Characters of text that a task works on at once.

@@ -92,6 +92,13 @@ def test_model_scores(spark):
     assert all(row["score"] == 0 and row["base_score"] == 0 for row in nothing)
 
 
+def test_scores_depend_on_two_words_before(spark):
+    learned = spark.createDataFrame([(i, "a b c" if i % 2 else "x b d", None, None) for i in range(10)], SCHEMA)
+    asked = spark.createDataFrame([(1, "a b c", None, None), (2, "a b d", None, None)], SCHEMA)
+    scores = {row["doc_id"]: row["score"] for row in score_texts(asked, train(learned)).collect()}
+    assert scores[1] > scores[2] + 0.3
+
+
 ENGLISH = "the quick brown fox jumps over the lazy dog and then it runs through the forest with the others".split()
 GERMAN = "der schnelle braune fuchs springt über den faulen hund und dann läuft er durch den wald mit den anderen".split()
 
