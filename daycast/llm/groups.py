@@ -6,13 +6,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daycast.session import write_table
 
 #: Rows of at most three numbers that may be broadcast: about 50 MB.
 BROADCAST_ROWS = 1_000_000
+#: Rows of one group that a task compares with each other, half from either block.
+BLOCK = 5_000
 
 
 def join_counted(rows: DataFrame, few: DataFrame, on: str, how: str = "inner") -> DataFrame:
@@ -50,6 +52,19 @@ def release_memory() -> None:
     pa.default_memory_pool().release_unused()
 
 
+def in_blocks(rows: DataFrame, group: Column, members: Column, row: str) -> DataFrame:
+    """Rows with a ``cell`` to group by, such that every two rows of a group meet in one.
+
+    A group of up to ``BLOCK`` rows is a cell.  A larger one is cut into blocks by a hash of ``row``,
+    and each pair of blocks becomes a cell, so that many tasks share its pairs.
+    """
+    blocks = F.when(members <= BLOCK, 1).otherwise(F.ceil(members * 2 / BLOCK)).cast("int")
+    rows = rows.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64(row, F.lit(1)), "blocks").cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cell = F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other"))
+    return rows.withColumn("cell", cell).drop("blocks", "block", "other")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``edges (a, b)``; the component is its smallest node.
 
@@ -60,13 +75,10 @@ def components(edges: DataFrame) -> DataFrame:
     stars = write_table(edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     mark = _mark(stars)
     while True:
-        both = stars.union(stars.select("b", "a"))
-        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.join(smallest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         # A node that is its own smallest keeps its larger neighbours; others hand theirs on.
-        large = large.filter("a <> b").distinct()
-        lows = large.groupBy("a").agg(F.min("b").alias("low"))
-        handed = large.join(lows, "a")
+        told = _with_lowest(stars.union(stars.select("b", "a"))).filter("b > a")
+        large = write_table(told.select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct(), "links")
+        handed = _with_lowest(large)
         small = handed.select("a", F.col("low").alias("b")).union(handed.select(F.col("b").alias("a"), F.col("low").alias("b")))
         stars = write_table(small.filter("a <> b").distinct(), "links")
         before, mark = mark, _mark(stars)
@@ -76,5 +88,14 @@ def components(edges: DataFrame) -> DataFrame:
             )
 
 
+def _with_lowest(links: DataFrame) -> DataFrame:
+    """Links with the smallest neighbour of ``a`` as ``low``.
+
+    The smallest neighbours are stored first.  The join then reads nothing but plain exchanges, and
+    adaptive execution can split the links of a node that has very many.
+    """
+    return links.join(write_table(links.groupBy("a").agg(F.min("b").alias("low")), "lowest"), "a")
+
+
 def _mark(stars: DataFrame) -> tuple:
     return tuple(stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())

@@ -19,19 +19,17 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from daycast.llm.groups import components, join_counted, release_memory, whole_groups
+from daycast.llm.groups import components, in_blocks, join_counted, release_memory, whole_groups
 from daycast.session import ship_package, write_table
 
 #: Coordinates of a signature.
 COORDINATES = 32
 #: Chance to miss a pair that is exactly at the threshold.
 MISS = 1e-7
-#: Rows of a posting list or family that one group of a task may hold, half from either block.
-BLOCK = 5_000
 
 
 def least_matches(similarity: float, coordinates: int = COORDINATES, miss: float = MISS) -> int:
@@ -98,15 +96,6 @@ def _signed(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, lists array<long>")
 
 
-def _in_blocks(rows: DataFrame, group: Column, members: Column, row: str) -> DataFrame:
-    """Rows with a ``cell`` to group by; oversized groups become one cell per pair of blocks."""
-    blocks = F.when(members <= BLOCK, 1).otherwise(F.ceil(members * 2 / BLOCK)).cast("int")
-    rows = rows.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64(row, F.lit(1)), "blocks").cast("int"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cell = F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other"))
-    return rows.withColumn("cell", cell).drop("blocks", "block", "other")
-
-
 def _reach(size: int, near: callable) -> Iterator[tuple[int, np.ndarray]]:
     """Links that join each connected part of ``size`` rows; ``near(i, rest)`` says who is near i."""
     rest = np.arange(size)
@@ -167,7 +156,7 @@ def _families(signed: DataFrame, least: int) -> DataFrame:
     # Lists with one member come first in rarity and find nobody; they count towards the prefix.
     rarest = F.slice("own", F.lit(1), F.size("own") - least + 1)
     rows = own.select("doc_id", F.col("own.list").alias("lists"), F.explode(rarest).alias("at"))
-    cells = _in_blocks(rows, F.col("at.list"), F.col("at.members"), "doc_id").select("cell", "doc_id", "lists")
+    cells = in_blocks(rows, F.col("at.list"), F.col("at.members"), "doc_id").select("cell", "doc_id", "lists")
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "cell"):
@@ -191,7 +180,7 @@ def _confirmed(docs: DataFrame, families: DataFrame, words: int, percent: int) -
     sizes = families.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     members = write_table(families.join(sizes, "component").withColumnRenamed("node", "doc_id"), "family_members")
     texts = join_counted(docs, members, "doc_id").select("doc_id", "text", "component", "members")
-    cells = _in_blocks(texts, F.col("component"), F.col("members"), "doc_id").select("cell", "doc_id", "text")
+    cells = in_blocks(texts, F.col("component"), F.col("members"), "doc_id").select("cell", "doc_id", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "cell"):
@@ -204,37 +193,6 @@ def _confirmed(docs: DataFrame, families: DataFrame, words: int, percent: int) -
                 links += [(start, i, found) for i, found in _reach(end - start, near)]
             yield _edges(table["doc_id"].to_numpy(), links)
 
-    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(join, "a long, b long")
-
-
-def _confirmed(docs: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
-    """``a, b`` links between family members whose full sets are similar enough."""
-    sizes = families.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    members = write_table(families.join(sizes, "component").withColumnRenamed("node", "doc_id"), "family_members")
-    texts = join_counted(docs, members, "doc_id").select("doc_id", "text", "component", "members")
-    cells = _in_blocks(texts, F.col("component"), F.col("members"), "doc_id").select("cell", "doc_id", "text")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in whole_groups(batches, "cell"):
-            links = []
-            for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                if end - start < 2:
-                    continue
-                hashes, sizes = shingle_sets(table["text"].slice(start, end - start).to_pylist(), words)
-                _, codes = np.unique(hashes, return_inverse=True)
-                ends = np.cumsum(sizes)
-                in_row = np.zeros(int(codes.max(initial=0)) + 1, bool)
-
-                def near(i: int, rest: np.ndarray) -> np.ndarray:
-                    in_row[:] = False
-                    in_row[codes[ends[i] - sizes[i] : ends[i]]] = True
-                    upto = np.concatenate([[0], np.cumsum(in_row[codes])])
-                    both = upto[ends[rest]] - upto[ends[rest] - sizes[rest]]
-                    return 100 * both >= percent * (sizes[rest] + sizes[i] - both)
-
-                links += [(start, i, found) for i, found in _reach(end - start, near)]
-            yield _edges(table["doc_id"].to_numpy(), links)
-
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long")
 
 

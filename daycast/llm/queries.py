@@ -17,6 +17,7 @@ from daycast.llm.ngram_model import score_texts, train
 from daycast.llm.packing import pack_pieces, tokenized_pieces
 from daycast.llm.passages import repeated_passages
 from daycast.llm.sharding import assign_shards
+from daycast.llm.simhash import simhash_groups
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -66,6 +67,11 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates(_table(spark, sf_dir, "documents"), words=2, percent=80)
 
 
+def fingerprint_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's fingerprint and its group of texts with nearly the same one."""
+    return simhash_groups(_table(spark, sf_dir, "documents"), words=3, radius=3)
+
+
 def licence_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licence families found in each document."""
     return find_licences(_table(spark, sf_dir, "documents"))
