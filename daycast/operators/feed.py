@@ -18,6 +18,7 @@ from daycast.functions.dates import wall_clock_micros
 from daycast.functions.money import money_sum
 
 LINE_FIELDS = ("event_id", "version", "op", "order_ts", "region", "segment", "product_id", "sales")
+LIVE_FIELDS = ("line_key", "event_id", "version", "order_ts", "region", "segment", "product_id", "sales")
 # A load more than this long after the order counts as late.
 LATE_AFTER_SECONDS = 24 * 3600
 
@@ -31,9 +32,7 @@ def current_events(feed: DataFrame) -> DataFrame:
 def live_lines(feed: DataFrame) -> DataFrame:
     """Current state of every live order line: its current event unless that is a delete."""
     cur = current_events(feed)
-    return cur.where(F.col("op") != "D").select(
-        "line_key", "event_id", "version", "order_ts", "region", "segment", "product_id", "sales"
-    )
+    return cur.where(F.col("op") != "D").select(*LIVE_FIELDS)
 
 
 def delay_seconds(loaded_at: Column, order_ts: Column) -> Column:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from daycast.operators import feed as fd
 from daycast.operators import prepare as prep
 from daycast.plans import sales
-from daycast.session import write_table
+from daycast.session import new_table_path, write_table
+from daycast.sources.day_table import DayTable, merge_newest, refresh
 from daycast.sources.tables import read_order_feed, table_path
 
 FEED_COLUMNS = ("event_id", "batch_id", "loaded_at", "op", "line_key", "version", "order_ts", "region", "segment", "product_id", "sales")
@@ -19,11 +20,27 @@ def order_feed(spark: SparkSession, data_dir: str, columns=FEED_COLUMNS) -> Data
     return read_order_feed(spark, table_path(data_dir, "order_feed"), columns)
 
 
+def merge_feed_lines(spark: SparkSession, feed: DataFrame, lines_dir: str) -> DayTable:
+    """Merge change events into the stored table of order lines, one row per ``line_key``.
+
+    Cancelled lines stay in the table as their delete event, so that an earlier version that comes
+    late does not bring them back.
+    """
+    table = DayTable(spark, lines_dir)
+    changes = feed.select("line_key", *fd.LINE_FIELDS, F.to_date("order_ts").alias("ds"))
+    merge_newest(table, changes, ["line_key"], ["version", "event_id"])
+    return table
+
+
 def feed_latest_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Current state of every live order line, written as a table keyed by line_key;
-    cancelled lines are left out."""
-    lines = fd.live_lines(order_feed(spark, data_dir))
-    return write_table(lines, "current_lines", out_dir)
+    """Current state of every live order line, after merging the feed into the table of current lines.
+
+    The table lies in ``out_dir``; only the days that the feed changes are written again.  Without
+    ``out_dir`` a new table is made.  Cancelled lines are left out of the result.
+    """
+    table = merge_feed_lines(spark, order_feed(spark, data_dir), f"{out_dir or new_table_path(spark, 'feed')}/current_lines")
+    rows = table.read()
+    return fd.live_lines(order_feed(spark, data_dir)) if rows is None else rows.where("op <> 'D'").select(*fd.LIVE_FIELDS)
 
 
 def feed_quality_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,15 +68,30 @@ def feed_watermarked_region_totals(spark: SparkSession, data_dir: str, delay_day
 def merge_feed_into_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The prepared daily series extended with the live feed days.
 
-    Raw daily totals of the order lines and of the live feed lines are merged by
-    day (sums add on shared days) into a stored raw table; the combined series
-    is then zero-filled over its whole span and capped again over all its days.
-    The result depends only on the current lines, so merging the same feed twice
-    changes nothing.
+    A stored table keeps for each day the total of the order history, summed when the table is made,
+    and that of the live feed lines.  The feed is merged into the current lines; only days whose lines
+    changed get a new total.  Both totals of a day add up; the series is then zero-filled over its
+    whole span and capped again over all its days.  Merging the same feed again changes nothing.
     """
-    history = prep.daily_totals(prep.dated_lines(sales.order_lines(spark, data_dir)), "sales").select("ds", "y")
-    live = fd.live_daily_sales(fd.live_lines(order_feed(spark, data_dir)))
-    merged = history.unionByName(live).groupBy("ds").agg(F.sum("y").alias("y"))
-    raw = write_table(merged, "merged_daily_raw", out_dir)
-    filled = prep.fill_gaps(raw)
-    return write_table(prep.cap_outliers(filled.select("ds", "y")).select("ds", "y"), "merged_daily_sales", out_dir)
+    root = out_dir or new_table_path(spark, "feed")
+    series = DayTable(spark, f"{root}/daily_sales", unit="year")
+    if not series.version:
+        history = prep.daily_totals(prep.dated_lines(sales.order_lines(spark, data_dir)), "sales")
+        history = write_table(history.select("ds", F.col("y").alias("ordered"), F.lit(None).cast("double").alias("live")), "history_days")
+        series.replace(history, {row["ds"] for row in history.select("ds").collect()})
+
+    lines = merge_feed_lines(spark, order_feed(spark, data_dir), f"{root}/current_lines")
+    stored = series.read()
+    ordered = spark.createDataFrame([], "ds date, ordered double") if stored is None else stored.select("ds", "ordered")
+
+    def with_history(changed: DataFrame) -> DataFrame:
+        live = fd.live_daily_sales(changed.where("op <> 'D'")).withColumnRenamed("y", "live")
+        days = changed.select("ds").distinct()
+        return days.join(ordered, "ds", "left").join(live, "ds", "left").where("ordered is not null or live is not null")
+
+    refresh(series, lines, with_history)
+    days = series.read()
+    raw = ordered.limit(0).withColumnRenamed("ordered", "y")
+    if days is not None:
+        raw = days.select("ds", (F.coalesce("ordered", F.lit(0.0)) + F.coalesce("live", F.lit(0.0))).alias("y"))
+    return write_table(prep.cap_outliers(prep.fill_gaps(raw).select("ds", "y")).select("ds", "y"), "merged_daily_sales", out_dir)

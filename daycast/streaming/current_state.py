@@ -1,170 +1,42 @@
-"""Streaming totals over change events: keep each record's current version and
-upsert the totals it feeds.
+"""Totals kept current from a stream of record versions.
 
-Two pieces, both keyed so that no step funnels the stream through one task:
-
-* ``record_deltas`` is a stateful operator (``applyInPandasWithState``) keyed by
-  the record key (an order line, or a store's till on one day).  Its state is
-  the record's current version; when an event with a greater ordering arrives,
-  it emits the change to the totals: the old contribution taken off, the new
-  one added.  A repeated event never beats the state, so producer retries emit
-  nothing, in the same or any later trigger.  Amounts travel in whole millionths, so
-  taking a value off and adding it back is exact.
-* ``TotalsSink`` is a ``foreachBatch`` sink that adds a trigger's deltas to a
-  table keyed by the group columns and drops groups left with no live record.
-  Each trigger writes a new version of the table under its batch id; a trigger
-  replayed after a failure finds its version written and does nothing, so the
-  checkpoint plus the versions give every event exactly one effect.
+Each trigger merges its events into a stored table with the current version of every record, and then
+sums up again only the days that changed.  Both steps are plain DataFrame work, and both may be
+repeated: an event that was merged before changes nothing, and the totals remember how far they have
+come.  So a stop or a replayed trigger neither loses nor repeats an event.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from daycast.functions.money import from_millionths, to_millionths
-from daycast.session import ship_package
-
-
-def record_deltas(
-    events: DataFrame,
-    key_cols: Sequence[str],
-    order: Sequence[Column],
-    group: dict[str, Column],
-    value: Column,
-    live: Column,
-) -> DataFrame:
-    """Deltas ``(<group>, d_amount, d_n)`` from a stream of record versions.
-
-    ``order`` (two integer expressions) ranks the versions of a record; the
-    greatest is current.  ``group`` names the columns the totals are kept by
-    (carried as text), ``value`` is the amount and ``live`` tells whether the
-    version counts (a delete does not).
-    """
-    ship_package(events.sparkSession)
-    names = list(group)
-    prepared = events.select(
-        *key_cols,
-        order[0].cast("long").alias("_o1"),
-        order[1].cast("long").alias("_o2"),
-        *[expr.cast("string").alias(f"_g{i}") for i, expr in enumerate(group.values())],
-        to_millionths(value).alias("_amount"),
-        live.cast("boolean").alias("_live"),
-    )
-    gfields = [T.StructField(f"_g{i}", T.StringType()) for i in range(len(names))]
-    state_schema = T.StructType(
-        [T.StructField("o1", T.LongType()), T.StructField("o2", T.LongType())]
-        + gfields
-        + [T.StructField("amount", T.LongType()), T.StructField("live", T.BooleanType())]
-    )
-    out_schema = T.StructType(gfields + [T.StructField("d_amount", T.LongType()), T.StructField("d_n", T.LongType())])
-    gcols = [f.name for f in gfields]
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            top = pdf.sort_values(["_o1", "_o2"], ascending=False).iloc[0]
-            cand = (int(top["_o1"]), int(top["_o2"]))
-            if best is None or cand > (int(best["_o1"]), int(best["_o2"])):
-                best = top
-        if best is None:
-            return
-        old = state.get if state.exists else None
-        if old is not None and (int(best["_o1"]), int(best["_o2"])) <= (old[0], old[1]):
-            return
-        rows = []
-        if old is not None and old[-1]:
-            rows.append([*old[2 : 2 + len(gcols)], -int(old[-2]), -1])
-        new_groups = [None if pd.isna(best[c]) else str(best[c]) for c in gcols]
-        amount = int(best["_amount"])
-        alive = bool(best["_live"])
-        if alive:
-            rows.append([*new_groups, amount, 1])
-        state.update((int(best["_o1"]), int(best["_o2"]), *new_groups, amount, alive))
-        if rows:
-            yield pd.DataFrame(rows, columns=gcols + ["d_amount", "d_n"])
-
-    deltas = prepared.groupBy(*key_cols).applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
-    return deltas.select(*[F.col(f"_g{i}").alias(n) for i, n in enumerate(names)], "d_amount", "d_n")
-
-
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def written_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Batch ids of the complete versions of a versioned table, ascending."""
-    fs, root = _fs_and_path(spark, table_dir)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def version_path(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir.rstrip('/')}/v={batch_id:012d}"
+from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame, SparkSession
 
-def latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    versions = written_versions(spark, table_dir)
-    return version_path(table_dir, versions[-1]) if versions else None
+from daycast.sources.day_table import DayTable, merge_newest, refresh
 
 
-class TotalsSink:
-    """``foreachBatch`` sink: add a trigger's deltas to a versioned totals table.
+class CurrentTotals:
+    """``foreachBatch`` sink: the current ``records`` and the ``totals`` that ``summarise`` makes of them.
 
-    The table holds ``(<group>, amount, n)``; ``schema`` gives the group columns'
-    types, which the deltas carry as text.
+    A record is known by ``keys``; its version greatest in ``order`` is current.  Both tables have the
+    date column ``day``; ``unit`` (day, month or year) is what a part of the records spans.
     """
 
-    def __init__(self, table_dir: str, schema: T.StructType):
-        self.table_dir = table_dir.rstrip("/")
-        self.schema = schema
+    def __init__(self, out_dir: str, keys: Sequence[str], order: Sequence[str], summarise: Callable[[DataFrame], DataFrame], day: str = "ds", unit: str = "day") -> None:
+        self.out_dir, self.keys, self.order, self.summarise, self.day, self.unit = out_dir.rstrip("/"), keys, order, summarise, day, unit
 
-    @property
-    def names(self) -> list[str]:
-        return [f.name for f in self.schema.fields]
+    def records(self, spark: SparkSession) -> DayTable:
+        return DayTable(spark, f"{self.out_dir}/records", self.day, self.unit)
 
-    def __call__(self, deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        versions = written_versions(spark, self.table_dir)
-        if versions and versions[-1] >= batch_id:
-            return
-        typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        change = deltas.select(*typed, "d_amount", "d_n").groupBy(*self.names).agg(
-            F.sum("d_amount").alias("amount"), F.sum("d_n").alias("n")
-        )
-        if versions:
-            current = spark.read.parquet(version_path(self.table_dir, versions[-1]))
-            both = current.unionByName(change).groupBy(*self.names).agg(F.sum("amount").alias("amount"), F.sum("n").alias("n"))
-        else:
-            both = change
-        # The version folder belongs to this batch id; a failed earlier attempt of the
-        # same batch may have left part of it, which is replaced.
-        both.where(F.col("n") > 0).write.mode("overwrite").parquet(version_path(self.table_dir, batch_id))
+    def totals(self, spark: SparkSession) -> DayTable:
+        return DayTable(spark, f"{self.out_dir}/totals", self.day, unit="month")
 
+    def __call__(self, events: DataFrame, batch_id: int) -> None:
+        records = self.records(events.sparkSession)
+        merge_newest(records, events, self.keys, self.order)
+        refresh(self.totals(events.sparkSession), records, self.summarise)
 
-def read_totals(spark: SparkSession, table_dir: str, schema: T.StructType, value_name: str, count_name: str) -> DataFrame:
-    """The latest version of a totals table as ``(<group>, value, count)``."""
-    path = latest_version(spark, table_dir)
-    names = [f.name for f in schema.fields]
-    if path is None:
-        fields = list(schema.fields) + [T.StructField(value_name, T.DoubleType()), T.StructField(count_name, T.LongType())]
-        return spark.createDataFrame([], T.StructType(fields))
-    df = spark.read.parquet(path)
-    return df.select(*names, from_millionths(F.col("amount")).alias(value_name), F.col("n").cast("long").alias(count_name))
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The totals as they stand; ``schema`` is for the case that there are none."""
+        rows = self.totals(spark).read()
+        return spark.createDataFrame([], schema) if rows is None else rows

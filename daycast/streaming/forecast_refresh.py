@@ -1,7 +1,7 @@
 """Refresh the 30-day forecast as feed batches land, without refitting.
 
-The stream keeps the live feed's daily totals current with the same stateful
-operator as the other feed totals (one state row per order line).  After each
+The stream keeps the live feed's daily totals current in the same stored tables
+as the other feed totals.  After each
 trigger the sink merges those totals with the stored daily totals of the order
 history, fills and caps the combined series again, rebuilds the features and
 runs the recursive forecast with the tree model fitted once beforehand.  Only
@@ -15,18 +15,16 @@ from __future__ import annotations
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from daycast.functions.money import from_millionths
 from daycast.models import gbt
 from daycast.operators import features as feat
 from daycast.operators import prepare as prep
+from daycast.operators.feed import live_daily_sales
 from daycast.sources.tables import ORDER_FEED_SCHEMA
-from daycast.streaming.current_state import TotalsSink, record_deltas, version_path, written_versions
-from daycast.streaming.jobs import _run, _stream
+from daycast.sources.versions import new_version_path, written_versions
+from daycast.streaming.jobs import _run, _stream, line_events, line_totals
 
 HORIZON = 30
-DAY_SCHEMA = T.StructType([T.StructField("ds", T.DateType())])
 
 
 class ForecastRefreshSink:
@@ -38,7 +36,7 @@ class ForecastRefreshSink:
         self.model = model
         self.out_dir = out_dir.rstrip("/")
         self.horizon = horizon
-        self.totals = TotalsSink(f"{self.out_dir}/feed_daily", DAY_SCHEMA)
+        self.totals = line_totals(f"{self.out_dir}/feed_daily", live_daily_sales)
 
     @property
     def forecast_dir(self) -> str:
@@ -47,11 +45,7 @@ class ForecastRefreshSink:
     def series(self, spark: SparkSession) -> DataFrame:
         """The combined daily series as it stands: history plus live feed days,
         zero-filled over the whole span and capped again."""
-        versions = written_versions(spark, self.totals.table_dir)
-        raw = self.history_daily
-        if versions:
-            feed_days = spark.read.parquet(version_path(self.totals.table_dir, versions[-1]))
-            raw = raw.unionByName(feed_days.select("ds", from_millionths(F.col("amount")).alias("y")))
+        raw = self.history_daily.unionByName(self.totals.read(spark, "ds date, y double"))
         merged = raw.groupBy("ds").agg(F.sum("y").alias("y"))
         return prep.cap_outliers(prep.fill_gaps(merged).select("ds", "y")).select("ds", "y")
 
@@ -62,15 +56,14 @@ class ForecastRefreshSink:
         out = gbt.recursive_forecast(last, (), gbt.model_predictor(self.model), self.horizon)
         return out.select("step", "ds", "yhat")
 
-    def __call__(self, deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        self.totals(deltas, batch_id)
+    def __call__(self, events: DataFrame, batch_id: int) -> None:
+        spark = events.sparkSession
+        self.totals(events, batch_id)
         done = written_versions(spark, self.forecast_dir)
-        if done and done[-1] >= batch_id:
+        if done and done[-1][0] >= batch_id:
             return
-        self.forecast(spark).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            version_path(self.forecast_dir, batch_id)
-        )
+        forecast = self.forecast(spark).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        forecast.write.parquet(new_version_path(self.forecast_dir, batch_id))
 
 
 def stream_forecast_refresh(
@@ -90,11 +83,9 @@ def stream_forecast_refresh(
     filling and capping.
     """
     events = _stream(spark, landing_dir, ORDER_FEED_SCHEMA, max_files_per_trigger)
-    deltas = record_deltas(
-        events, ["line_key"], [F.col("version"), F.col("event_id")], {"ds": F.to_date("order_ts")}, F.col("sales"), F.col("op") != "D"
-    )
     sink = ForecastRefreshSink(history_daily, model, out_dir, horizon)
-    _run(deltas, sink, checkpoint_dir, "forecast_refresh")
-    if not written_versions(spark, sink.forecast_dir):
+    _run(line_events(events), sink, checkpoint_dir, "forecast_refresh")
+    versions = written_versions(spark, sink.forecast_dir)
+    if not versions:
         return spark.createDataFrame([], "batch_id BIGINT, step INT, ds DATE, yhat DOUBLE")
-    return spark.read.option("basePath", sink.forecast_dir).parquet(sink.forecast_dir).select("batch_id", "step", "ds", "yhat")
+    return spark.read.parquet(*[path for _, path in versions]).select("batch_id", "step", "ds", "yhat")

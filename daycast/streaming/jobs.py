@@ -1,8 +1,8 @@
 """Structured Streaming jobs over the live order feed and the till reports.
 
-Each job reads a landing folder of parquet files as a stream, keeps the
-current version of every record in Spark's state store and upserts totals into
-a versioned table with a ``foreachBatch`` sink (see ``current_state``).  The
+Each job reads a landing folder of parquet files as a stream and merges it into
+stored tables with a ``foreachBatch`` sink: the current version of every record,
+and the totals of the days that changed (see ``current_state``).  The
 checkpoint folder makes a stopped job resume where it stopped: started again
 with the same checkpoint and output folders, it reads only files it has not
 seen and never applies an event twice.
@@ -13,15 +13,18 @@ totals do not depend on how the files are grouped into triggers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daycast.functions.dates import wall_clock_micros
+from daycast.functions.money import money_sum
+from daycast.operators.feed import LINE_FIELDS, live_totals
 from daycast.sources.tables import ORDER_FEED_SCHEMA, TILL_REPORTS_SCHEMA
-from daycast.streaming.current_state import TotalsSink, read_totals, record_deltas, version_path, written_versions
+from daycast.sources.versions import new_version_path, written_versions
+from daycast.streaming.current_state import CurrentTotals
 
-FEED_GROUPS = {"region": T.StringType(), "product_id": T.StringType()}
 LATE_DELAY_DAYS = 3
 
 
@@ -44,22 +47,15 @@ def _run(query_df: DataFrame, sink, checkpoint_dir: str, name: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
-def line_deltas(events: DataFrame, group: str) -> DataFrame:
-    """Totals deltas by order day and ``group`` from feed events: an order line's
-    current event is its highest version, ties to the larger event id; a delete
-    cancels the line."""
-    return record_deltas(
-        events,
-        ["line_key"],
-        [F.col("version"), F.col("event_id")],
-        {"ds": F.to_date("order_ts"), group: F.col(group)},
-        F.col("sales"),
-        F.col("op") != "D",
-    )
+def line_totals(out_dir: str, summarise: Callable[[DataFrame], DataFrame]) -> CurrentTotals:
+    """A sink for feed events: an order line's current event is its highest version, ties to the larger
+    event id; ``summarise`` gets the lines that this event does not cancel."""
+    return CurrentTotals(out_dir, ["line_key"], ["version", "event_id"], lambda lines: summarise(lines.where("op <> 'D'")))
 
 
-def _totals_schema(group: str, group_type: T.DataType) -> T.StructType:
-    return T.StructType([T.StructField("ds", T.DateType()), T.StructField(group, group_type)])
+def line_events(events: DataFrame) -> DataFrame:
+    """Feed events with the fields of an order line and the day of the order."""
+    return events.select("line_key", *LINE_FIELDS, F.to_date("order_ts").alias("ds"))
 
 
 def stream_feed_totals(
@@ -71,24 +67,24 @@ def stream_feed_totals(
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
     """Daily sales and live lines per ``group`` ('region' or 'product_id') kept
-    current from the feed; returns the latest totals table."""
-    schema = _totals_schema(group, FEED_GROUPS[group])
+    current from the feed; returns the totals table as it stands."""
     events = _stream(spark, landing_dir, ORDER_FEED_SCHEMA, max_files_per_trigger)
-    sink = TotalsSink(f"{out_dir.rstrip('/')}/totals", schema)
-    _run(line_deltas(events, group), sink, checkpoint_dir, f"feed_{group}_totals")
-    return read_totals(spark, sink.table_dir, schema, "sales", "n_lines")
+    sink = line_totals(out_dir, lambda lines: live_totals(lines, group))
+    _run(line_events(events), sink, checkpoint_dir, f"feed_{group}_totals")
+    return sink.read(spark, f"ds date, {group} string, sales double, n_lines long")
 
 
 class LatenessSplitSink:
     """``foreachBatch`` sink that applies the lateness limit per load batch.
 
     A load batch's watermark is the latest order time of all earlier load
-    batches minus the delay.  The running latest order time is carried in a
-    small versioned table, one row per trigger, so a trigger that holds several
-    load batches still gives each its own watermark.  Accepted events are
-    appended to ``accepted/`` for the totals stream; late ones to ``late/``.
-    A replayed trigger may append its events again: the totals ignore repeated
-    events, and the late table is read with repeats removed.
+    batches minus the delay.  The latest order time of every load batch is
+    carried in a small versioned table (at four batches an hour, 35,000 rows a
+    year), so neither several load batches in one trigger nor one that is split
+    over triggers change what is late.  Accepted events are appended to
+    ``accepted/`` for the totals stream; late ones to ``late/``.  A replayed
+    trigger may append its events again: the totals ignore repeated events, and
+    the late table is read with repeats removed.
     """
 
     def __init__(self, out_dir: str, delay_days: int = LATE_DELAY_DAYS):
@@ -102,30 +98,22 @@ class LatenessSplitSink:
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         spark = events.sparkSession
         versions = written_versions(spark, self.marks_dir)
-        if versions and versions[-1] >= batch_id:
+        if versions and versions[-1][0] >= batch_id:
             return
-        carried = None
+        latest = events.groupBy("batch_id").agg(F.max("order_ts").alias("max_ts"))
         if versions:
-            carried = spark.read.parquet(version_path(self.marks_dir, versions[-1])).first()["max_ts"]
-        per_batch = events.groupBy("batch_id").agg(F.max("order_ts").alias("_max_ts"))
+            latest = latest.unionByName(spark.read.parquet(versions[-1][1])).groupBy("batch_id").agg(F.max("max_ts").alias("max_ts"))
+        # The window runs over one row per load batch.
         before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-        seen = F.max("_max_ts").over(before)
-        if carried is not None:
-            seen = F.greatest(seen, F.lit(carried).cast("timestamp_ntz"))
-        marks = per_batch.select("batch_id", (seen - F.expr(f"INTERVAL {self.delay_days} DAYS")).alias("_watermark"))
-        # One row per load batch of this trigger.
-        marked = events.join(marks, "batch_id", "left")
-        accepted = F.col("_watermark").isNull() | (F.col("order_ts") >= F.col("_watermark"))
+        limit = F.max("max_ts").over(before) - F.expr(f"INTERVAL {self.delay_days} DAYS")
+        marked = events.join(latest.select("batch_id", limit.alias("watermark")), "batch_id", "left")
+        accepted = F.col("watermark").isNull() | (F.col("order_ts") >= F.col("watermark"))
         marked = marked.withColumn("_accepted", accepted).persist()
         try:
             cols = [f.name for f in ORDER_FEED_SCHEMA.fields]
             marked.where("_accepted").select(*cols).write.mode("append").parquet(f"{self.out_dir}/accepted")
-            late = marked.where(~F.col("_accepted")).select(*cols, F.col("_watermark").alias("watermark"))
-            late.write.mode("append").parquet(f"{self.out_dir}/late")
-            latest = marked.agg(F.max("order_ts").alias("max_ts"))
-            if carried is not None:
-                latest = latest.select(F.greatest(F.col("max_ts"), F.lit(carried).cast("timestamp_ntz")).alias("max_ts"))
-            latest.coalesce(1).write.mode("overwrite").parquet(version_path(self.marks_dir, batch_id))
+            marked.where(~F.col("_accepted")).select(*cols, "watermark").write.mode("append").parquet(f"{self.out_dir}/late")
+            latest.coalesce(1).write.parquet(new_version_path(self.marks_dir, batch_id))
         finally:
             marked.unpersist()
 
@@ -146,12 +134,11 @@ def stream_watermarked_totals(
     raw = _stream(spark, landing_dir, ORDER_FEED_SCHEMA, max_files_per_trigger)
     _run(raw, split, f"{checkpoint_dir.rstrip('/')}/split", "feed_lateness_split")
     fs_path = f"{out}/accepted"
-    schema = _totals_schema("region", T.StringType())
-    sink = TotalsSink(f"{out}/totals", schema)
+    sink = line_totals(out, lambda lines: live_totals(lines, "region"))
     if written_versions(spark, split.marks_dir):
         accepted = _stream(spark, fs_path, ORDER_FEED_SCHEMA, 1_000_000)
-        _run(line_deltas(accepted, "region"), sink, f"{checkpoint_dir.rstrip('/')}/totals", "feed_watermarked_totals")
-    return read_totals(spark, sink.table_dir, schema, "sales", "n_lines")
+        _run(line_events(accepted), sink, f"{checkpoint_dir.rstrip('/')}/totals", "feed_watermarked_totals")
+    return sink.read(spark, "ds date, region string, sales double, n_lines long")
 
 
 def late_events(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -159,26 +146,18 @@ def late_events(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir.rstrip('/')}/late").dropDuplicates(["event_id"])
 
 
-def till_deltas(reports: DataFrame) -> DataFrame:
-    """Totals deltas by store and business day: the counting report of a till on
-    a day is its latest closed one, ties to the larger report id."""
-    return record_deltas(
-        reports,
-        ["store_id", "till_no", "business_date"],
-        [wall_clock_micros(F.col("closed_at")), F.col("report_id")],
-        {"store_id": F.col("store_id"), "business_date": F.col("business_date")},
-        F.col("net_sales"),
-        F.lit(True),
-    )
+def till_totals(reports: DataFrame) -> DataFrame:
+    """Net sales and tills per store and business day of the reports that count."""
+    return reports.groupBy("store_id", "business_date").agg(money_sum(F.col("net_sales")).alias("net_sales"), F.count(F.lit(1)).alias("n_tills"))
 
 
 def stream_till_totals(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1
 ) -> DataFrame:
     """Net sales and counted tills per store and business day, kept current while
-    till reports stream in; a re-issued report replaces the earlier one."""
-    schema = T.StructType([T.StructField("store_id", T.LongType()), T.StructField("business_date", T.DateType())])
+    till reports stream in.  Of a till's reports for a day the latest closed one
+    counts, ties to the larger report id."""
     reports = _stream(spark, landing_dir, TILL_REPORTS_SCHEMA, max_files_per_trigger)
-    sink = TotalsSink(f"{out_dir.rstrip('/')}/totals", schema)
-    _run(till_deltas(reports), sink, checkpoint_dir, "till_totals")
-    return read_totals(spark, sink.table_dir, schema, "net_sales", "n_tills")
+    sink = CurrentTotals(out_dir, ["store_id", "till_no", "business_date"], ["closed_at", "report_id"], till_totals, "business_date", unit="month")
+    _run(reports, sink, checkpoint_dir, "till_totals")
+    return sink.read(spark, "store_id long, business_date date, net_sales double, n_tills long")
