@@ -1,18 +1,18 @@
-"""Seasonal ARIMA (1,1,1)(1,1,1) with period 7, one model per series.
+"""Seasonal ARIMA of any order, one model per series; (1,1,1)(1,1,1) with period 7 unless said otherwise.
 
-With ``w = (1-B)(1-B^7) y`` the model is
+With ``w = (1-B)(1-B^7) y`` that model is
 
     (1 - phi B)(1 - Phi B^7) w[t] = (1 + theta B)(1 + Theta B^7) e[t]
 
-with no constant.  Each series is fitted inside a grouped pandas function (one
+with no constant; longer orders have more powers of ``B`` in each factor.  Each series is fitted inside a grouped pandas function (one
 group per series, rows sorted by day inside the group): the residual recursion
 is sequential in time, but series are independent, so Spark spreads them over
 executors and a group holds one row per day of one series.
 
-The fit maximises the exact Gaussian likelihood of ``w`` as a stationary process:
-what came before the series' start is estimated, not taken as 0.  A moving-average
-coefficient beyond 1 is as likely as its reciprocal, so -1 to 1 covers every model.
-Any of the four terms can be left out.
+The fit maximises the exact Gaussian likelihood.  By default nothing is assumed of where the process
+comes from, so autoregressive terms may pass 1; it can also be taken as stationary.  What shocks from
+before the start add is estimated, not taken as 0.  A moving-average term beyond 1 is as likely as its
+reciprocal, so terms within 1 cover every model.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -30,55 +31,98 @@ from pyspark.sql import types as T
 
 from daycast.session import ship_package
 
-PERIOD = 7
-PARAM_NAMES = ("phi", "theta", "seasonal_phi", "seasonal_theta")
-ALL_TERMS = (True, True, True, True)
 #: Coefficients from which the search for the most likely ones may start, and how many starts it follows.
 START_GRID, STARTS = (-0.9, -0.4, 0.0, 0.4, 0.9), 3
+#: Places tried for more than four coefficients, for which the whole grid would be too large.
+SMALL_GRID = (-0.4, 0.4)
 
 
-def difference_seasonal(y: np.ndarray, period: int = PERIOD) -> np.ndarray:
-    """``w[t] = y[t] - y[t-1] - y[t-s] + y[t-s-1]`` for ``t >= s + 1``."""
-    y = np.asarray(y, dtype=float)
-    return y[period + 1 :] - y[period:-1] - y[1:-period] + y[: -period - 1]
-
-
-def residuals(w: np.ndarray, params: Sequence[float], period: int = PERIOD) -> np.ndarray:
-    """``e[t] = w[t] - phi w[t-1] - Phi w[t-s] + phi Phi w[t-s-1]
-    - theta e[t-1] - Theta e[t-s] - theta Theta e[t-s-1]``, values before the
-    start taken as 0."""
-    phi, theta, sphi, stheta = (float(p) for p in params)
-    s = period
-    n = len(w)
-    wp = np.concatenate([np.zeros(s + 1), np.asarray(w, dtype=float)])
-    a = wp[s + 1 :] - phi * wp[s:-1] - sphi * wp[1 : n + 1] + phi * sphi * wp[: n]
-    e = [0.0] * (n + s + 1)
-    tt = theta * stheta
-    for i in range(n):
-        j = i + s + 1
-        e[j] = a[i] - theta * e[j - 1] - stheta * e[j - s] - tt * e[j - s - 1]
-    return np.asarray(e[s + 1 :])
-
-
-def _undo_moving_average(x: np.ndarray, coefficient: float, lag: int) -> np.ndarray:
-    """``e`` with ``(1 + coefficient B^lag) e = x``, by doubling the lag until it passes the end."""
-    factor = -coefficient
-    while lag < x.shape[-1] and abs(factor) > 1e-18:
-        x = np.concatenate([x[..., :lag], x[..., lag:] + factor * x[..., :-lag]], axis=-1)
-        factor, lag = factor * factor, 2 * lag
+@dataclass(frozen=True)
+class Order:
+    """The order ``(ar, differences, ma)(seasonal_ar, seasonal_differences, seasonal_ma, period)``."""
+
+    ar: int = 1
+    differences: int = 1
+    ma: int = 1
+    seasonal_ar: int = 1
+    seasonal_differences: int = 1
+    seasonal_ma: int = 1
+    period: int = 7
+
+    @property
+    def counts(self) -> tuple[int, int, int, int]:
+        """Coefficients of each kind, in the order in which they are listed."""
+        return self.ar, self.ma, self.seasonal_ar, self.seasonal_ma
+
+    @property
+    def names(self) -> list[str]:
+        kinds = zip(("phi", "theta", "seasonal_phi", "seasonal_theta"), self.counts)
+        return [kind if count == 1 else f"{kind}_{i + 1}" for kind, count in kinds for i in range(count)]
+
+    def split(self, values: Sequence[float]) -> list[np.ndarray]:
+        """Values in one array for each kind of coefficient."""
+        return np.split(np.asarray(values, dtype=float), np.cumsum(self.counts)[:-1])
+
+    def regressive(self, params: Sequence[float]) -> np.ndarray:
+        """``(1 - phi_1 B - ...)(1 - Phi_1 B^s - ...)`` multiplied out, by power of B."""
+        phi, _, sphi, _ = self.split(params)
+        return np.convolve(_polynomial(-phi, 1), _polynomial(-sphi, self.period))
+
+    def average(self, params: Sequence[float]) -> np.ndarray:
+        """``(1 + theta_1 B + ...)(1 + Theta_1 B^s + ...)`` multiplied out, by power of B."""
+        _, theta, _, stheta = self.split(params)
+        return np.convolve(_polynomial(theta, 1), _polynomial(stheta, self.period))
+
+    def difference(self) -> np.ndarray:
+        """``(1 - B)^d (1 - B^s)^D`` multiplied out, by power of B."""
+        steps = [_polynomial(np.array([-1.0]), 1)] * self.differences
+        steps += [_polynomial(np.array([-1.0]), self.period)] * self.seasonal_differences
+        return reduce(np.convolve, steps, np.ones(1))
+
+
+def _polynomial(coefficients: np.ndarray, lag: int) -> np.ndarray:
+    out = np.zeros(lag * len(coefficients) + 1)
+    out[0], out[lag::lag] = 1.0, coefficients
+    return out
+
+
+WEEKLY = Order()
+
+
+def differenced(y: np.ndarray, order: Order = WEEKLY) -> np.ndarray:
+    """The differences ``w`` of a series, as many fewer as they reach back."""
+    steps = order.difference()
+    return np.convolve(np.asarray(y, dtype=float), steps, "valid") if len(y) >= len(steps) else np.zeros(0)
+
+
+def _undo_moving_average(x: np.ndarray, coefficients: np.ndarray, lag: int) -> np.ndarray:
+    """``e`` with ``(1 + c_1 B^lag + c_2 B^2lag + ...) e = x`` and nothing before its start.
+
+    Both sides are multiplied by the polynomial with every other sign turned.  That leaves only even
+    powers, so the lag doubles until it passes the end.
+    """
+    factor = np.concatenate([[1.0], coefficients])
+    while lag < x.shape[-1] and np.abs(factor[1:]).max(initial=0.0) > 1e-18:
+        turned = factor * (-1.0) ** np.arange(len(factor))
+        out = x.copy()
+        for i, c in enumerate(turned[1:], 1):
+            out[..., i * lag :] += c * x[..., : max(x.shape[-1] - i * lag, 0)]
+        x, factor, lag = out, np.convolve(factor, turned)[::2], 2 * lag
     return x
 
 
-def _start_covariance(params: Sequence[float], period: int) -> np.ndarray:
-    """Covariance, for shocks of variance 1, of what the past adds to the first ``period + 1`` values."""
-    phi, theta, sphi, stheta = params
-    size = period + 2
-    move = np.eye(size, k=1)
-    move[0, 0] += phi
-    move[period - 1, 0] += sphi
-    move[period, 0] -= phi * sphi
-    shock = np.zeros(size)
-    shock[[0, 1, period, period + 1]] = 1.0, theta, stheta, theta * stheta
+def _shocks(x: np.ndarray, params: Sequence[float], order: Order) -> np.ndarray:
+    _, theta, _, stheta = order.split(params)
+    return _undo_moving_average(_undo_moving_average(x, theta, 1), stheta, order.period)
+
+
+def _stationary_start(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """Covariance, for shocks of variance 1, of what an endless past adds to the first values."""
+    reach = max(len(ar), len(ma)) - 1
+    move = np.eye(reach + 1, k=1)
+    move[: len(ar) - 1, 0] -= ar[1:]
+    shock = np.zeros(reach + 1)
+    shock[: len(ma)] = ma
     # The sum of all past shocks' effects, twice as many with each pass.
     total, power = np.outer(shock, shock), move
     for _ in range(60):
@@ -89,6 +133,14 @@ def _start_covariance(params: Sequence[float], period: int) -> np.ndarray:
     return (move @ total @ move.T)[:-1, :-1]
 
 
+def _free_start(ma: np.ndarray) -> np.ndarray:
+    """The same if only the shocks just before the start add something, not the values."""
+    reach = len(ma) - 1
+    ahead = np.arange(reach)[:, None] + np.arange(reach) + 1
+    effect = np.where(ahead <= reach, ma[np.minimum(ahead, reach)], 0.0)
+    return effect @ effect.T
+
+
 @dataclass
 class Likelihood:
     """``deviance`` is -2 ln L at the best shock variance ``sigma2``; ``shocks`` are the estimated ones."""
@@ -98,21 +150,24 @@ class Likelihood:
     shocks: np.ndarray
 
 
-def likelihood(w: np.ndarray, params: Sequence[float], period: int = PERIOD) -> Likelihood:
-    """The exact Gaussian likelihood of the differenced series under the given coefficients."""
-    phi, theta, sphi, stheta = params
-    n, known = len(w), period + 1
-    rows = np.zeros((2, n))
-    rows[0] = w
-    rows[0, 1:] -= phi * w[:-1]
-    rows[0, period:] -= sphi * w[:-period]
-    rows[0, known:] += phi * sphi * w[:-known]
-    rows[1, 0] = 1.0
-    zero_start, response = _undo_moving_average(_undo_moving_average(rows, theta, 1), stheta, period)
+def likelihood(w: np.ndarray, params: Sequence[float], order: Order = WEEKLY, stationary: bool = False) -> Likelihood:
+    """The exact Gaussian likelihood of the differences ``w`` under the given coefficients.
+
+    A ``stationary`` process has an endless past of the same kind, so its autoregressive terms must
+    stay below 1.  Otherwise the first values, as many as these terms reach back, are taken as they
+    are: nothing is assumed of where the process comes from, and it may grow without end.
+    """
+    ar, ma = order.regressive(params), order.average(params)
+    moved = np.convolve(w, ar)[: len(w)]
+    covariance = _stationary_start(ar, ma) if stationary else _free_start(ma)
+    moved = moved if stationary else moved[len(ar) - 1 :]
+    n, known = len(moved), len(covariance)
+    pulse = np.zeros(n)
+    pulse[:1] = 1.0
+    zero_start, response = _shocks(np.stack([moved, pulse]), params, order)
     effects = np.zeros((known, n))
-    for i in range(known):
+    for i in range(min(known, n)):
         effects[i, i:] = response[: n - i]
-    covariance = _start_covariance(params, period)
     spread = np.eye(known) + covariance @ (effects @ effects.T)
     start = np.linalg.solve(spread, covariance @ (effects @ zero_start))
     square = float(zero_start @ zero_start - (effects @ zero_start) @ start)
@@ -153,79 +208,76 @@ def _minimise(f: Callable[[np.ndarray], float], x: np.ndarray, curvature: float)
     return x, value, False
 
 
-def fit(y: np.ndarray, terms: Sequence[bool] = ALL_TERMS, period: int = PERIOD) -> tuple[np.ndarray, Likelihood]:
-    """The most likely coefficients of the chosen ``terms`` (the others are 0) and their likelihood.
+def _from_partial(partial: np.ndarray) -> np.ndarray:
+    """Autoregressive coefficients from partial autocorrelations; stationary if these lie within 1."""
+    out = np.zeros(0)
+    for value in partial:
+        out = np.append(out - value * out[::-1], value)
+    return out
+
+
+def fit(y: np.ndarray, order: Order = WEEKLY, stationary: bool = False) -> tuple[np.ndarray, Likelihood]:
+    """The most likely coefficients, those of each kind one after the other, and their likelihood.
 
     Raises ``ValueError`` when the series is too short or the search does not settle.  A series whose
     differences are all 0 gets coefficients of 0 and a variance of 0.
     """
-    w = difference_seasonal(y, period)
-    if len(w) < 2 * period + 4:
+    w = differenced(y, order)
+    count = sum(order.counts)
+    reach = max(len(order.regressive(np.ones(count))), len(order.average(np.ones(count)))) - 1
+    if len(w) < 2 * reach + 2:
         raise ValueError("the series is too short")
     scale = float(np.sqrt(np.mean(w * w)))
     # A trend with an exact weekly pattern leaves nothing but rounding.
     if scale <= 1e-12 * float(np.abs(y).max()):
-        return np.zeros(4), Likelihood(-np.inf, 0.0, np.zeros(len(w)))
-    free = np.flatnonzero(terms)
-    regressive = free % 2 == 0
+        return np.zeros(count), Likelihood(-np.inf, 0.0, np.zeros(len(w)))
 
     def coefficients(x: np.ndarray) -> np.ndarray:
-        params = np.zeros(4)
-        params[free] = np.where(regressive, np.tanh(x), np.sin(x))
-        return params
+        phi, theta, sphi, stheta = order.split(x)
+        if stationary:
+            phi, sphi = _from_partial(np.tanh(phi)), _from_partial(np.tanh(sphi))
+        return np.concatenate([phi, -_from_partial(-np.sin(theta)), sphi, -_from_partial(-np.sin(stheta))])
+
+    def start(partial: np.ndarray) -> np.ndarray:
+        phi, theta, sphi, stheta = order.split(partial)
+        place = np.arctanh if stationary else _from_partial
+        return np.concatenate([place(phi), np.arcsin(theta), place(sphi), np.arcsin(stheta)])
 
     def deviance(x: np.ndarray) -> float:
-        return likelihood(w / scale, coefficients(x), period).deviance
+        return likelihood(w / scale, coefficients(x), order, stationary).deviance
 
     best = np.zeros(0)
-    if len(free):
-        grid = np.array(list(product(START_GRID, repeat=len(free))))
-        grid = np.where(regressive, np.arctanh(grid), np.arcsin(grid))
-        starts = grid[np.argsort([deviance(x) for x in grid], kind="stable")[:STARTS]]
-        ends = [end for end in (_minimise(deviance, x, len(w)) for x in starts) if end[2]]
+    if count:
+        starts = [start(np.array(x)) for x in product(START_GRID if count <= 4 else SMALL_GRID, repeat=count)]
+        first = np.argsort([deviance(x) for x in starts], kind="stable")[:STARTS]
+        ends = [end for end in (_minimise(deviance, starts[i], len(w)) for i in first) if end[2]]
         if not ends:
             raise ValueError("the search for coefficients did not settle")
         best = min(ends, key=lambda end: end[1])[0]
-    return coefficients(best), likelihood(w, coefficients(best), period)
+    return coefficients(best), likelihood(w, coefficients(best), order, stationary)
 
 
 def forecast(
-    y: np.ndarray, params: Sequence[float], steps: int, period: int = PERIOD, zero_start: bool = False
+    y: np.ndarray, params: Sequence[float], steps: int, order: Order = WEEKLY, stationary: bool = False, zero_start: bool = False
 ) -> np.ndarray:
     """Point forecasts for ``steps`` days after the end of ``y`` from one origin;
     future shocks are 0 and forecasts feed later steps.  Past shocks are estimated
     with what came before the series, which ``zero_start`` takes as 0."""
-    y = np.asarray(y, dtype=float)
-    phi, theta, sphi, stheta = (float(p) for p in params)
-    s = period
-    w = difference_seasonal(y, s)
-    exact = not zero_start and len(w) > s + 1 and np.any(w != 0)
-    e = list(likelihood(w, params, s).shocks if exact else residuals(w, params, s))
-    w = list(w)
-    pad = s + 1
-    w = [0.0] * pad + w
-    e = [0.0] * pad + e
-    ys = list(y)
-    out = []
+    y, w = np.asarray(y, dtype=float), differenced(y, order)
+    ar, ma, difference = order.regressive(params), order.average(params), order.difference()
+    if zero_start or not np.any(w != 0):
+        shocks = _shocks(np.convolve(w, ar)[: len(w)], params, order)
+    else:
+        shocks = likelihood(w, params, order, stationary).shocks
+    reach = max(len(ar), len(ma), len(difference))
+    before = lambda values: [0.0] * max(reach - len(values), 0) + list(values[-reach:])
+    w, e, values = before(w), before(shocks), before(y)
+    back = lambda past, weights: float(np.dot(past[: -len(weights) : -1], weights[1:])) if len(weights) > 1 else 0.0
     for _ in range(steps):
-        wn = phi * w[-1] + sphi * w[-s] - phi * sphi * w[-s - 1] + theta * e[-1] + stheta * e[-s] + theta * stheta * e[-s - 1]
-        yn = wn + ys[-1] + ys[-s] - ys[-s - 1]
-        w.append(wn)
+        w.append(back(e, ma) - back(w, ar))
         e.append(0.0)
-        ys.append(yn)
-        out.append(yn)
-    return np.asarray(out)
-
-
-FIT_FIELDS = [
-    T.StructField("phi", T.DoubleType()),
-    T.StructField("theta", T.DoubleType()),
-    T.StructField("seasonal_phi", T.DoubleType()),
-    T.StructField("seasonal_theta", T.DoubleType()),
-    T.StructField("sigma2", T.DoubleType()),
-    T.StructField("n_train", T.IntegerType()),
-    T.StructField("status", T.StringType()),
-]
+        values.append(w[-1] - back(values, difference))
+    return np.asarray(values[len(values) - steps :])
 
 
 def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
@@ -240,18 +292,20 @@ def _grouped(df: DataFrame, keys: Sequence[str], fn, schema: T.StructType) -> Da
     return df.withColumn("_series", F.lit(0)).groupBy("_series").applyInPandas(lambda p: fn(p.drop(columns=["_series"])), schema)
 
 
-def sarima_fit(train: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """One parameter row per series of ``(K, ds, y)`` train rows, with a status
-    ('ok' or 'failed'); a failed fit never fails the job."""
+def sarima_fit(train: DataFrame, keys: Sequence[str] = (), order: Order = WEEKLY) -> DataFrame:
+    """One row per series of ``(K, ds, y)`` train rows: a column for each coefficient, ``sigma2``,
+    ``n_train`` and a status ('ok' or 'failed'); a failed fit never fails the job."""
     k = list(keys)
-    schema = T.StructType(_key_fields(train, k) + FIT_FIELDS)
+    figures = [T.StructField(name, T.DoubleType()) for name in [*order.names, "sigma2"]]
+    figures += [T.StructField("n_train", T.IntegerType()), T.StructField("status", T.StringType())]
+    schema = T.StructType(_key_fields(train, k) + figures)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ds")
         row = {c: pdf[c].iloc[0] for c in k} | {"n_train": len(pdf), "status": "ok"}
         try:
-            params, found = fit(pdf["y"].to_numpy(dtype=float))
-            row |= dict(zip(PARAM_NAMES, params.tolist())) | {"sigma2": found.sigma2}
+            params, found = fit(pdf["y"].to_numpy(dtype=float), order)
+            row |= dict(zip(order.names, params.tolist())) | {"sigma2": found.sigma2}
         except (ValueError, np.linalg.LinAlgError):
             row["status"] = "failed"
         return pd.DataFrame([row], columns=[f.name for f in schema.fields])
@@ -268,7 +322,12 @@ PRED_FIELDS = [
 
 
 def sarima_backtest(
-    series: DataFrame, keys: Sequence[str] = (), test_days: int = 90, fixed: Sequence[float] | None = None, min_train: int = 1
+    series: DataFrame,
+    keys: Sequence[str] = (),
+    test_days: int = 90,
+    fixed: Sequence[float] | None = None,
+    min_train: int = 1,
+    order: Order = WEEKLY,
 ) -> DataFrame:
     """Per series: fit on all but the last ``test_days`` rows (or use ``fixed``
     coefficients), forecast every test day from the end of train with no test
@@ -288,8 +347,8 @@ def sarima_backtest(
             return pd.DataFrame([], columns=cols)
         train, test = y[:n_train], pdf.iloc[n_train:]
         try:
-            params = np.asarray(fixed, dtype=float) if fixed is not None else fit(train)[0]
-            yhat = forecast(train, params, len(test), zero_start=fixed is not None)
+            params = np.asarray(fixed, dtype=float) if fixed is not None else fit(train, order)[0]
+            yhat = forecast(train, params, len(test), order, zero_start=fixed is not None)
             if not np.all(np.isfinite(yhat)):
                 raise ValueError("the forecast diverged")
         except (ValueError, np.linalg.LinAlgError):
@@ -304,7 +363,7 @@ def sarima_backtest(
     return _grouped(series.select(*k, "ds", "y"), k, run, schema)
 
 
-def continue_series(series: DataFrame, keys: Sequence[str], steps: int) -> DataFrame:
+def continue_series(series: DataFrame, keys: Sequence[str], steps: int, order: Order = WEEKLY) -> DataFrame:
     """``(K, ds, yhat)``: the ``steps`` days after each series of ``(K, ds, y, coefficients)`` rows,
     with the coefficients it carries and no new fit."""
     k = list(keys)
@@ -312,7 +371,7 @@ def continue_series(series: DataFrame, keys: Sequence[str], steps: int) -> DataF
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ds")
-        yhat = forecast(pdf["y"].to_numpy(dtype=float), pdf["coefficients"].iloc[0], steps)
+        yhat = forecast(pdf["y"].to_numpy(dtype=float), pdf["coefficients"].iloc[0], steps, order)
         days = [pdf["ds"].iloc[-1] + timedelta(days=step) for step in range(1, steps + 1)]
         return pd.DataFrame({c: pdf[c].iloc[0] for c in k} | {"ds": days, "yhat": yhat})[[f.name for f in schema.fields]]
 
@@ -322,7 +381,7 @@ def continue_series(series: DataFrame, keys: Sequence[str], steps: int) -> DataF
 def order_search(series: DataFrame, keys: Sequence[str], test_days: int) -> DataFrame:
     """``(K, ar, ma, seasonal_ar, seasonal_ma, aic, mae)`` for all 16 choices of terms per series.
 
-    Each choice is fitted on all but the last ``test_days`` days and scored on those.  A fit that
+    Each choice is fitted as a stationary process, so that all are scored over the same values, on all but the last ``test_days`` days and scored on those.  A fit that
     fails has no ``aic`` and no ``mae``.  Every series and choice is a group of its own.
     """
     terms = ["ar", "ma", "seasonal_ar", "seasonal_ma"]
@@ -338,12 +397,12 @@ def order_search(series: DataFrame, keys: Sequence[str], test_days: int) -> Data
         row = {c: pdf[c].iloc[0] for c in k}
         y = pdf["y"].to_numpy(dtype=float)
         train, test = y[:-test_days], y[-test_days:]
-        chosen = [bool(row[term]) for term in terms]
+        order = Order(*(int(row[term]) if term else 1 for term in ("ar", "", "ma", "seasonal_ar", "", "seasonal_ma")))
         try:
-            params, found = fit(train, chosen)
+            params, found = fit(train, order, stationary=True)
             if np.isfinite(found.deviance):
-                row["aic"] = found.deviance + 2 * (sum(chosen) + 1)
-                row["mae"] = float(np.mean(np.abs(test - forecast(train, params, len(test)))))
+                row["aic"] = found.deviance + 2 * (sum(order.counts) + 1)
+                row["mae"] = float(np.mean(np.abs(test - forecast(train, params, len(test), order, stationary=True))))
         except (ValueError, np.linalg.LinAlgError):
             pass
         return pd.DataFrame([row], columns=[f.name for f in schema.fields])

@@ -80,14 +80,11 @@ def test_seasonal_fit_continues_trend_plus_weekly_pattern(spark):
         assert r.yhat == pytest.approx(r.y, rel=1e-9, abs=1e-6)
 
 
-def _direct_deviance(w: np.ndarray, params) -> float:
+def _direct_deviance(w: np.ndarray, ar: dict[int, float], ma: dict[int, float]) -> float:
     """-2 ln L from the full covariance matrix of the series, at the best variance."""
-    phi, theta, sphi, stheta = params
     weights = np.zeros(4000)
     for i in range(len(weights)):
-        weights[i] = {0: 1.0, 1: theta, 7: stheta, 8: theta * stheta}.get(i, 0.0)
-        for lag, share in ((1, phi), (7, sphi), (8, -phi * sphi)):
-            weights[i] += share * weights[i - lag] if i >= lag else 0.0
+        weights[i] = ma.get(i, 0.0) + sum(share * weights[i - lag] for lag, share in ar.items() if i >= lag)
     n = len(w)
     by_lag = np.array([weights[: len(weights) - lag] @ weights[lag:] for lag in range(n)])
     covariance = by_lag[np.abs(np.subtract.outer(np.arange(n), np.arange(n)))]
@@ -97,8 +94,25 @@ def _direct_deviance(w: np.ndarray, params) -> float:
 
 @pytest.mark.parametrize("params", [(0, 0, 0, 0), (0.5, 0.3, 0.3, -0.6), (-0.7, 0.9, 0.8, -1.0), (0.2, -1.0, 0.1, -1.0)])
 def test_likelihood_is_that_of_the_full_covariance(params):
+    phi, theta, sphi, stheta = params
     w = np.random.default_rng(8).normal(size=40)
-    assert sarima.likelihood(w, params).deviance == pytest.approx(_direct_deviance(w, params), abs=1e-6)
+    direct = _direct_deviance(w, {1: phi, 7: sphi, 8: -phi * sphi}, {0: 1.0, 1: theta, 7: stheta, 8: theta * stheta})
+    assert sarima.likelihood(w, params, stationary=True).deviance == pytest.approx(direct, abs=1e-6)
+
+
+def test_longer_orders_have_the_likelihood_of_the_full_covariance():
+    order = sarima.Order(2, 1, 0, 0, 1, 1, 7)
+    y = np.random.default_rng(8).normal(size=48)
+    w = sarima.differenced(y, order)
+    assert w == pytest.approx([y[t] - y[t - 1] - y[t - 7] + y[t - 8] for t in range(8, 48)])
+    direct = _direct_deviance(w, {1: 0.4, 2: -0.3}, {0: 1.0, 7: -0.6})
+    assert sarima.likelihood(w, (0.4, -0.3, -0.6), order, stationary=True).deviance == pytest.approx(direct, abs=1e-6)
+    # With nothing assumed before the third value, what is left is a moving average.
+    moved = w[2:] - 0.4 * w[1:-1] + 0.3 * w[:-2]
+    free = _direct_deviance(moved, {}, {0: 1.0, 7: -0.6})
+    assert sarima.likelihood(w, (0.4, -0.3, -0.6), order).deviance == pytest.approx(free, abs=1e-6)
+    two = _direct_deviance(w, {}, {0: 1.0, 1: 0.5, 2: 0.4})
+    assert sarima.likelihood(w, (0.5, 0.4), sarima.Order(0, 1, 2, 0, 1, 0)).deviance == pytest.approx(two, abs=1e-6)
 
 
 def test_seasonal_fit_recovers_known_coefficients():
@@ -109,8 +123,27 @@ def test_seasonal_fit_recovers_known_coefficients():
         w[t] = phi * w[t - 1] + sphi * w[t - 7] - phi * sphi * w[t - 8]
         w[t] += e[t] + theta * e[t - 1] + stheta * e[t - 7] + theta * stheta * e[t - 8]
         y[t] = w[t] + y[t - 1] + y[t - 7] - y[t - 8]
-    found, best = sarima.fit(y[500:])
-    assert found == pytest.approx(params, abs=0.08) and best.sigma2 == pytest.approx(1, abs=0.1)
+    for stationary in (False, True):
+        found, best = sarima.fit(y[500:], stationary=stationary)
+        assert found == pytest.approx(params, abs=0.08) and best.sigma2 == pytest.approx(1, abs=0.1)
+
+
+def test_explosive_series_give_their_coefficient_back():
+    rng, order = np.random.default_rng(10), sarima.Order(1, 0, 0, 0, 0, 0)
+    y = np.ones(150)
+    for t in range(1, 150):
+        y[t] = 1.05 * y[t - 1] + 0.1 * rng.normal()
+    assert sarima.fit(y, order)[0] == pytest.approx([1.05], abs=0.005)
+    assert sarima.fit(y, order, stationary=True)[0][0] < 1
+    assert sarima.forecast(y, [1.05], 3, order) == pytest.approx([y[-1] * 1.05**step for step in (1, 2, 3)])
+
+
+def test_each_coefficient_of_a_longer_order_has_a_column(spark):
+    order = sarima.Order(2, 1, 1, 0, 1, 1)
+    row = sarima.sarima_fit(_series(spark, {2: _weekly(150, 4)}), ("store_id",), order).first()
+    assert row.status == "ok" and set(row.asDict()) == {"store_id", "phi_1", "phi_2", "theta", "seasonal_theta", "sigma2", "n_train", "status"}
+    ahead = sarima.sarima_backtest(_series(spark, {2: _weekly(150, 4)}), ("store_id",), 30, order=order).collect()
+    assert len(ahead) == 30 and max(abs(day.yhat - day.y) for day in ahead) < 250
 
 
 def test_failed_fit_never_fails_the_job(spark):
