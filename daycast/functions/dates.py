@@ -6,12 +6,15 @@ space and a time of day that is ignored:
 * ``D-M-YYYY`` and ``D/M/YYYY`` (day first, day and month of one or two digits)
 * ``YYYY-MM-DD``
 
-Month-first is never guessed.  Text that has an accepted shape but names no real
+Callers whose text has other shapes name them as an ordered list of patterns, which then
+are the only ones.  Month-first is never guessed.  Text that has an accepted shape but names no real
 day (``31-02-2021``) is an invalid date; any other non-empty text is a bad format.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,13 +78,22 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (trimmed(text) == "")
 
 
-def reject_reason(text: Column) -> Column:
-    """NULL for readable or blank text, else ``invalid_date`` or ``bad_format``."""
+def parse_dates(text: Column, formats: Sequence[str] = ()) -> Column:
+    """DATE by the first of ``formats`` (such as ``d-M-yy``) that reads the trimmed text, without any
+    the shapes of ``parse_day_first``; NULL for blank or unreadable text."""
+    if not formats:
+        return parse_day_first(text)
+    return F.coalesce(*[F.try_to_date(trimmed(text), pattern) for pattern in formats])
+
+
+def reject_reason(text: Column, formats: Sequence[str] = ()) -> Column:
+    """NULL for readable or blank text, else ``invalid_date`` or ``bad_format``; the
+    first only for text in one of the usual shapes."""
     t = trimmed(text)
-    shaped = t.rlike(DAY_FIRST_PATTERN) | t.rlike(ISO_PATTERN)
+    shaped = F.lit(False) if formats else t.rlike(DAY_FIRST_PATTERN) | t.rlike(ISO_PATTERN)
     return (
         F.when(is_blank(text), F.lit(None).cast("string"))
-        .when(parse_day_first(text).isNotNull(), F.lit(None).cast("string"))
+        .when(parse_dates(text, formats).isNotNull(), F.lit(None).cast("string"))
         .when(shaped, F.lit(INVALID_DATE))
         .otherwise(F.lit(BAD_FORMAT))
     )

@@ -1,4 +1,4 @@
-"""Gradient-boosted regression trees over the twelve features, pooled over series.
+"""Gradient-boosted regression trees over daily features, pooled over series.
 
 One model is trained on the train rows of every series at once with Spark ML's
 ``GBTRegressor``: squared error, 500 trees, learning rate 0.05, depth 4, seed 42.
@@ -6,8 +6,13 @@ Training is distributed over the feature rows, so it grows with the number of
 series, not with a single task.  Scoring is ``model.transform``, a narrow
 projection; the model reaches the executors as a broadcast made by Spark ML.
 
-The recursive forecast keeps one state row per series (the twelve features of
-the next step) and advances every series one day per step: predict, shift the
+Series differ in size by orders of magnitude, so each is divided by its own mean
+absolute train value before the trees see it.  These scales and the set of
+features belong to the model (``TreeModel``): predictions and recursions are
+multiplied back, and the recursion rebuilds the very features of the fit.
+
+The recursive forecast keeps one state row per series (the features of the
+next step) and advances every series one day per step: predict, shift the
 lags, move the calendar.  Predictions collect in an array column of the state,
 so the final state holds each series' whole horizon; the state is checkpointed
 every few steps to keep the plan short.
@@ -16,24 +21,27 @@ every few steps to keep the plan short.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daycast.operators.features import CALENDAR, FEATURES, LAGS, WIDTHS, calendar_parts
-from daycast.session import checkpoint_dir
+from daycast.functions.keys import join_on_keys
+from daycast.operators.features import CALENDAR, DAILY, FeatureSet, calendar_parts
+from daycast.session import checkpoint_dir, write_table
 
 N_TREES = 500
 LEARNING_RATE = 0.05
 MAX_DEPTH = 4
 SEED = 42
+MAX_BINS = 256
 HORIZON = 30
 CHECKPOINT_EVERY = 10
 
 
-def assembled(df: DataFrame, features: Sequence[str] = FEATURES, out: str = "features") -> DataFrame:
+def assembled(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="error").transform(df)
 
 
@@ -48,6 +56,7 @@ def regressor(n_trees: int = N_TREES, learning_rate: float = LEARNING_RATE, max_
         # the squared error, so half the step gives the stated rate.
         stepSize=learning_rate / 2,
         maxDepth=max_depth,
+        maxBins=MAX_BINS,
         seed=seed,
         subsamplingRate=1.0,
         featureSubsetStrategy="all",
@@ -61,41 +70,98 @@ def regressor(n_trees: int = N_TREES, learning_rate: float = LEARNING_RATE, max_
     )
 
 
-def fit(train_rows: DataFrame, features: Sequence[str] = FEATURES, **params) -> GBTRegressionModel:
-    """Fit on ``(..., y, <features>)`` rows.  The assembled rows are cached for
-    the boosting passes and released afterwards; the running predictions are
-    checkpointed to the session's shared checkpoint folder."""
+@dataclass
+class TreeModel:
+    """Fitted trees with the scale of every series and the features that they were fitted on.
+
+    ``scales`` is ``(K, scale)``, or one number for a single series without keys.
+    """
+
+    trees: GBTRegressionModel
+    features: FeatureSet
+    keys: tuple[str, ...]
+    scales: DataFrame | float
+
+    def with_scale(self, rows: DataFrame) -> DataFrame:
+        """Rows with their series' ``_scale``; a series that the fit has not seen has 1."""
+        if not self.keys:
+            return rows.withColumn("_scale", F.lit(self.scales))
+        joined = join_on_keys(rows, self.scales.withColumnRenamed("scale", "_scale"), self.keys, "left")
+        return joined.withColumn("_scale", F.coalesce("_scale", F.lit(1.0)))
+
+    def score(self, scaled: DataFrame) -> DataFrame:
+        """Rows of scaled features with ``yhat`` in the same unit."""
+        return self.trees.transform(assembled(scaled, self.features.names)).drop("features")
+
+
+def _rescaled(rows: DataFrame, names: Sequence[str], times: Column) -> DataFrame:
+    return rows.withColumns({name: F.col(name) * times for name in names})
+
+
+def fit(train_rows: DataFrame, keys: Sequence[str] = (), features: FeatureSet = DAILY, **params) -> TreeModel:
+    """Fit on ``(K, ..., y, <features>)`` rows of all series together, each in units of its mean
+    absolute ``y`` (1 if that is 0).  The assembled rows are cached for the boosting passes and
+    released afterwards; the running predictions are checkpointed to the session's shared
+    checkpoint folder."""
     checkpoint_dir(train_rows.sparkSession)
-    data = assembled(train_rows.select("y", *features), features).select("features", F.col("y").cast("double").alias("y"))
-    data = data.persist()
+    k = tuple(keys)
+    size = F.avg(F.abs(F.col("y").cast("double")))
+    scales = train_rows.groupBy(*k).agg(F.when(size > 0, size).otherwise(1.0).alias("scale"))
+    model = TreeModel(None, features, k, write_table(scales, "series_scales") if k else float(scales.first()["scale"]))
+    rows = _rescaled(model.with_scale(train_rows.select(*k, "y", *features.names)), ["y", *features.values], 1 / F.col("_scale"))
+    data = assembled(rows, features.names).select("features", F.col("y").cast("double").alias("y")).persist()
     try:
-        return regressor(**params).fit(data)
+        model.trees = regressor(**params).fit(data)
     finally:
         data.unpersist()
+    return model
 
 
-def predict(model: GBTRegressionModel, rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def predict(model: TreeModel, rows: DataFrame) -> DataFrame:
     """``rows`` with ``yhat``, unfloored."""
-    out = model.transform(assembled(rows, features))
-    return out.drop("features")
+    values = {name: F.col(f"_own_{name}") for name in model.features.values}
+    own = model.with_scale(rows).withColumns({f"_own_{name}": F.col(name) for name in values})
+    scored = model.score(_rescaled(own, model.features.values, 1 / F.col("_scale")))
+    out = scored.withColumns({**values, "yhat": F.col("yhat") * F.col("_scale")})
+    return out.select(*rows.columns, "yhat")
 
 
-def importances(model: GBTRegressionModel, features: Sequence[str] = FEATURES) -> list[tuple[str, float]]:
+def importances(model: TreeModel) -> list[tuple[str, float]]:
     """Split-gain importances normalised to sum to 1 (all 0 for a model
     without splits)."""
-    vec = model.featureImportances.toArray()
+    vec = model.trees.featureImportances.toArray()
     total = float(vec.sum())
-    return [(name, float(vec[i]) / total if total > 0 else 0.0) for i, name in enumerate(features)]
+    return [(name, float(vec[i]) / total if total > 0 else 0.0) for i, name in enumerate(model.features.names)]
+
 
+def forecast(model: TreeModel, last_rows: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:
+    """``recursive_forecast`` with a fitted model, never below 0.
 
-def next_state(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    The whole recursion runs in the units of the fit.  ``keys`` may name more than one start per series.
+    """
+    scaled = _rescaled(model.with_scale(last_rows), model.features.values, 1 / F.col("_scale"))
+    return _in_own_units(model, recursive_forecast(scaled, keys, model.score, horizon, None, model.features))
+
+
+def aligned_forecast(model: TreeModel, series: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:
+    """``aligned_model_forecast`` with a fitted model, never below 0."""
+    scaled = _rescaled(model.with_scale(series), ["y"], 1 / F.col("_scale"))
+    return _in_own_units(model, aligned_model_forecast(scaled, keys, model.score, horizon, None, model.features))
+
+
+def _in_own_units(model: TreeModel, ahead: DataFrame) -> DataFrame:
+    out = _rescaled(model.with_scale(ahead), ["raw"], F.col("_scale"))
+    return out.withColumn("yhat", F.greatest("raw", F.lit(0.0))).select(*ahead.columns)
+
+
+def next_state(scored: DataFrame, keys: Sequence[str], features: FeatureSet = DAILY) -> DataFrame:
     """Shift the lags by one day, feeding back the unfloored prediction ``p``,
     and move the calendar to the day just forecast; trailing means stay."""
-    lags = list(LAGS)
+    lags = features.lags
     new = {f"lag_{lag}": (F.col("p") if i == 0 else F.col(f"lag_{lags[i - 1]}")).cast("double") for i, lag in enumerate(lags)}
     new.update(calendar_parts(F.date_add(F.col("_t"), F.col("_step"))))
     cols = [F.col(k) for k in keys] + [F.col("_t"), (F.col("_step") + 1).alias("_step")]
-    cols += [new[f].alias(f) if f in new else F.col(f) for f in FEATURES]
+    cols += [new[f].alias(f) if f in new else F.col(f) for f in features.names]
     cols.append(F.concat(F.col("_preds"), F.array(F.col("p").cast("double"))).alias("_preds"))
     return scored.select(*cols)
 
@@ -106,6 +172,7 @@ def recursive_forecast(
     predict_fn: Callable[[DataFrame], DataFrame],
     horizon: int = HORIZON,
     floor: float | None = 0.0,
+    features: FeatureSet = DAILY,
 ) -> DataFrame:
     """Multi-day forecast from each series' last feature row (day ``T``).
 
@@ -127,23 +194,16 @@ def recursive_forecast(
         *k,
         F.col("ds").alias("_t"),
         F.lit(1).alias("_step"),
-        *[F.col(f).cast("int" if f in CALENDAR else "double").alias(f) for f in FEATURES],
+        *[F.col(f).cast("int" if f in CALENDAR else "double").alias(f) for f in features.names],
         F.array().cast("array<double>").alias("_preds"),
     )
     for step in range(1, horizon + 1):
-        state = next_state(predict_fn(state).withColumnRenamed("yhat", "p"), k)
+        state = next_state(predict_fn(state).withColumnRenamed("yhat", "p"), k, features)
         if step % CHECKPOINT_EVERY == 0 and step < horizon:
             state = state.checkpoint(eager=True)
     return _forecast_rows(state, k, F.col("_preds"), floor)
 
 
-def model_predictor(model: GBTRegressionModel) -> Callable[[DataFrame], DataFrame]:
-    def run(state: DataFrame) -> DataFrame:
-        return predict(model, state)
-
-    return run
-
-
 def linear_predictor(weights: dict[str, float], intercept: float = 0.0) -> Callable[[DataFrame], DataFrame]:
     """A fixed linear predictor over feature columns, for checking the recursion."""
 
@@ -168,24 +228,23 @@ def linear_expression(weights: dict[str, float], intercept: float = 0.0) -> Call
     return run
 
 
-def _aligned_features(hist: Column, day: Column) -> dict[str, Column]:
-    """The twelve features of ``day`` from ``hist``, the 30 values before it
-    (oldest first): lag_k is the k-th latest value, rolling_n the mean of the n
-    latest, and the calendar is that of ``day`` itself."""
-    width = max(max(LAGS), max(WIDTHS))
-    cols: dict[str, Column] = {f"lag_{lag}": F.element_at(hist, width - lag + 1) for lag in LAGS}
-    for n in WIDTHS:
+def _aligned_features(hist: Column, day: Column, features: FeatureSet) -> dict[str, Column]:
+    """The features of ``day`` from ``hist``, the values before it as far as they
+    reach (oldest first): lag_k is the k-th latest value, rolling_n the mean of the
+    n latest, and the calendar is that of ``day`` itself."""
+    width = features.reach
+    cols: dict[str, Column] = {f"lag_{lag}": F.element_at(hist, width - lag + 1) for lag in features.lags}
+    for n in features.widths:
         tail = F.slice(hist, width - n + 1, n)
         cols[f"rolling_{n}"] = F.aggregate(tail, F.lit(0.0), lambda acc, v: acc + v) / F.lit(float(n))
     cols.update(calendar_parts(day))
     return cols
 
 
-def _latest_values(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``(K, _t, _hist)``: each series' last day and its latest 30 values, oldest
-    first; series with 30 days or fewer are left out."""
+def _latest_values(series: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """``(K, _t, _hist)``: each series' last day and its latest ``width`` values, oldest
+    first; series without a day more are left out."""
     k = list(keys)
-    width = max(max(LAGS), max(WIDTHS))
     w = (Window.partitionBy(*k) if k else Window.partitionBy(F.lit(0))).orderBy(F.col("ds").desc())
     n_days = F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     tail = series.select(*k, "ds", F.col("y").cast("double").alias("y"), F.row_number().over(w).alias("_rd"), n_days.alias("_n"))
@@ -215,6 +274,7 @@ def aligned_model_forecast(
     predict_fn: Callable[[DataFrame], DataFrame],
     horizon: int = HORIZON,
     floor: float | None = 0.0,
+    features: FeatureSet = DAILY,
 ) -> DataFrame:
     """The forecast of ``aligned_recursive_forecast`` with a fitted model.
 
@@ -226,11 +286,11 @@ def aligned_model_forecast(
         raise ValueError("horizon must be at least one day")
     k = list(keys)
     checkpoint_dir(series.sparkSession)
-    state = _latest_values(series, k).withColumn("_preds", F.array().cast("array<double>"))
+    state = _latest_values(series, k, features.reach).withColumn("_preds", F.array().cast("array<double>"))
     kept = [*k, "_t"]
     for step in range(1, horizon + 1):
-        feats = _aligned_features(F.col("_hist"), F.date_add(F.col("_t"), step))
-        rows = state.select(*kept, "_hist", "_preds", *[feats[f].cast("int" if f in CALENDAR else "double").alias(f) for f in FEATURES])
+        feats = _aligned_features(F.col("_hist"), F.date_add(F.col("_t"), step), features)
+        rows = state.select(*kept, "_hist", "_preds", *[feats[f].cast("int" if f in CALENDAR else "double").alias(f) for f in features.names])
         p = F.array(F.col("yhat").cast("double"))
         state = predict_fn(rows).select(
             *kept, F.concat(F.slice("_hist", 2, F.size("_hist") - 1), p).alias("_hist"), F.concat("_preds", p).alias("_preds")
@@ -246,26 +306,27 @@ def aligned_recursive_forecast(
     predict: Callable[[dict[str, Column]], Column],
     horizon: int = HORIZON,
     floor: float | None = 0.0,
+    features: FeatureSet = DAILY,
 ) -> DataFrame:
-    """Multi-day forecast where step ``h`` rebuilds all twelve features for day
+    """Multi-day forecast where step ``h`` rebuilds all features for day
     ``T + h`` from the extended series: actual values up to ``T``, then the
     unfloored predictions of the earlier steps.
 
-    Each series is reduced to one row holding its latest 30 values; the whole
+    Each series is reduced to one row holding its latest values; the whole
     horizon is then one ``aggregate`` over the step numbers, so the recursion
     runs inside a single JVM projection per series with no stage per step.
-    ``predict`` maps the twelve feature expressions to a prediction expression.
-    Series with 30 days or fewer get no rows.  ``series``: gap-free ``(K, ds, y)``.
+    ``predict`` maps the feature expressions to a prediction expression.
+    Series no longer than the features reach (30 days) get no rows.  ``series``: gap-free ``(K, ds, y)``.
     """
     if horizon < 1:
         raise ValueError("horizon must be at least one day")
     k = list(keys)
-    width = max(max(LAGS), max(WIDTHS))
-    state = _latest_values(series, k)
+    width = features.reach
+    state = _latest_values(series, k, width)
 
     def step(acc: Column, h: Column) -> Column:
-        feats = _aligned_features(acc["hist"], F.date_add(F.col("_t"), h))
-        p = predict({f: feats[f].cast("int" if f in CALENDAR else "double") for f in FEATURES}).cast("double")
+        feats = _aligned_features(acc["hist"], F.date_add(F.col("_t"), h), features)
+        p = predict({f: feats[f].cast("int" if f in CALENDAR else "double") for f in features.names}).cast("double")
         return F.struct(
             F.concat(F.slice(acc["hist"], 2, width - 1), F.array(p)).alias("hist"),
             F.concat(acc["preds"], F.array(p)).alias("preds"),

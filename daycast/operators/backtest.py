@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,12 +74,12 @@ def sarima_predictions(series: DataFrame, keys: Sequence[str] = (), test_days: i
     return sarima.sarima_backtest(series, keys, test_days)
 
 
-def train_trees(features: DataFrame, **params) -> GBTRegressionModel:
+def train_trees(features: DataFrame, keys: Sequence[str] = (), **params) -> gbt.TreeModel:
     """The pooled tree model fitted on the 'train' rows of a labelled feature matrix."""
-    return gbt.fit(features.where(F.col("split") == "train"), **params)
+    return gbt.fit(features.where(F.col("split") == "train"), keys, **params)
 
 
-def tree_predictions(model: GBTRegressionModel, features: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def tree_predictions(model: gbt.TreeModel, features: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``(K, ds, y, yhat)`` for the 'test' rows, one step ahead from actual lags, unfloored."""
     test = features.where(F.col("split") == "test")
     return gbt.predict(model, test).select(*keys, "ds", F.col("y").cast("double").alias("y"), F.col("yhat").cast("double").alias("yhat"))
@@ -149,7 +148,7 @@ def backtest(
     features = write_table(labelled_feature_matrix(ready, k, test_days), "backtest_features")
     model, t_preds = None, None
     if features.where(F.col("split") == "train").limit(1).count() > 0:
-        model = train_trees(features, **tree_params)
+        model = train_trees(features, k, **tree_params)
         t_preds = tree_predictions(model, features, k)
     metrics = backtest_metrics(status, s_preds, t_preds, k)
     preds = s_preds.where(F.col("status") == "ok").select(*k, F.lit(SARIMA).alias("model"), "ds", "y", "yhat", "coefficients")

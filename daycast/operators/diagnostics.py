@@ -99,22 +99,27 @@ def pacf(series: DataFrame, keys: Sequence[str] = (), max_lag: int = MAX_LAG) ->
 
 def decompose(series: DataFrame, keys: Sequence[str] = (), period: int = 7) -> DataFrame:
     """Classical additive decomposition with a centred moving-average trend (NULL
-    at the edges) and a weekday seasonal centred on zero.
+    at the edges) and a seasonal part for each of ``period`` phases, centred on zero.
 
-    Both the per-weekday mean and its centring are windows on the series key,
-    so the plan needs one exchange and no join.
+    An even period has no middle day, so its mean takes one day more and counts both
+    ends half.  A day's phase is its number modulo the period; with a period of 7 that
+    is its weekday.  Both the mean of a phase and its centring are windows on the
+    series key, so the plan needs one exchange and no join.
     """
     k = list(keys)
     half = period // 2
     w = series_window(k)
     frame = w.rowsBetween(-half, half)
+    total = F.sum("y").over(frame)
+    if period % 2 == 0:
+        total = total - (F.lag("y", half).over(w) + F.lead("y", half).over(w)) / 2
     n = F.count(F.lit(1)).over(whole_series(k))
-    trend = F.when((F.count("y").over(frame) == period) & (n >= 2 * period), F.avg("y").over(frame))
-    base = series.select(*k, "ds", "y", trend.alias("trend"), F.weekday("ds").alias("_wd"))
-    by_phase = Window.partitionBy(*k, "_wd")
+    trend = F.when((F.count("y").over(frame) == 2 * half + 1) & (n >= 2 * period), total / period)
+    base = series.select(*k, "ds", "y", trend.alias("trend"), F.pmod(F.unix_date("ds"), F.lit(period)).alias("_phase"))
+    by_phase = Window.partitionBy(*k, "_phase")
     s = F.avg(F.col("y") - F.col("trend")).over(by_phase)
     base = base.withColumn("_s", s).withColumn("_nw", F.count(F.lit(1)).over(by_phase))
-    # Each weekday group contributes its mean once: sum of s / n_w over its rows.
+    # Each phase contributes its mean once: sum of s / n_w over its rows.
     centre = F.sum(F.col("_s") / F.col("_nw")).over(whole_series(k)) / F.lit(float(period))
     seasonal = F.when(F.col("_has_trend"), F.col("_s") - centre)
     out = base.withColumn("_has_trend", F.max(F.col("trend").isNotNull().cast("int")).over(whole_series(k)) == 1)
@@ -162,15 +167,15 @@ def _ols(yv: np.ndarray, x: np.ndarray):
 
 def adf_statistic(y: np.ndarray, lags: int | None = None) -> tuple[float, float, int, int] | None:
     """ADF test with a constant: ``(statistic, p_value, used_lag, n_obs)`` or None
-    for a constant series, or one too short to tell its largest lag model from
-    an exact fit (below 18 days).  With ``lags`` None the lag count
-    minimises AIC over ``0..floor(12 (n/100)^0.25)`` on a common sample."""
+    for a constant series or one below 10 days.  With ``lags`` None the lag count
+    minimises AIC on a common sample, up to ``12 (n/100)^0.25`` and to what leaves
+    the largest model more rows than coefficients."""
     y = np.asarray(y, dtype=float)
     n = len(y)
     if n < 10 or np.all(y == y[0]):
         return None
     dy = np.diff(y)
-    maxlag = int(math.floor(12.0 * (n / 100.0) ** 0.25)) if lags is None else int(lags)
+    maxlag = min(int(math.floor(12.0 * (n / 100.0) ** 0.25)), n // 2 - 2) if lags is None else int(lags)
     if n - 1 - maxlag <= maxlag + 2:
         return None
 

@@ -10,6 +10,10 @@ because the series are gap-free.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from math import comb
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +23,33 @@ from daycast.operators.prepare import series_window
 LAGS = (1, 2, 3, 7, 14, 30)
 WIDTHS = (7, 30)
 CALENDAR = ("day_of_week", "month", "quarter", "day_of_month")
-FEATURES = tuple(f"lag_{n}" for n in LAGS) + CALENDAR + tuple(f"rolling_{n}" for n in WIDTHS)
+
+
+@dataclass(frozen=True)
+class FeatureSet:
+    """Which features describe a day: values so many days before it, the calendar, and means of so many
+    days before it.  A model keeps the set it was fitted on, and its recursion follows it."""
+
+    lags: tuple[int, ...] = LAGS
+    widths: tuple[int, ...] = WIDTHS
+
+    @property
+    def values(self) -> tuple[str, ...]:
+        """Features in the unit of the series itself."""
+        return tuple(f"lag_{n}" for n in self.lags) + tuple(f"rolling_{n}" for n in self.widths)
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        return tuple(f"lag_{n}" for n in self.lags) + CALENDAR + tuple(f"rolling_{n}" for n in self.widths)
+
+    @property
+    def reach(self) -> int:
+        """Days before a day that its features look back."""
+        return max(self.lags + self.widths)
+
+
+DAILY = FeatureSet()
+FEATURES = DAILY.names
 TEST_DAYS = 90
 HORIZON = 30
 
@@ -67,17 +97,16 @@ def rolling_means(series: DataFrame, keys: Sequence[str] = (), widths: Sequence[
     return series.select(*keys, "ds", "y", *rolling_columns(keys, widths))
 
 
-def all_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Series plus the twelve features, warm-up rows kept (features NULL there)."""
-    return series.select(
-        *keys, "ds", "y", *lag_columns(keys), *calendar_columns(F.col("ds")), *rolling_columns(keys)
-    )
+def all_features(series: DataFrame, keys: Sequence[str] = (), features: FeatureSet = DAILY) -> DataFrame:
+    """Series plus the features, warm-up rows kept (features NULL there)."""
+    lags, means = lag_columns(keys, features.lags), rolling_columns(keys, features.widths)
+    return series.select(*keys, "ds", "y", *lags, *calendar_columns(F.col("ds")), *means)
 
 
-def feature_matrix(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The twelve-feature table: six lags, four calendar parts, two trailing
+def feature_matrix(series: DataFrame, keys: Sequence[str] = (), features: FeatureSet = DAILY) -> DataFrame:
+    """The feature table, by default of six lags, four calendar parts and two trailing
     means; rows with any feature missing (the first 30 of a series) dropped."""
-    return all_features(series, keys).dropna(subset=list(FEATURES))
+    return all_features(series, keys, features).dropna(subset=list(features.names))
 
 
 def holdout_split(df: DataFrame, keys: Sequence[str] = (), test_days: int = TEST_DAYS) -> DataFrame:
@@ -86,16 +115,18 @@ def holdout_split(df: DataFrame, keys: Sequence[str] = (), test_days: int = TEST
     return df.withColumn("split", F.when(F.row_number().over(wd) <= test_days, "test").otherwise("train"))
 
 
-def labelled_feature_matrix(series: DataFrame, keys: Sequence[str] = (), test_days: int = TEST_DAYS) -> DataFrame:
+def labelled_feature_matrix(
+    series: DataFrame, keys: Sequence[str] = (), test_days: int = TEST_DAYS, features: FeatureSet = DAILY
+) -> DataFrame:
     """Feature matrix with ``split``: the last ``test_days`` complete rows are 'test'.
 
     Counting complete rows from the front and over the whole series uses the
     same ordering as the features, so features and split share one sort.
     """
     w = series_window(keys)
-    base = all_features(series, keys)
+    base = all_features(series, keys, features)
     complete = F.lit(True)
-    for f in FEATURES:
+    for f in features.names:
         complete = complete & F.col(f).isNotNull()
     base = base.withColumn("_complete", complete)
     n_complete = F.count(F.when(F.col("_complete"), 1)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -115,16 +146,27 @@ def future_dates(series: DataFrame, keys: Sequence[str] = (), horizon: int = HOR
     )
 
 
+def difference_column(keys: Sequence[str], d: int, seasonal_d: int = 0, period: int = 7, value: str = "y") -> Column:
+    """``value`` differenced ``d`` times from day to day and ``seasonal_d`` times over ``period`` days.
+
+    The repeated subtractions are one weighted sum of lags: the weights are those of
+    ``(1 - B)^d (1 - B^period)^seasonal_d``.  NULL until all lags exist.
+    """
+    weights: dict[int, int] = {}
+    for i in range(d + 1):
+        for j in range(seasonal_d + 1):
+            lag = i + j * period
+            weights[lag] = weights.get(lag, 0) + (-1) ** (i + j) * comb(d, i) * comb(seasonal_d, j)
+    w = series_window(keys)
+    past = lambda lag: F.lag(value, lag).over(w) if lag else F.col(value)
+    # The longest lag always has a weight, so the sum is NULL wherever it reaches before the start.
+    return reduce(add, (past(lag) * weight for lag, weight in sorted(weights.items()) if weight)).cast("double")
+
+
 def difference(series: DataFrame, keys: Sequence[str] = (), period: int = 7) -> DataFrame:
     """``diff_1``, ``diff_7`` and ``diff_1_7`` (the seasonal model's differencing)."""
-    w = series_window(keys)
-    d1 = F.col("y") - F.lag("y", 1).over(w)
-    d7 = F.col("y") - F.lag("y", period).over(w)
-    # diff_1 seven rows earlier: y[t-7] - y[t-8]
-    d17 = d1 - (F.lag("y", period).over(w) - F.lag("y", period + 1).over(w))
-    return series.select(
-        *keys, "ds", "y", d1.cast("double").alias("diff_1"), d7.cast("double").alias("diff_7"), d17.cast("double").alias("diff_1_7")
-    )
+    orders = {"diff_1": (1, 0), "diff_7": (0, 1), "diff_1_7": (1, 1)}
+    return series.select(*keys, "ds", "y", *[difference_column(keys, *order, period).alias(name) for name, order in orders.items()])
 
 
 def recent_history(series: DataFrame, keys: Sequence[str] = (), n: int = 90) -> DataFrame:

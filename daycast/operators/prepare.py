@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daycast.functions.dates import is_blank, parse_day_first, reject_reason
+from daycast.functions.dates import is_blank, parse_dates, reject_reason
 from daycast.functions.money import money_sum
 
 CAP_QUANTILE = 0.99
@@ -40,22 +40,32 @@ def whole_series(keys: Sequence[str]) -> Window:
     return Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
 
 
-def parse_order_dates(lines: DataFrame, date_col: str = "order_date") -> DataFrame:
+def parse_order_dates(lines: DataFrame, date_col: str = "order_date", formats: Sequence[str] = (), on_error: str = "mark") -> DataFrame:
     """Adds ``ds`` (NULL when blank or unreadable) and ``valid`` (false only for
-    present but unreadable text)."""
-    return lines.withColumn("ds", parse_day_first(F.col(date_col))).withColumn(
-        "valid", is_blank(F.col(date_col)) | F.col("ds").isNotNull()
-    )
+    present but unreadable text).
+
+    ``formats`` names the caller's own date patterns in the order to try them.  With
+    ``on_error`` 'fail' the first unreadable date ends the job; with 'mark' such rows
+    stay and can be set aside by ``valid``.
+    """
+    if on_error not in ("mark", "fail"):
+        raise ValueError("on_error must be 'mark' or 'fail'")
+    text = F.col(date_col)
+    ds = parse_dates(text, formats)
+    if on_error == "fail":
+        unreadable = F.raise_error(F.concat(F.lit("unreadable date: "), text)).cast("date")
+        ds = F.coalesce(ds, F.when(~is_blank(text), unreadable))
+    return lines.withColumn("ds", ds).withColumn("valid", is_blank(text) | F.col("ds").isNotNull())
 
 
-def dated_lines(lines: DataFrame, date_col: str = "order_date") -> DataFrame:
+def dated_lines(lines: DataFrame, date_col: str = "order_date", formats: Sequence[str] = ()) -> DataFrame:
     """Lines with a readable date, with ``ds`` added; blank and rejected dates are left out."""
-    return lines.withColumn("ds", parse_day_first(F.col(date_col))).where(F.col("ds").isNotNull())
+    return lines.withColumn("ds", parse_dates(F.col(date_col), formats)).where(F.col("ds").isNotNull())
 
 
-def rejected_lines(lines: DataFrame, date_col: str = "order_date") -> DataFrame:
+def rejected_lines(lines: DataFrame, date_col: str = "order_date", formats: Sequence[str] = ()) -> DataFrame:
     """Lines whose date text is present but unreadable, with a ``reason``."""
-    return lines.withColumn("reason", reject_reason(F.col(date_col))).where(F.col("reason").isNotNull())
+    return lines.withColumn("reason", reject_reason(F.col(date_col), formats)).where(F.col("reason").isNotNull())
 
 
 def daily_totals(

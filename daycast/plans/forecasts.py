@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,7 +45,7 @@ class BacktestRun:
     series: DataFrame
     metrics: DataFrame
     predictions: DataFrame
-    model: GBTRegressionModel | None
+    model: gbt.TreeModel | None
     keys: tuple[str, ...]
 
 
@@ -136,9 +135,9 @@ def gbt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = gbt.predict(run.model, train)
     err = F.col("y") - F.col("yhat")
     return scored.agg(
-        F.lit(run.model.getNumTrees).cast("int").alias("n_trees"),
-        F.lit(2 * float(run.model.getOrDefault("stepSize"))).alias("learning_rate"),
-        F.lit(int(run.model.getOrDefault("maxDepth"))).alias("max_depth"),
+        F.lit(run.model.trees.getNumTrees).cast("int").alias("n_trees"),
+        F.lit(2 * float(run.model.trees.getOrDefault("stepSize"))).alias("learning_rate"),
+        F.lit(int(run.model.trees.getOrDefault("maxDepth"))).alias("max_depth"),
         F.count(F.lit(1)).alias("n_train"),
         F.count_distinct("store_id").alias("n_series"),
         F.avg(F.abs(err)).alias("train_mae"),
@@ -211,7 +210,7 @@ def tree_forecast(run: BacktestRun, horizon: int = HORIZON) -> DataFrame:
         # One series: its metrics table has one row per model.
         series = run.series if ok.count() > 0 else run.series.limit(0)
     features = feat.labelled_feature_matrix(series, k)
-    out = gbt.recursive_forecast(last_feature_rows(features, k), k, gbt.model_predictor(run.model), horizon)
+    out = gbt.forecast(run.model, last_feature_rows(features, k), k, horizon)
     return out.select(*schema_cols)
 
 
@@ -302,9 +301,9 @@ def _pooled_tree_forecast(series: DataFrame, keys, status: DataFrame, name: str,
     features = write_table(feat.labelled_feature_matrix(bt.ok_series(series, status, k), k), f"{name}_features")
     if features.where(F.col("split") == "train").limit(1).count() == 0:
         return None, None, None
-    model = bt.train_trees(features)
+    model = bt.train_trees(features, k)
     preds = bt.tree_predictions(model, features, k)
-    fc = gbt.recursive_forecast(last_feature_rows(features, k), k, gbt.model_predictor(model), horizon)
+    fc = gbt.forecast(model, last_feature_rows(features, k), k, horizon)
     return model, preds, fc
 
 
@@ -379,6 +378,6 @@ def holdout_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select(F.col("test_days").cast("int").alias("test_days"), "n_test", "mae", "rmse")
 
 
-def sales_tree_model(spark: SparkSession, data_dir: str) -> GBTRegressionModel | None:
+def sales_tree_model(spark: SparkSession, data_dir: str) -> gbt.TreeModel | None:
     """The tree model of the sales backtest (fitted on train days only)."""
     return run_backtest(spark, data_dir, "sales").model

@@ -12,7 +12,6 @@ does nothing.
 
 from __future__ import annotations
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +30,7 @@ class ForecastRefreshSink:
     """``foreachBatch`` sink: upsert the feed's daily totals, then write a fresh
     forecast of the combined series."""
 
-    def __init__(self, history_daily: DataFrame, model: GBTRegressionModel, out_dir: str, horizon: int = HORIZON):
+    def __init__(self, history_daily: DataFrame, model: gbt.TreeModel, out_dir: str, horizon: int = HORIZON):
         self.history_daily = history_daily.select("ds", F.col("y").cast("double").alias("y"))
         self.model = model
         self.out_dir = out_dir.rstrip("/")
@@ -53,7 +52,7 @@ class ForecastRefreshSink:
         fm = feat.labelled_feature_matrix(self.series(spark))
         last = fm.withColumn("_r", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.col("ds").desc())))
         last = last.where(F.col("_r") == 1).drop("_r")
-        out = gbt.recursive_forecast(last, (), gbt.model_predictor(self.model), self.horizon)
+        out = gbt.forecast(self.model, last, (), self.horizon)
         return out.select("step", "ds", "yhat")
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
@@ -70,7 +69,7 @@ def stream_forecast_refresh(
     spark: SparkSession,
     landing_dir: str,
     history_daily: DataFrame,
-    model: GBTRegressionModel,
+    model: gbt.TreeModel,
     out_dir: str,
     checkpoint_dir: str,
     horizon: int = HORIZON,

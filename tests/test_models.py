@@ -256,6 +256,39 @@ def test_trees_beat_the_training_mean_on_weekly_data(spark):
     assert mae_trees < mae_mean
 
 
+def _last_rows(matrix):
+    latest = F.row_number().over(Window.partitionBy("store_id").orderBy(F.col("ds").desc()))
+    return matrix.withColumn("_latest", latest).where("_latest = 1").drop("_latest")
+
+
+def test_a_series_of_another_size_leaves_the_others_as_they_were(spark):
+    values = {k: _weekly(200, 30 + k) for k in range(1, 4)}
+    runs = []
+    # A power of two scales without rounding, so that no split of the trees can fall elsewhere.
+    for factor in (1.0, 1024.0):
+        matrix = feat.labelled_feature_matrix(_series(spark, {**values, 1: [factor * v for v in values[1]]}), ("store_id",))
+        model = bt.train_trees(matrix, ("store_id",), n_trees=10)
+        runs.append([
+            {(r.store_id, r.ds): r.yhat for r in rows.collect()}
+            for rows in (bt.tree_predictions(model, matrix, ("store_id",)), gbt.forecast(model, _last_rows(matrix), ("store_id",), 12))
+        ])
+    for plain, larger in zip(*runs):
+        assert plain and larger == {key: pytest.approx(v * (1024 if key[0] == 1 else 1), rel=1e-6) for key, v in plain.items()}
+
+
+def test_a_model_forecasts_with_the_features_it_was_fitted_on(spark):
+    series, few = _series(spark, {1: _weekly(150, 41), 2: _weekly(40, 42)}), feat.FeatureSet(lags=(1, 7), widths=(7,))
+    matrix = feat.feature_matrix(series, ("store_id",), few)
+    assert set(few.names) < set(matrix.columns) and matrix.count() == 150 + 40 - 14
+    model = gbt.fit(matrix, ("store_id",), few, n_trees=5)
+    assert [name for name, _ in gbt.importances(model)] == list(few.names)
+    ahead = gbt.forecast(model, _last_rows(matrix), ("store_id",), 30).collect()
+    aligned = gbt.aligned_forecast(model, series, ("store_id",), 30).collect()
+    for rows in (ahead, aligned):
+        assert {(r.store_id, r.step) for r in rows} == {(k, step) for k in (1, 2) for step in range(1, 31)}
+        assert all(500 < r.yhat < 2500 for r in rows)
+
+
 def test_tree_fit_cuts_the_prediction_lineage(spark):
     # Without a periodic checkpoint the running predictions of a 500-tree fit
     # form a lineage deep enough to overflow a task's stack.
