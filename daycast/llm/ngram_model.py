@@ -14,19 +14,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from daycast.llm import elias_fano
+from daycast.llm.groups import release_memory
 from daycast.session import new_table_path, ship_package
 
 #: Longest n-gram, and the count that absolute discounting takes from each.
 ORDER, DISCOUNT = 3, 0.75
 #: A byte holds the logarithm of a probability in steps of 1 / STEPS, down to 255 steps.
 STEPS = 28
-#: Characters of text that a task works on at once.
-CHUNK = 8_000_000
+#: Characters of text that a task works on at once, and bytes of text whose n-grams make up a shard.
+CHUNK = 6_000_000
+SHARD_BYTES = 10_000_000
 START, END = np.uint64(0x5EED), np.uint64(0xE0F)
 _LOW32, _LOW48 = np.uint64(2**32 - 1), np.uint64(2**48 - 1)
 
@@ -68,7 +71,23 @@ def level_keys(hashes: np.ndarray, sizes: np.ndarray, level: int, shards: int) -
         before = np.where(place >= back, np.roll(hashes, back), START)
         context = (context ^ before) * np.uint64(0x9E3779B97F4A7C15)
         context ^= context >> np.uint64(31)
-    return (context >> np.uint64(32)) % np.uint64(shards), ((context & _LOW32) << np.uint64(32)) | (hashes & _LOW32)
+    # A shard holds a range of contexts, whose differences are small.
+    return ((context & _LOW32) * np.uint64(shards)) >> np.uint64(32), ((context & _LOW32) << np.uint64(32)) | (hashes & _LOW32)
+
+
+def _range(shard: int, shards: int) -> tuple[np.uint64, int]:
+    """The first context of a shard and how many contexts it may hold."""
+    first, end = (-(-(number << 32) // shards) for number in (shard, shard + 1))
+    return np.uint64(first), end - first
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Small numbers with their bytes sorted by weight, compressed."""
+    return zstandard.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
 def _by_shard(shard: np.ndarray, key: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -93,18 +112,19 @@ def _quantised(probability: np.ndarray) -> np.ndarray:
 _VALUES = 10.0 ** (-np.arange(256) / STEPS)
 
 
-def build_shard(level: int, keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+def build_shard(level: int, keys: np.ndarray, counts: np.ndarray, shard: int = 0, shards: int = 1) -> dict[str, np.ndarray]:
     """The arrays of one shard of a level, from distinct rising keys and their counts."""
     if level == 1:
         coded = elias_fano.encode(keys, 2**48)
-        return {**{f"key_{k}": v for k, v in coded.items()}, "count": counts.astype(np.uint32)}
+        return {**{f"key_{k}": v for k, v in coded.items()}, "count": counts.astype(np.int64)}
     contexts, begins = _distinct(keys >> np.uint64(32))
     followers = np.diff(np.append(begins, len(keys)))
     totals = np.add.reduceat(counts, begins)
     place = np.repeat(np.arange(len(contexts), dtype=np.uint64), followers)
     relative = elias_fano.encode((place << np.uint64(32)) | (keys & _LOW32), len(contexts) << 32)
+    first, span = _range(shard, shards)
     return {
-        **{f"context_{k}": v for k, v in elias_fano.encode(contexts, 2**32).items()},
+        **{f"context_{k}": v for k, v in elias_fano.encode(contexts - first, span).items()},
         **{f"next_{k}": v for k, v in relative.items()},
         "share": _quantised((counts - DISCOUNT) / np.repeat(totals, followers)),
         "left": _quantised(DISCOUNT * followers / totals),
@@ -166,7 +186,7 @@ class Trie:
                 if part := self._part(level, number):
                     pairs, begins = _distinct(key[places])
                     contexts, firsts = _distinct(pairs >> np.uint64(32))
-                    context = elias_fano.find({k: part[f"context_{k}"] for k in ("low", "words", "zeros")}, contexts)
+                    context = elias_fano.find({k: part[f"context_{k}"] for k in ("low", "words", "zeros")}, contexts - _range(number, self.shards)[0])
                     context = np.repeat(context, np.diff(np.append(firsts, len(pairs))))
                     known = context >= 0
                     share, left = np.zeros(len(pairs)), np.ones(len(pairs))
@@ -191,7 +211,8 @@ def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> Trie:
     if "://" in folder:
         raise ValueError(f"the model's files are mapped into memory and need a mounted folder, not {folder}")
     folder = "/" + folder.lstrip("/")
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(F.col(text_col)).cast("long"))).first()[0] or 0
+    shards = -(-size // SHARD_BYTES) or 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,22 +224,27 @@ def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> Trie:
                     for number, places in _by_shard(shard, key):
                         keys, begins = _distinct(key[places])
                         upper, firsts = _distinct(keys >> np.uint64(32))
-                        sizes_above = np.diff(np.append(firsts, len(keys))).astype(np.uint32)
-                        counts = np.diff(np.append(begins, len(places))).astype(np.uint32)
-                        parts = (upper.astype(np.uint32), sizes_above, keys.astype(np.uint32), counts)
-                        rows.append((level, number, *(part.tobytes() for part in parts)))
+                        steps, below = np.diff(upper, prepend=np.uint64(0)), np.diff(np.append(firsts, len(keys)))
+                        counts = np.diff(np.append(begins, len(places)))
+                        rows.append((level, number, _packed(steps), _packed(below), keys.astype("<u4").tobytes(), _packed(counts)))
                     names = ["level", "shard", "upper", "sizes", "lower", "counts"]
                     kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
                     yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names=names)
+        release_memory()
 
     def build(table: pa.Table) -> pa.Table:
         level, shard = table["level"][0].as_py(), table["shard"][0].as_py()
-        whole = lambda name: np.concatenate([np.frombuffer(part.as_buffer(), np.uint32) for part in table[name]])
-        keys = (np.repeat(whole("upper"), whole("sizes")).astype(np.uint64) << np.uint64(32)) | whole("lower")
+        keys, counts = [], []
+        for upper, below, lower, times in zip(*(table[name].to_pylist() for name in ("upper", "sizes", "lower", "counts"))):
+            contexts = np.repeat(np.cumsum(_unpacked(upper), dtype=np.uint64), _unpacked(below))
+            keys.append((contexts << np.uint64(32)) | np.frombuffer(lower, "<u4"))
+            counts.append(_unpacked(times))
+        keys, counts = np.concatenate(keys), np.concatenate(counts).astype(np.int64)
         order_by_key = np.argsort(keys, kind="stable")
         keys, begins = _distinct(keys[order_by_key])
-        counts = np.add.reduceat(whole("counts")[order_by_key].astype(np.int64), begins)
-        _save(build_shard(level, keys, counts), f"{folder}/{level}-{shard}.arrow")
+        counts = np.add.reduceat(counts[order_by_key], begins)
+        _save(build_shard(level, keys, counts, shard, shards), f"{folder}/{level}-{shard}.arrow")
+        release_memory()
         row = {"level": [level], "shard": [shard], "total": [int(counts.sum())], "types": [len(keys)], "once": [int((counts == 1).sum())]}
         return pa.table(row, pa.schema([("level", pa.int32()), ("shard", pa.int32()), *((n, pa.int64()) for n in ("total", "types", "once"))]))
 
@@ -250,6 +276,7 @@ def score_texts(docs: DataFrame, model: Trie, id_col: str = "doc_id", text_col:
                 found = [sizes, sums((counts > 0).astype(np.int64)), np.full(len(texts), model.total), base, sums(np.log10(chance))]
                 columns = [batch.column(0).slice(start, len(texts)), *(pa.array(c, kind) for c, kind in zip(found, kinds[1:]))]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
+        release_memory()
 
     narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return narrow.mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

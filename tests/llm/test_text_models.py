@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from daycast.llm import elias_fano
+from daycast.llm import elias_fano, ngram_model
 from daycast.llm.decontamination import drop_contaminated, find_benchmark_items
 from daycast.llm.html_blocks import blocks
 from daycast.llm.html_text import extract_main_text
@@ -99,6 +99,43 @@ def test_scores_depend_on_two_words_before(spark):
     assert scores[1] > scores[2] + 0.3
 
 
+def plain_score(learned: list[str], text: str) -> tuple[float, int]:
+    """The log-probability of a text by discounted counts of one to three words, and its tokens."""
+    grams: Counter = Counter()
+    for known in learned:
+        words = ["<", "<", *known.lower().split(), None]
+        for at in range(2, len(words)):
+            grams.update(tuple(words[at - back : at + 1]) for back in range(3))
+    alone = {gram: n for gram, n in grams.items() if len(gram) == 1}
+    total = sum(alone.values())
+    unseen = min(max(sum(n == 1 for n in alone.values()), 1) / total, 0.5)
+    words, score = ["<", "<", *text.lower().split(), None], 0.0
+    for at in range(2, len(words)):
+        chance = (1 - unseen) * alone[words[at],] / total if (words[at],) in alone else unseen
+        for back in (1, 2):
+            context = tuple(words[at - back : at])
+            after = {gram: n for gram, n in grams.items() if len(gram) == back + 1 and gram[:-1] == context}
+            if after:
+                own = after.get((*context, words[at]), 0)
+                chance = (max(own - 0.75, 0) + 0.75 * len(after) * chance) / sum(after.values())
+        score += math.log10(chance)
+    return score, len(words) - 2
+
+
+@pytest.mark.parametrize("shard_bytes", [10_000_000, 300])
+def test_scores_are_those_of_a_plain_model(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(ngram_model, "SHARD_BYTES", shard_bytes)
+    rng = random.Random(8)
+    made = [" ".join(f"w{int(rng.paretovariate(0.9)) % 40}" for _ in range(rng.randint(0, 25))) for _ in range(90)]
+    learned, asked = made[:70], [*made[60:], "never w1 W2", ""]
+    model = train(spark.createDataFrame([(i, text, None, None) for i, text in enumerate(learned)], SCHEMA))
+    scores = score_texts(spark.createDataFrame([(i, text, None, None) for i, text in enumerate(asked)], SCHEMA), model)
+    for row in scores.collect():
+        score, count = plain_score(learned, asked[row["doc_id"]])
+        # Two stored probabilities a token are each rounded down by up to one step.
+        assert row["n_tokens"] == count and score - 2 * count / ngram_model.STEPS <= row["score"] <= score + 1e-9
+
+
 ENGLISH = "the quick brown fox jumps over the lazy dog and then it runs through the forest with the others".split()
 GERMAN = "der schnelle braune fuchs springt über den faulen hund und dann läuft er durch den wald mit den anderen".split()
 
