@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,6 +51,9 @@ def _bounded(parts: list[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table,
 def release_memory() -> None:
     """Give what a worker has freed back to the machine; the worker lives on for other jobs."""
     pa.default_memory_pool().release_unused()
+    # Only the GNU C library keeps freed memory that it can be asked for.
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def in_blocks(rows: DataFrame, group: Column, members: Column, row: str) -> DataFrame:

@@ -27,19 +27,19 @@ from daycast.session import new_table_path, ship_package
 ORDER, DISCOUNT = 3, 0.75
 #: A byte holds the logarithm of a probability in steps of 1 / STEPS, down to 255 steps.
 STEPS = 28
-#: Characters of text that a task works on at once, and bytes of text whose n-grams make up a shard.
-CHUNK = 6_000_000
+#: Characters of text that a task counts and scores at once, and bytes of text whose n-grams make up a shard.
+COUNTED, SCORED = 6_000_000, 1_500_000
 SHARD_BYTES = 10_000_000
 START, END = np.uint64(0x5EED), np.uint64(0xE0F)
 _LOW32, _LOW48 = np.uint64(2**32 - 1), np.uint64(2**48 - 1)
 
 
-def _chunks(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
+def _chunks(column: pa.Array, most: int) -> Iterator[tuple[int, list[str]]]:
     start, held, size = 0, [], 0
     for i, text in enumerate(value.as_py() for value in column):
         held.append(text or "")
         size += len(held[-1])
-        if size >= CHUNK:
+        if size >= most:
             yield start, held
             start, held, size = i + 1, [], 0
     if held:
@@ -216,7 +216,7 @@ def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> Trie:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in _chunks(batch.column(0)):
+            for _, texts in _chunks(batch.column(0), COUNTED):
                 hashes, sizes = tokens(texts)
                 for level in range(1, order + 1):
                     shard, key = level_keys(hashes, sizes, level, shards)
@@ -267,7 +267,7 @@ def score_texts(docs: DataFrame, model: Trie, id_col: str = "doc_id", text_col:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in _chunks(batch.column(1)):
+            for start, texts in _chunks(batch.column(1), SCORED):
                 hashes, sizes = tokens(texts)
                 counts, chance = model.score(hashes, sizes)
                 starts = np.cumsum(sizes) - sizes
