@@ -145,7 +145,9 @@ def _save(arrays: dict[str, np.ndarray], path: str) -> None:
 def _map(path: str) -> dict[str, np.ndarray]:
     table = pa.ipc.open_file(pa.memory_map(path)).read_all()
     kinds = table.schema.metadata
-    return {name: np.frombuffer(table[name][0].as_buffer(), np.dtype(kinds[name.encode()].decode())) for name in table.column_names}
+    # The buffer of a column's values is the mapped file itself; taking the value out would copy it.
+    data = {name: table[name].chunk(0).buffers()[2] or b"" for name in table.column_names}
+    return {name: np.frombuffer(values, np.dtype(kinds[name.encode()].decode())) for name, values in data.items()}
 
 
 class Trie:
