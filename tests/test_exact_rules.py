@@ -143,3 +143,9 @@ def test_stationarity_statistic_of_known_regressions():
         found = diagnostics.adf_statistic(rng.normal(size=n))
         assert found is not None and found[2] <= n // 2 - 2
     assert diagnostics.adf_statistic(rng.normal(size=9)) is None and diagnostics.adf_statistic(np.ones(50)) is None
+
+
+def test_sorted_series_come_in_key_and_day_order(spark):
+    rows = [(k, START + dt.timedelta(days=(7 * i) % 20), float(i)) for i in range(20) for k in (3, 1, 2)]
+    found = [tuple(row) for row in features.sort_series(spark.createDataFrame(rows, "k int, ds date, y double"), ["k"]).collect()]
+    assert found == sorted(rows) and found != rows
