@@ -9,21 +9,30 @@ text blocks from a bounded sample of the pages.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daycast.llm.html_blocks import blocks
 from daycast.session import ship_package
 
-#: Pages whose texts fill the training layouts, layouts per step and steps.
+Block = tuple[str, tuple[str, ...], float]
+
+#: Pages whose texts fill the training layouts, their most characters, layouts per step and steps.
 SAMPLE_PAGES = 300
+SAMPLE_LENGTH = 200_000
 BATCH = 32
 STEPS = 500
 PATH_SIZE, WORD_SIZE, HIDDEN_SIZE = 128, 16, 16
+#: Blocks whose vectors are held at once, and bytes of pages that are parsed at once; a page above
+#: either bound is read by itself, in parts.
+BLOCKS_HELD = 20_000
+BYTES_HELD = 4_000_000
 
 #: Elements that wrap each part of a page, as paths of element, class and id words.
 WRAPPERS = ["body", "body div wrapper", "body div page container", "body div site", "body div main content", "body main"]
@@ -58,7 +67,7 @@ class BlockVectors:
         self.tags: dict[str, int] = {}
         self.words: dict[str, int] = {}
 
-    def __call__(self, page: list[tuple[str, tuple[str, ...], float]]) -> np.ndarray:
+    def __call__(self, page: list[Block]) -> np.ndarray:
         if len(self.words) > 200_000:
             self.words = {}
         out = np.zeros((len(page), self.size), np.float32)
@@ -86,33 +95,50 @@ class BlockLabeller:
             self.weights |= {f"{way}_in": draw(inputs, 4 * hidden), f"{way}_own": draw(hidden, 4 * hidden), f"{way}_bias": np.zeros(4 * hidden, np.float32)}
             self.weights[f"{way}_bias"][hidden : 2 * hidden] = 1  # remember at first
 
-    def _run(self, x: np.ndarray, mask: np.ndarray, way: str) -> tuple[np.ndarray, list]:
-        """Hidden states (time, page, unit); padded steps carry the state on."""
+    def _run(self, x: np.ndarray, mask: np.ndarray, way: str, kept: list | None = None, start: tuple | None = None) -> tuple[np.ndarray, tuple]:
+        """Hidden states (time, page, unit) and the last one; padded steps carry the state on.
+
+        ``kept`` takes what training needs of each step; ``start`` is where an earlier part ended.
+        """
         w, n = self.weights, self.hidden
         gates_in = x @ w[f"{way}_in"] + w[f"{way}_bias"]
-        h = c = np.zeros((x.shape[1], n), np.float32)
-        states, kept = np.zeros((*x.shape[:2], n), np.float32), []
+        h, c = start or [np.zeros((x.shape[1], n), np.float32)] * 2
+        states = np.zeros((*x.shape[:2], n), np.float32)
         for t in range(len(x)) if way == "ahead" else reversed(range(len(x))):
             gates = gates_in[t] + h @ w[f"{way}_own"]
             i, f, o = (_sigmoid(gates[:, k * n : (k + 1) * n]) for k in range(3))
             g = np.tanh(gates[:, 3 * n :])
             on = mask[t][:, None]
             new = f * c + i * g
-            kept.append((t, i, f, o, g, h, c, np.tanh(new), on))
-            h, c = on * o * np.tanh(new) + (1 - on) * h, on * new + (1 - on) * c
+            squashed = np.tanh(new)
+            if kept is not None:
+                kept.append((t, i, f, o, g, h, c, squashed, on))
+            h, c = on * o * squashed + (1 - on) * h, on * new + (1 - on) * c
             states[t] = h
-        return states, kept
-
-    def predict(self, x: np.ndarray, mask: np.ndarray) -> np.ndarray:
-        """Probabilities (time, page)."""
-        states = np.concatenate([self._run(x, mask, way)[0] for way in ("ahead", "back")], 2)
-        return _sigmoid((states @ self.weights["out"] + x @ self.weights["skip"] + self.weights["bias"])[..., 0])
+        return states, (h, c)
+
+    def predict(self, pages: list[list[Block]], vectors: BlockVectors) -> np.ndarray:
+        """Probabilities (time, page); long pages are read in parts, once in each direction."""
+        w, longest = self.weights, max(map(len, pages))
+        step = max(BLOCKS_HELD // len(pages), 1)
+        # The way back begins with the part that the way ahead ended with.
+        part = lru_cache(1)(lambda at: _padded([vectors(page[at : at + step]) for page in pages]))
+        logits = np.zeros((longest, len(pages)), np.float32) + w["bias"]
+        for k, way in enumerate(("ahead", "back")):
+            state, out = None, w["out"][k * self.hidden : (k + 1) * self.hidden]
+            for at in range(0, longest, step)[:: 1 if way == "ahead" else -1]:
+                x, mask = part(at)
+                states, state = self._run(x, mask, way, start=state)
+                logits[at : at + step] += (states @ out)[..., 0]
+                if way == "ahead":
+                    logits[at : at + step] += (x @ w["skip"])[..., 0]
+        return _sigmoid(logits)
 
     def gradients(self, x: np.ndarray, mask: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean cross-entropy, by back-propagation through time."""
         w, n, grads = self.weights, self.hidden, {}
-        runs = {way: self._run(x, mask, way) for way in ("ahead", "back")}
-        states = np.concatenate([runs[way][0] for way in runs], 2)
+        runs: dict[str, list] = {"ahead": [], "back": []}
+        states = np.concatenate([self._run(x, mask, way, kept)[0] for way, kept in runs.items()], 2)
         logits = (states @ w["out"] + x @ w["skip"] + w["bias"])[..., 0]
         error = ((_sigmoid(logits) - wanted) * mask / mask.sum())[..., None]
         grads["out"], grads["skip"] = np.tensordot(states, error, ((0, 1), (0, 1))), np.tensordot(x, error, ((0, 1), (0, 1)))
@@ -122,7 +148,7 @@ class BlockLabeller:
             gates_error = np.zeros((*x.shape[:2], 4 * n), np.float32)
             own = np.zeros_like(w[f"{way}_own"])
             dh = dc = np.zeros((x.shape[1], n), np.float32)
-            for t, i, f, o, g, h, c, squashed, on in reversed(runs[way][1]):
+            for t, i, f, o, g, h, c, squashed, on in reversed(runs[way]):
                 dh = dh + into[t, :, k * n : (k + 1) * n]
                 through = on * dh
                 cell = on * dc + through * o * (1 - squashed**2)
@@ -203,34 +229,47 @@ def main_texts(pages: list[str], model: BlockLabeller, vectors: BlockVectors) ->
     found = [blocks(page) for page in pages]
     out = [""] * len(pages)
     order = sorted((i for i, page in enumerate(found) if page), key=lambda i: len(found[i]))
-    for at in range(0, len(order), 64):
-        part = order[at : at + 64]
-        scores = model.predict(*_padded([vectors(found[i]) for i in part]))
+    while order:
+        # Pages of like length go together, as many as the longest of them allows.
+        count = max(min(64, BLOCKS_HELD // len(found[order[-1]])), 1)
+        part, order = order[-count:], order[:-count]
+        scores = model.predict([found[i] for i in part], vectors)
         for k, i in enumerate(part):
             out[i] = " ".join(block[0] for block, score in zip(found[i], scores[:, k]) if score > 0.5)
     return out
 
 
+def _sampled_texts(pages: DataFrame) -> list[str]:
+    """Text blocks of the ``SAMPLE_PAGES`` pages whose ids have the smallest hashes, in any file layout."""
+    usable = pages.filter(F.length("html").between(1, SAMPLE_LENGTH))
+    mark = F.xxhash64("page_id").alias("mark")
+    last = usable.select(mark).distinct().orderBy("mark").limit(SAMPLE_PAGES).agg(F.max("mark")).first()[0]
+    sample = usable.select(mark, "html").filter(F.col("mark") <= F.lit(last).cast("long")).groupBy("mark").agg(F.min("html").alias("html"))
+    return [block[0] for row in sorted(sample.collect()) for block in blocks(row["html"])]
+
+
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``page_id, url, text, n_chars`` for every row.
 
     A page without main text, or null or empty HTML, gives an empty text.  Rows that repeat an id
-    are extracted each.
+    are extracted each.  Pages may be of any length and may leave any tag open.
     """
     ship_package(pages.sparkSession)
-    sample = [row[0] for row in pages.select(html_col).filter(F.length(html_col) > 0).limit(SAMPLE_PAGES).collect()]
-    texts = [block[0] for page in sample for block in blocks(page)] or ["Some words of text."]
-    model = pages.sparkSession.sparkContext.broadcast(train_labeller(texts))
+    narrow = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
+    model = pages.sparkSession.sparkContext.broadcast(train_labeller(_sampled_texts(narrow) or ["Some words of text."]))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors = BlockVectors()
         for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
+            ends = np.cumsum(pc.fill_null(pc.binary_length(whole.column(2)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            at = 0
+            while at < whole.num_rows:
+                fits = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BYTES_HELD, "right"))
+                batch = whole.slice(at, max(min(fits - at, 256), 1))
+                at += batch.num_rows
                 found = main_texts([html or "" for html in batch.column(2).to_pylist()], model.value, vectors)
                 sizes = pa.array([len(text) for text in found], pa.int64())
                 columns = [batch.column(0), batch.column(1), pa.array(found, pa.string()), sizes]
                 yield pa.RecordBatch.from_arrays(columns, names=["page_id", "url", "text", "n_chars"])
 
-    narrow = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     return narrow.mapInArrow(extract, "page_id long, url string, text string, n_chars long")

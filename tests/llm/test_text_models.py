@@ -5,15 +5,16 @@ from __future__ import annotations
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from daycast.llm import elias_fano, ngram_model
+from daycast.llm import elias_fano, html_text, ngram_model
 from daycast.llm.decontamination import drop_contaminated, find_benchmark_items
 from daycast.llm.html_blocks import blocks
-from daycast.llm.html_text import extract_main_text
+from daycast.llm.html_text import BlockVectors, extract_main_text, train_labeller
 from daycast.llm.language import drop_unidentified, identify_languages, learn_languages
 from daycast.llm.licences import find_licences
 from daycast.llm.ngram_model import score_texts, train
@@ -221,3 +222,24 @@ def test_a_head_left_open_ends_where_the_page_begins():
     head = "<html><head><meta charset=utf-8><title>T</title><style>p{}</style>"
     for page in ("<body><p>Some text</p></body></html>", "<div><p>Some text</p></div>", "Some text", "<b>Some</b> text"):
         assert [text for text, *_ in blocks(head + page)] == ["Some text"]
+
+
+def test_pages_that_never_end_take_linear_time():
+    text = "word " * 40_000
+    for page in ("<div " * 200_000, "<b '>'" * 170_000 + "'", "<div>x" * 150_000, "<p a=\"" * 100_001, "<!" * 500_000, f"<a title='>{text}"):
+        began = time.process_time()
+        blocks(page)
+        assert time.process_time() - began < 10
+    assert blocks(f"<a title='>{text}")[0][0] == text.strip()
+
+
+def test_a_long_page_is_read_in_parts_like_a_whole_one(spark, monkeypatch):
+    model, page = train_labeller(["Some words of text."], steps=5), blocks(PAGE) * 30
+    whole = model.predict([page, page[:7]], BlockVectors())
+    monkeypatch.setattr(html_text, "BLOCKS_HELD", 20)
+    assert np.allclose(model.predict([page, page[:7]], BlockVectors())[:7], whole[:7], atol=1e-5)
+    table = "<table>" + "<tr><td>one cell</td></tr>" * 30_000 + "</table>"
+    monkeypatch.undo()
+    rows = [(i, "u", PAGE) for i in range(5)] + [(9, "u", table)]
+    found = [sorted(map(tuple, extract_main_text(spark.createDataFrame(order, "page_id long, url string, html string")).collect())) for order in (rows, rows[::-1])]
+    assert found[0] == found[1] and len(found[0]) == 6
