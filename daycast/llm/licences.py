@@ -1,14 +1,18 @@
 """Licence notices in documents, by a trained paragraph classifier.
 
-A sparse logistic regression over word n-grams reads every line of every document and names a
-licence family or none.  It learns from windows of the notices below, as licences, and from a
-bounded sample of the corpus, as anything else.  The least probability that counts is set on lines
-that it did not learn from.  A prediction stands only if most of the line's word pairs occur in the
-family's notices.  All of it runs as DataFrame and Spark ML expressions.
+A sparse logistic regression over word n-grams reads every sentence of every document and names a
+licence family or none; a long sentence is read in overlapping windows, so a notice may stand
+anywhere in a paragraph.  It learns from windows of the notices below, as licences, and from a
+bounded sample of the corpus, as anything else.  The least probability that counts follows from all
+ordinary sentences of the corpus.  A prediction stands only if most of the sentence's word pairs
+occur in the family's notices, or several in a row that no other family has.  All of it runs as
+DataFrame and Spark ML expressions.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
@@ -75,13 +79,18 @@ OTHER_USES = [
     "The software comes with a free manual and a public forum.",
 ]
 NONE = "none"
-#: Lines of the corpus in the fit, at most about this many, and the size of the hashed word space.
-SAMPLE_LINES = 20_000
+#: Sentences of the corpus in the fit, at most this many, and the size of the hashed word space.
+SAMPLE = 20_000
 FEATURES = 1 << 13
-#: Weight of each notice in the fit, dealt over its windows; a line of the corpus weighs 1.
+#: Weight of each notice in the fit, dealt over its windows; a sentence of the corpus weighs 1.
 NOTICE_WEIGHT = 50
-#: Share of a line's word pairs that must occur in the family's notices.
+#: Words that are read at once, and those that two windows of a long sentence share.
+WINDOW, OVERLAP = 24, 8
+#: Share of all word pairs, or number of pairs in a row, that must occur in the family's notices.
 CONFIRMED = 0.6
+IN_A_ROW = 4
+#: Share of ordinary sentences that may pass for a licence before the notices are compared.
+MISTAKEN = 0.001
 
 
 def _words(line: Column) -> Column:
@@ -102,49 +111,65 @@ def _features(lines: DataFrame) -> DataFrame:
     return HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(terms).drop("terms")
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _passages(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, line, words``: sentences of each line, long ones in overlapping windows."""
     lines = F.posexplode(F.split(F.coalesce(F.col(text_col), F.lit("")), r"\r?\n")).alias("line", "text")
-    return docs.select(F.col(id_col).alias("doc_id"), lines).filter(F.trim("text") != "")
+    sentences = F.explode(F.split("text", r"(?<=[.!?;])\s+(?=[\p{Lu}\"'(])")).alias("sentence")
+    found = docs.select(F.col(id_col).alias("doc_id"), lines).select("doc_id", "line", sentences)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - OVERLAP, F.lit(1)), F.lit(WINDOW - OVERLAP))
+    windows = F.explode(F.transform(starts, lambda start: F.slice("words", start, WINDOW))).alias("words")
+    found = found.select("doc_id", "line", _words(F.col("sentence")).alias("words"))
+    return found.filter(F.size("words") > 0).select("doc_id", "line", windows)
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, licence, lines, score``: a row per document and licence family found in it.
 
     ``lines`` lists the lines, from 0, and ``score`` is the highest probability among them.  Null
-    and empty texts hold no licence.  Rows that repeat an id count as one document.
+    and empty texts hold no licence.  Rows that repeat an id count as one document.  A notice of a few
+    words in the midst of a long text without any punctuation can be missed.
     """
     spark = docs.sparkSession
     families = [NONE, *NOTICES]
     notices = spark.createDataFrame([(name, text) for name, texts in NOTICES.items() for text in texts], "licence string, text string")
     notices = notices.withColumn("words", _words(F.col("text")))
     known = notices.groupBy("licence").agg(F.array_distinct(F.flatten(F.collect_list(_pairs(F.col("words"))))).alias("known"))
+    families_of = Counter(pair for row in known.collect() for pair in row["known"])
+    alone = F.array(*[F.lit(pair) for pair, count in families_of.items() if count == 1])
+    known = known.withColumn("alone", F.array_intersect("known", alone))
 
     # Windows of the notices teach the classifier notices that are wrapped over several lines.
     cuts = F.flatten(F.array(*[F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - n + 1, F.lit(1))), lambda at, n=n: F.slice("words", at, n)) for n in (6, 9, 14, 60)]))
     cut = notices.withColumn("cuts", F.array_distinct(cuts))
     whole = notices.select("licence", "words", F.lit(NOTICE_WEIGHT / 2).alias("weight"))
     taught = whole.union(cut.select("licence", F.explode("cuts"), NOTICE_WEIGHT / 2 / F.size("cuts")))
-    lines = _lines(docs, id_col, text_col).select("doc_id", "line", _words(F.col("text")).alias("words"))
+    passages = _passages(docs, id_col, text_col)
+    ordinary = F.size(F.array_intersect(_pairs(F.col("words")), F.array(*map(F.lit, families_of)))) < 2
     rows = max(docs.count(), 1)
-    sample = _lines(docs.sample(min(1.0, SAMPLE_LINES / 4 / rows), seed=3), id_col, text_col).select(_words(F.col("text")).alias("words")).limit(SAMPLE_LINES)
+    sample = _passages(docs.sample(min(1.0, SAMPLE / rows), seed=3), id_col, text_col).select("words")
+    sample = sample.filter(ordinary).orderBy(F.xxhash64("words")).limit(SAMPLE)
     other = sample.union(spark.createDataFrame([(t,) for t in OTHER_USES * 20], "text string").select(_words(F.col("text"))))
-    every = [pair for row in known.collect() for pair in row["known"]]
-    strange = F.size(F.array_intersect(_pairs(F.col("words")), F.array(*map(F.lit, every)))) < 2
-    other = write_table(_features(other.filter(strange).withColumn("held", F.rand(4) < 0.25)), "ordinary_lines")
 
     label = F.create_map(*[F.lit(x) for i, name in enumerate(families) for x in (name, float(i))])
     train = _features(taught).select("features", label[F.col("licence")].alias("label"), "weight")
-    train = write_table(train.union(other.filter("not held").select("features", F.lit(0.0), F.lit(1.0))).coalesce(4), "licence_examples")
+    train = write_table(train.union(_features(other).select("features", F.lit(0.0), F.lit(1.0))).coalesce(4), "licence_examples")
     fit = LogisticRegression(family="multinomial", regParam=1e-5, elasticNetParam=0.5, maxIter=40, standardization=False, weightCol="weight")
     model = fit.fit(train)
-    licensed = lambda vector: 1 - F.element_at(vector, 1)
-    vector = F.col("probability")
-    unsure = model.transform(other.filter("held")).select(licensed(vector_to_array(vector)).alias("p"))
-    least = max(0.5, unsure.agg(F.percentile("p", 0.999)).first()[0] or 0.0)
+    scored = model.transform(_features(passages)).withColumn("score", 1 - F.element_at(vector_to_array("probability"), 1))
+    licence = F.element_at(F.array(*map(F.lit, families)), F.col("prediction").cast("int") + 1).alias("licence")
+    scored = write_table(scored.filter("prediction > 0 and score >= 0.5").select("doc_id", "line", "words", licence, "score"), "licence_candidates")
+
+    # The few best ordinary passages are all among the candidates if there are enough of these.
+    mistaken = scored.filter(ordinary)
+    allowed, seen = MISTAKEN * passages.count(), mistaken.count()
+    least = mistaken.agg(F.percentile("score", 1 - allowed / seen)).first()[0] if seen > allowed else 0.5
 
-    scored = model.transform(_features(lines)).filter("prediction > 0")
-    scored = scored.select("doc_id", "line", "words", F.element_at(F.array(*map(F.lit, families)), F.col("prediction").cast("int") + 1).alias("licence"), licensed(vector_to_array(vector)).alias("score"))
     pairs = _pairs(F.col("words"))
-    checked = scored.filter(F.col("score") >= least).join(F.broadcast(known), "licence")
-    checked = checked.filter((F.size(pairs) > 0) & (F.size(F.array_intersect(pairs, "known")) >= CONFIRMED * F.size(pairs)))
+    checked = scored.filter(F.col("score") >= least).withColumn("pairs", pairs).join(F.broadcast(known), "licence")
+    row_at = lambda start: F.slice("pairs", start, IN_A_ROW)
+    as_known = lambda row: F.forall(row, lambda pair: F.array_contains("known", pair)) & F.arrays_overlap(row, "alone")
+    starts = F.when(F.size("pairs") >= IN_A_ROW, F.sequence(F.lit(1), F.size("pairs") - IN_A_ROW + 1))
+    in_a_row = F.coalesce(F.exists(starts, lambda start: as_known(row_at(start))), F.lit(False))
+    mostly = F.size(F.array_intersect("pairs", "known")) >= CONFIRMED * F.size("pairs")
+    checked = checked.filter((F.size("pairs") > 0) & (mostly | in_a_row))
     return checked.groupBy("doc_id", "licence").agg(F.array_sort(F.collect_set("line")).alias("lines"), F.max("score").alias("score"))

@@ -243,3 +243,21 @@ def test_a_long_page_is_read_in_parts_like_a_whole_one(spark, monkeypatch):
     rows = [(i, "u", PAGE) for i in range(5)] + [(9, "u", table)]
     found = [sorted(map(tuple, extract_main_text(spark.createDataFrame(order, "page_id long, url string, html string")).collect())) for order in (rows, rows[::-1])]
     assert found[0] == found[1] and len(found[0]) == 6
+
+
+def test_licences_inside_paragraphs(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("aeioulmnrst") for _ in range(rng.randint(2, 8)))
+    prose = lambda: (" ".join(word() for _ in range(12)) + ".").capitalize()
+    notices = {
+        1: ("mit", f"Released under the MIT License. {prose()}"),
+        2: ("apache", f"{prose()} {prose()} Licensed under the Apache License, Version 2.0. {prose()}"),
+        3: ("gpl", f"{prose()[:-1]} and this work is licensed under the GNU General Public License, version 3, {prose().lower()}"),
+        4: ("cc-by", f"{prose()} Licensed under CC BY 4.0. {prose()}"),
+    }
+    rows = [(i, text, None, None) for i, (_, text) in notices.items()]
+    rows += [(i, " ".join(prose() for _ in range(5)), None, None) for i in range(10, 150)]
+    rows += [(200, "Under the terms of the agreement, the work is done. You may obtain a copy of the key.", None, None), *ODD]
+    found = find_licences(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((row["doc_id"], row["licence"]) for row in found) == [(i, name) for i, (name, _) in notices.items()]
+    assert find_licences(spark.createDataFrame([], SCHEMA)).count() == 0
