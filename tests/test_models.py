@@ -128,6 +128,17 @@ def test_seasonal_fit_recovers_known_coefficients():
         assert found == pytest.approx(params, abs=0.08) and best.sigma2 == pytest.approx(1, abs=0.1)
 
 
+def test_the_search_for_coefficients_looks_at_many_at_once(monkeypatch):
+    asked, compute = [], sarima._likelihoods
+    monkeypatch.setattr(sarima, "_likelihoods", lambda w, params, *rest: asked.append(len(params)) or compute(w, params, *rest))
+    y = np.array(_weekly(400, 12))
+    params, best = sarima.fit(y)
+    assert len(asked) < 70 and sum(asked) > 625
+    # No place nearby is more likely.
+    for step in np.vstack([np.eye(4), -np.eye(4)]) * 0.01:
+        assert sarima.likelihood(sarima.differenced(y), np.clip(params + step, -1, 1)).deviance >= best.deviance - 1e-6
+
+
 def test_explosive_series_give_their_coefficient_back():
     rng, order = np.random.default_rng(10), sarima.Order(1, 0, 0, 0, 0, 0)
     y = np.ones(150)
