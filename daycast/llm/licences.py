@@ -16,7 +16,7 @@ from collections import Counter
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from daycast.session import write_table
@@ -95,7 +95,7 @@ MISTAKEN = 0.001
 
 def _words(line: Column) -> Column:
     """Lower-case words and numbers; a version or a hyphenated name is one word."""
-    return F.filter(F.split(F.lower(line), r"[^\p{L}\p{N}.\-]+"), lambda word: F.length(F.regexp_replace(word, r"[.\-]", "")) > 0)
+    return F.filter(F.split(F.lower(line), r"[^\p{L}\p{N}.\-]+"), lambda word: F.btrim(word, F.lit(".-")) != "")
 
 
 def _pairs(words: Column) -> Column:
@@ -145,8 +145,8 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     taught = whole.union(cut.select("licence", F.explode("cuts"), NOTICE_WEIGHT / 2 / F.size("cuts")))
     passages = _passages(docs, id_col, text_col)
     ordinary = F.size(F.array_intersect(_pairs(F.col("words")), F.array(*map(F.lit, families_of)))) < 2
-    rows = max(docs.count(), 1)
-    sample = _passages(docs.sample(min(1.0, SAMPLE / rows), seed=3), id_col, text_col).select("words")
+    rows = docs.count()
+    sample = _passages(docs.sample(min(1.0, SAMPLE / max(rows, 1)), seed=3), id_col, text_col).select("words")
     sample = sample.filter(ordinary).orderBy(F.xxhash64("words")).limit(SAMPLE)
     other = sample.union(spark.createDataFrame([(t,) for t in OTHER_USES * 20], "text string").select(_words(F.col("text"))))
 
@@ -155,13 +155,16 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     train = write_table(train.union(_features(other).select("features", F.lit(0.0), F.lit(1.0))).coalesce(4), "licence_examples")
     fit = LogisticRegression(family="multinomial", regParam=1e-5, elasticNetParam=0.5, maxIter=40, standardization=False, weightCol="weight")
     model = fit.fit(train)
+    # The passages are counted as they are scored: cutting them a second time takes long.
+    counted = Observation()
+    passages = passages.observe(counted, F.count(F.lit(1)).alias("passages"))
     scored = model.transform(_features(passages)).withColumn("score", 1 - F.element_at(vector_to_array("probability"), 1))
     licence = F.element_at(F.array(*map(F.lit, families)), F.col("prediction").cast("int") + 1).alias("licence")
     scored = write_table(scored.filter("prediction > 0 and score >= 0.5").select("doc_id", "line", "words", licence, "score"), "licence_candidates")
 
     # The few best ordinary passages are all among the candidates if there are enough of these.
     mistaken = scored.filter(ordinary)
-    allowed, seen = MISTAKEN * passages.count(), mistaken.count()
+    allowed, seen = MISTAKEN * (counted.get["passages"] if rows else 0), mistaken.count()
     least = mistaken.agg(F.percentile("score", 1 - allowed / seen)).first()[0] if seen > allowed else 0.5
 
     pairs = _pairs(F.col("words"))
