@@ -19,6 +19,7 @@ from daycast.models import gbt
 from daycast.operators import features as feat
 from daycast.operators import prepare as prep
 from daycast.operators.feed import live_daily_sales
+from daycast.session import write_table
 from daycast.sources.tables import ORDER_FEED_SCHEMA
 from daycast.sources.versions import new_version_path, written_versions
 from daycast.streaming.jobs import _run, _stream, line_events, line_totals
@@ -79,8 +80,10 @@ def stream_forecast_refresh(
     forecast version written so far, ``(batch_id, step, ds, yhat)``.
 
     ``history_daily``: raw daily totals ``(ds, y)`` of the order history, before
-    filling and capping.
+    filling and capping.  They are stored once, so that no trigger sums up the
+    history's order lines again.
     """
+    history_daily = write_table(history_daily.select("ds", "y"), "history_daily_totals")
     events = _stream(spark, landing_dir, ORDER_FEED_SCHEMA, max_files_per_trigger)
     sink = ForecastRefreshSink(history_daily, model, out_dir, horizon)
     _run(line_events(events), sink, checkpoint_dir, "forecast_refresh")
