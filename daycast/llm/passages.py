@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -151,16 +151,47 @@ def _verified(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(verify, "doc_id long, start long, words long, source_id long, source_start long")
 
 
-def _laid_over(windows: DataFrame, on: list[str]) -> DataFrame:
-    """Each window over that of the first document with the same values of ``on``, where a passage fits."""
-    first = windows.groupBy(*on).agg(F.min(F.struct("doc_id", "centre", "before", "after")).alias("there"))
-    laid = windows.join(first, on).filter("doc_id > there.doc_id")
-    before, after = F.least("before", "there.before"), F.least("after", "there.after")
-    return laid.filter(before + after + 1 >= PASSAGE - SHINGLE + 1).select(
-        "doc_id", F.col("there.doc_id").alias("source_id"), "function",
-        (F.col("centre") - before).alias("start"), (F.col("centre") + after).alias("end"),
-        (F.col("there.centre") - before).alias("source_start"), (F.col("there.centre") + after).alias("source_end"),
+def _candidates(windows: DataFrame) -> DataFrame:
+    """Stretches of ``doc_id`` and ``source_id`` that may hold a passage of both, where enough agrees.
+
+    Each window is laid over that of the first document with the same key, and over that of the first
+    with the same words aside too.  Rows without a source have ``low`` and ``high`` instead: where
+    passages may start that stand behind a document with the same words.  Only windows count whose
+    words three rows or more have; with two, the comparison is complete.
+
+    All windows with a key meet after one shuffle, so they need not be stored or dealt out again.
+    """
+    place, reach = F.struct("doc_id", "centre", "before", "after"), PASSAGE - SHINGLE
+    same = Window.partitionBy("key")
+    shared = windows.select("*", F.min("doc_id").over(same).alias("first"), F.max("doc_id").over(same).alias("last")).filter("first < last")
+    shared = shared.withColumn("there", F.min(place).over(same))
+    for side in ("earlier", "later"):
+        alike = Window.partitionBy("key", side)
+        shared = shared.select("*", F.min(place).over(alike).alias(f"{side}_there"), F.count(side).over(alike).alias(f"{side}_rows"))
+
+    low, high = F.greatest(F.col("centre") - F.least("before", F.lit(reach)), F.lit(0)), F.col("centre") + F.least(F.col("after") - reach, F.lit(0))
+    names = ["source_id", "low", "high", "start", "end", "source_start", "source_end", "functions", "sure"]
+    row = lambda *values: F.struct(*[F.lit(value).cast("long").alias(name) if value is None else value.cast("long").alias(name) for name, value in zip(names, values)])
+
+    def laid(there: str, sure: int) -> Column:
+        """The window over ``there``, where a passage fits."""
+        before, after = F.least("before", f"{there}.before"), F.least("after", f"{there}.after")
+        own, source = F.col("centre"), F.col(f"{there}.centre")
+        both = row(F.col(f"{there}.doc_id"), None, None, own - before, own + after, source - before, source + after, F.expr("shiftleft(1, function)"), F.lit(sure))
+        return F.when((F.col("doc_id") > F.col(f"{there}.doc_id")) & (before + after + 1 >= reach + 1), both)
+
+    found = [laid("there", 0)]
+    for side in ("earlier", "later"):
+        known, behind = F.col(side).isNotNull(), F.col("doc_id") > F.col(f"{side}_there.doc_id")
+        found.append(F.when(known, laid(f"{side}_there", 1)))
+        found.append(F.when(known & behind & (F.col(f"{side}_rows") > 2), row(None, low, high, *[None] * 6)))
+    rows = shared.select("doc_id", F.inline(F.array_compact(F.array(*found))))
+    pairs = rows.groupBy("doc_id", "source_id", "low", "high").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"),
+        F.min("source_start").alias("source_start"), F.max("source_end").alias("source_end"),
+        F.bit_count(F.bit_or("functions")).alias("functions"), F.max("sure").alias("sure"),
     )
+    return pairs.filter((F.col("functions") >= AGREE) | (F.col("sure") > 0) | F.col("source_id").isNull()).drop("functions", "sure")
 
 
 def _compared(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -171,20 +202,9 @@ def _compared(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return _verified(texts.join(source_texts, "source_id")).distinct()
 
 
-def _unfound_places(shared: DataFrame, found: DataFrame) -> DataFrame:
-    """``doc_id, places``: where passages may start that stand behind a document with the same words.
-
-    Only windows count whose words three rows or more have; with two, the comparison was complete.
-    """
-    reach = PASSAGE - SHINGLE
-    low, high = F.greatest(F.col("centre") - F.least("before", F.lit(reach)), F.lit(0)), F.col("centre") + F.least(F.col("after") - reach, F.lit(0))
-    crowded = []
-    for side in ("earlier", "later"):
-        known = shared.dropna(subset=[side])
-        groups = known.groupBy("key", side).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n"))
-        behind = known.join(groups.filter("n > 2 and first < last"), ["key", side]).filter("doc_id > first")
-        crowded.append(behind.select("doc_id", F.struct(low.alias("low"), high.alias("high")).alias("place")))
-    places = crowded[0].union(crowded[1]).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+def _unfound_places(behind: DataFrame, found: DataFrame) -> DataFrame:
+    """``doc_id, places``: those of the places ``behind`` other documents that no found passage covers."""
+    places = behind.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("places"))
     spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", (F.col("start") + F.col("words") - PASSAGE).alias("last"))).alias("spans"))
     inside = lambda place: F.exists("spans", lambda span: (span["start"] <= place["low"]) & (place["high"] <= span["last"]))
     left = F.filter("places", lambda place: ~F.coalesce(inside(place), F.lit(False)))
@@ -241,21 +261,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     ship_package(docs.sparkSession)
     narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).dropna()
-    windows = write_table(_windows(narrow), "compact_windows")
-    keys = windows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    shared = write_table(windows.join(keys.select("key"), "key"), "shared_windows")
-
-    laid = _laid_over(shared, ["key"]).withColumn("sure", F.lit(False))
-    for side in ("earlier", "later"):
-        same_words = _laid_over(shared.dropna(subset=[side]), ["key", side])
-        laid = laid.unionByName(same_words.withColumn("sure", F.lit(True)))
-    ends = [F.min("start").alias("start"), F.max("end").alias("end"), F.min("source_start").alias("source_start"), F.max("source_end").alias("source_end")]
-    pairs = laid.groupBy("doc_id", "source_id").agg(*ends, F.collect_set("function").alias("functions"), F.max("sure").alias("sure"))
-    pairs = pairs.filter((F.size("functions") >= AGREE) | F.col("sure")).drop("functions", "sure")
-    pairs = write_table(pairs, "passage_candidates")
-
+    candidates = write_table(_candidates(_windows(narrow)), "passage_candidates")
+    pairs = candidates.filter("source_id is not null").drop("low", "high")
     found = write_table(_compared(narrow, pairs), "passages")
-    places = write_table(_unfound_places(shared, found), "unfound_places")
+    behind = candidates.filter("source_id is null")
+    places = write_table(_unfound_places(behind, found), "unfound_places")
     stretches = write_table(_whole_stretches(narrow.join(places, "doc_id")), "whole_stretches")
     behind = write_table(_same_stretches(stretches), "passage_candidates")
     return found.union(_compared(narrow, behind)).distinct()
