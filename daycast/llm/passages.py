@@ -10,7 +10,8 @@ the same words further on: half a passage before or after the phrase.  The texts
 
 An earlier document may hold most of a passage, but too little of it, and so stand in front of others
 that hold it all.  Where three documents or more have the same words and the text was not found,
-every stretch as long as a passage is therefore looked up as a whole.
+every stretch as long as a passage is therefore looked up as a whole, and so is every run of words
+that a passage keeps whatever its changes: the runs that the earlier document lacks lead to the others.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from daycast.session import ship_package, write_table
 SHINGLE, PASSAGE, SHARE = 5, 50, 0.8
 #: Hash functions, and how many of them must place the passage in both documents.
 FUNCTIONS, AGREE = 4, 2
+#: Shingles in a row that two passages share at least: a change takes away four or more, and a fifth may go.
+RUN = 12
 #: Places from a window's centre to the words that tell its passage from others; one of both sides
 #: lies inside every passage.
 ASIDE = (PASSAGE - SHINGLE) // 2
@@ -156,18 +159,17 @@ def _candidates(windows: DataFrame) -> DataFrame:
 
     Each window is laid over that of the first document with the same key, and over that of the first
     with the same words aside too.  Rows without a source have ``low`` and ``high`` instead: where
-    passages may start that stand behind a document with the same words.  Only windows count whose
-    words three rows or more have; with two, the comparison is complete.
+    passages may start that stand behind a document with the same key.  Only windows count whose key
+    three rows or more have; with two, the comparison is complete.
 
     All windows with a key meet after one shuffle, so they need not be stored or dealt out again.
     """
     place, reach = F.struct("doc_id", "centre", "before", "after"), PASSAGE - SHINGLE
     same = Window.partitionBy("key")
     shared = windows.select("*", F.min("doc_id").over(same).alias("first"), F.max("doc_id").over(same).alias("last")).filter("first < last")
-    shared = shared.withColumn("there", F.min(place).over(same))
+    shared = shared.select("*", F.min(place).over(same).alias("there"), F.count("key").over(same).alias("rows"))
     for side in ("earlier", "later"):
-        alike = Window.partitionBy("key", side)
-        shared = shared.select("*", F.min(place).over(alike).alias(f"{side}_there"), F.count(side).over(alike).alias(f"{side}_rows"))
+        shared = shared.withColumn(f"{side}_there", F.min(place).over(Window.partitionBy("key", side)))
 
     low, high = F.greatest(F.col("centre") - F.least("before", F.lit(reach)), F.lit(0)), F.col("centre") + F.least(F.col("after") - reach, F.lit(0))
     names = ["source_id", "low", "high", "start", "end", "source_start", "source_end", "functions", "sure"]
@@ -180,11 +182,9 @@ def _candidates(windows: DataFrame) -> DataFrame:
         both = row(F.col(f"{there}.doc_id"), None, None, own - before, own + after, source - before, source + after, F.expr("shiftleft(1, function)"), F.lit(sure))
         return F.when((F.col("doc_id") > F.col(f"{there}.doc_id")) & (before + after + 1 >= reach + 1), both)
 
-    found = [laid("there", 0)]
-    for side in ("earlier", "later"):
-        known, behind = F.col(side).isNotNull(), F.col("doc_id") > F.col(f"{side}_there.doc_id")
-        found.append(F.when(known, laid(f"{side}_there", 1)))
-        found.append(F.when(known & behind & (F.col(f"{side}_rows") > 2), row(None, low, high, *[None] * 6)))
+    behind = (F.col("doc_id") > F.col("first")) & (F.col("rows") > 2)
+    found = [laid("there", 0), F.when(behind, row(None, low, high, *[None] * 6))]
+    found += [F.when(F.col(side).isNotNull(), laid(f"{side}_there", 1)) for side in ("earlier", "later")]
     rows = shared.select("doc_id", F.inline(F.array_compact(F.array(*found))))
     pairs = rows.groupBy("doc_id", "source_id", "low", "high").agg(
         F.min("start").alias("start"), F.max("end").alias("end"),
@@ -220,7 +220,8 @@ def stretch_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 def _whole_stretches(texts: DataFrame) -> DataFrame:
-    """``doc_id, start, key``: a hash of each stretch as long as a passage that starts in ``places``."""
+    """``doc_id, start, length, key``: a hash of each stretch as long as a passage that starts in ``places``,
+    and of each run inside those stretches."""
     length = PASSAGE - SHINGLE + 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,28 +229,33 @@ def _whole_stretches(texts: DataFrame) -> DataFrame:
             for at in range(0, whole.num_rows, 200):
                 batch = whole.slice(at, 200)
                 hashes, sizes = shingles(batch["text"].to_pylist())
-                begins = np.cumsum(sizes) - sizes
-                for doc_id, places, begin, size in zip(batch["doc_id"].to_pylist(), batch["places"].to_pylist(), begins, sizes):
-                    wanted = np.zeros(max(size - length + 1, 0), bool)
-                    for place in places:
-                        wanted[place["low"] : place["high"] + 1] = True
+                begins, ids = np.cumsum(sizes) - sizes, batch["doc_id"].to_numpy()
+                for long in (length, RUN):
+                    wanted = np.zeros(max(len(hashes) - long + 1, 0), bool)
+                    for places, begin, size in zip(batch["places"].to_pylist(), begins.tolist(), sizes.tolist()):
+                        for place in places:
+                            wanted[begin + place["low"] : begin + min(place["high"] + 1 + length - long, size - long + 1)] = True
                     starts = np.flatnonzero(wanted)
-                    if len(starts):
-                        keys = stretch_hashes(hashes[begin : begin + size], length)[starts].view(np.int64)
-                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(starts), doc_id)), pa.array(starts), pa.array(keys)], names=["doc_id", "start", "key"])
+                    keys = stretch_hashes(hashes, long)[starts].view(np.int64)
+                    row = np.repeat(np.arange(len(sizes)), sizes)[starts]
+                    columns = [ids[row], starts - begins[row], np.full(len(starts), long), keys]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "start", "length", "key"])
 
-    return texts.select("doc_id", "text", "places").mapInArrow(cut, "doc_id long, start long, key long")
+    return texts.select("doc_id", "text", "places").mapInArrow(cut, "doc_id long, start long, length long, key long")
 
 
 def _same_stretches(stretches: DataFrame) -> DataFrame:
-    """Each document with the first one that has the same whole stretch, and where both have them."""
-    first = stretches.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("there"))
-    same = stretches.join(first, "key").filter("doc_id > there.doc_id")
-    reach = PASSAGE - SHINGLE
-    return same.groupBy("doc_id", F.col("there.doc_id").alias("source_id")).agg(
-        F.min("start").alias("start"), (F.max("start") + reach).alias("end"),
-        F.min("there.start").alias("source_start"), (F.max("there.start") + reach).alias("source_end"),
+    """Each document with the first one that has the same stretch or run, and where both may have a passage."""
+    alike = Window.partitionBy("key", "length")
+    same = stretches.withColumn("there", F.min(F.struct("doc_id", "start")).over(alike)).filter("doc_id > there.doc_id")
+    # A passage may reach beyond a run on both sides; whole stretches follow each other.
+    aside = F.when(F.col("length") == RUN, PASSAGE).otherwise(0)
+    pairs = same.groupBy("doc_id", F.col("there.doc_id").alias("source_id"), "length").agg(
+        F.greatest(F.min(F.col("start") - aside), F.lit(0)).alias("start"), F.max(F.col("start") + F.col("length") - 1 + aside).alias("end"),
+        F.greatest(F.min(F.col("there.start") - aside), F.lit(0)).alias("source_start"),
+        F.max(F.col("there.start") + F.col("length") - 1 + aside).alias("source_end"),
     )
+    return pairs.drop("length")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

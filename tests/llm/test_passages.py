@@ -54,3 +54,16 @@ def test_one_repeated_word_takes_linear_time():
     assert len(windows) == 1_000_000 - 45 and windows[7] == (7, 7, 999_999)
     hashes = np.array([5, 2, 9, 2, 7], np.uint64)
     assert sorted(compact_windows(hashes, 2)) == [(0, 1, 4), (2, 3, 4)]
+
+
+def test_changed_passages_behind_documents_that_hold_most_of_them(spark):
+    rng, texts = random.Random(8), {}
+    for case in range(100):
+        passage = _words(rng, 60)
+        cut, changed = rng.randrange(13), passage.copy()
+        changed[rng.randrange(60)] = "other"
+        for k, part in enumerate((passage[cut : cut + 48], passage, changed)):
+            texts[10 * case + k] = _words(rng, rng.randrange(40)) + part + _words(rng, rng.randrange(40))
+    rows = [(doc_id, " ".join(words), None) for doc_id, words in texts.items()]
+    found = repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(row["doc_id"], row["source_id"]) for row in found} == {(10 * case + 2, 10 * case + 1) for case in range(100)}
