@@ -16,7 +16,7 @@ that a passage keeps whatever its changes: the runs that the earlier document la
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -56,26 +56,43 @@ def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return rolled[inside], sizes
 
 
-def compact_windows(hashes: np.ndarray, least: int) -> list[tuple[int, int, int]]:
+def _slid(values: np.ndarray, width: int, of: np.ufunc) -> np.ndarray:
+    """The smallest or largest of every ``width`` successive values."""
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        values = of(values[:-step], values[step:])
+        span += step
+    return values
+
+
+def compact_windows(hashes: np.ndarray, least: int, sizes: Sequence[int] | None = None) -> list[tuple[int, int, int]]:
     """``(left, centre, right)`` of each node of the Cartesian tree that spans ``least`` places.
 
     Every stretch inside ``left..right`` that holds ``centre`` has its smallest hash there; of equal
-    hashes, the first counts.
+    hashes, the first counts.  With ``sizes``, the hashes are those of several texts, each with its own tree.
     """
-    found, open_spans = [], [(0, len(hashes) - 1)]
-    while open_spans:
-        left, right = open_spans.pop()
-        if right - left + 1 < least:
-            continue
-        part = hashes[left : right + 1]
-        # All places of the smallest hash at once: a text may repeat one word throughout.
-        for centre in (left + np.flatnonzero(part == part.min())).tolist():
-            if right - left + 1 >= least:
-                found.append((left, centre, right))
-            open_spans.append((left, centre - 1))
-            left = centre + 1
-        open_spans.append((left, right))
-    return found
+    ends = np.cumsum([len(hashes)] if sizes is None else sizes)
+    # A centre is the smallest of ``least`` successive places; the upper halves of the hashes rule out most others.
+    upper = (hashes >> np.uint64(32)).astype(np.uint32)
+    smallest = np.zeros(len(hashes) + least - 1, np.uint32)
+    smallest[least - 1 : len(hashes)] = _slid(upper, least, np.minimum)
+    for end in ends[:-1].tolist():
+        smallest[end : end + least - 1] = 0  # these reach into the next text
+    centres = np.flatnonzero(_slid(smallest, least, np.maximum) == upper)
+    text = np.searchsorted(ends, centres, side="right")
+    # What bounds a window spans more than it does, so it is among the centres too.
+    left, right = np.concatenate([[0], ends])[text].tolist(), (ends[text] - 1).tolist()
+    places, values, begin, open_windows = centres.tolist(), hashes[centres].tolist(), -1, []
+    for i, value in enumerate(values):
+        if left[i] != begin:
+            begin, open_windows = left[i], []
+        while open_windows and values[open_windows[-1]] > value:
+            right[open_windows.pop()] = places[i] - 1
+        if open_windows:
+            left[i] = places[open_windows[-1]] + 1
+        open_windows.append(i)
+    return [window for window in zip(left, places, right) if window[2] - window[0] + 1 >= least]
 
 
 def _windows(docs: DataFrame) -> DataFrame:
@@ -94,17 +111,17 @@ def _windows(docs: DataFrame) -> DataFrame:
                 batch = whole.slice(at, 500)
                 hashes, sizes = shingles(batch.column(1).to_pylist())
                 ids, rows = batch.column(0).to_numpy(zero_copy_only=False), []
+                ends = np.cumsum(sizes)
                 for number, factor in enumerate(factors):
                     mixed = hashes * factor
                     mixed ^= mixed >> np.uint64(29)
-                    begin = 0
-                    for row, size in enumerate(sizes.tolist()):
-                        if size >= least:
-                            own = compact_windows(mixed[begin : begin + size], least)
-                            rows += [(row, begin + c, number, c, c - l, r - c) for l, c, r in own]
-                        begin += size
-                if rows:
-                    table = np.array(rows, np.int64)
+                    own = np.array(compact_windows(mixed, least, sizes), np.int64).reshape(-1, 3)
+                    left, centre, right = own.T
+                    row = np.searchsorted(ends, centre, side="right")
+                    place = centre - (ends - sizes)[row]
+                    rows.append(np.stack([row, centre, np.full(len(own), number), place, centre - left, right - centre], axis=1))
+                table = np.concatenate(rows)
+                if len(table):
                     keys = (hashes[table[:, 1]] * np.uint64(2 * FUNCTIONS + 1) + table[:, 2].astype(np.uint64)).view(np.int64)
                     columns = [pa.array(c) for c in (ids[table[:, 0]], keys, *(table[:, k] for k in range(2, 6)))]
                     for step, room in ((-ASIDE, table[:, 4]), (ASIDE, table[:, 5])):

@@ -56,6 +56,22 @@ def test_one_repeated_word_takes_linear_time():
     assert sorted(compact_windows(hashes, 2)) == [(0, 1, 4), (2, 3, 4)]
 
 
+def test_windows_of_many_texts_at_once():
+    rng = np.random.default_rng(3)
+    for limit in (3, 60, 2**63):
+        sizes = rng.integers(0, 40, 60)
+        hashes, begin, expected = rng.integers(0, limit, sizes.sum()).astype(np.uint64), 0, []
+        for size in sizes.tolist():
+            own = hashes[begin : begin + size].tolist()
+            for centre, value in enumerate(own):
+                left = max((i + 1 for i in range(centre) if own[i] <= value), default=0)
+                right = min((i - 1 for i in range(centre + 1, size) if own[i] < value), default=size - 1)
+                if right - left + 1 >= 7:
+                    expected.append((begin + left, begin + centre, begin + right))
+            begin += size
+        assert compact_windows(hashes, 7, sizes) == expected and expected
+
+
 def test_changed_passages_behind_documents_that_hold_most_of_them(spark):
     rng, texts = random.Random(8), {}
     for case in range(100):
